@@ -11,24 +11,36 @@ DATE_FORMATS = ("yyyy-M-d", "yyyy/M/d", "yyyyMMdd", "yyyy-M-d H:m:s", "yyyy/M/d
 
 # The overall shapes those layouts may take; anything else is not a date even
 # if a lenient parser would accept it.
-_DATE_SHAPE = (
-    r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{4}/[0-9]{1,2}/[0-9]{1,2})"
-    r"( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$|^[0-9]{8}$"
-)
+_DASHED = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+_SLASHED = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}"
+_TIME = r"( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})"
+_COMPACT = r"^[0-9]{8}$"
 
 GRANULARITIES = ("month", "day")
 
 
-def parse_date(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
-    """Text to ``DateType``: the first format that parses wins; bad input is null.
+def parse_date(col: Column | str, formats: tuple[str, ...] | None = None) -> Column:
+    """Text to ``DateType``; bad input is null instead of an error.
 
-    Impossible calendar dates (``2026-02-30``, month 13) and other layouts
-    give null instead of raising, independent of row order.
+    With the default layouts the shape of the text picks the one layout to
+    try, so each row is parsed once and the result does not depend on row
+    order.  Impossible calendar dates (``2026-02-30``, month 13) and times
+    out of range give null.  A custom ``formats`` tuple is tried in order.
     """
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats])
-    if formats == DATE_FORMATS:
-        parsed = F.when(c.rlike(_DATE_SHAPE), parsed)
+    if formats is not None:
+        return F.coalesce(*[F.try_to_timestamp(c, F.lit(f)) for f in formats]).cast("date")
+
+    def at(fmt: str) -> Column:
+        return F.try_to_timestamp(c, F.lit(fmt))
+
+    parsed = (
+        F.when(c.rlike(_DASHED + "$"), at("yyyy-M-d"))
+        .when(c.rlike(_SLASHED + "$"), at("yyyy/M/d"))
+        .when(c.rlike(_COMPACT), at("yyyyMMdd"))
+        .when(c.rlike(_DASHED + _TIME + "$"), at("yyyy-M-d H:m:s"))
+        .when(c.rlike(_SLASHED + _TIME + "$"), at("yyyy/M/d H:m:s"))
+    )
     return parsed.cast("date")
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional surrounding white space, optional sign,
-# digits with an optional fraction, optional exponent.  Thousands separators,
+# A plain decimal number: optional surrounding spaces, optional sign, digits
+# with an optional fraction, optional exponent.  Thousands separators,
 # currency symbols and words (NaN, Infinity) do not match.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
 def _col(col: Column | str) -> Column:
@@ -18,10 +18,7 @@ def _col(col: Column | str) -> Column:
 def parse_decimal(col: Column | str) -> Column:
     """Text to double when it is a plain decimal number, else null."""
     c = _col(col)
-    return F.when(
-        c.rlike(DECIMAL_PATTERN),
-        F.regexp_extract(c, DECIMAL_PATTERN, 1).try_cast("double"),
-    )
+    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ per AS (
 ),
 w AS (
   SELECT category_id,
-         CASE WHEN regexp_matches(weight, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+         CASE WHEN regexp_matches(weight, '^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$')
               THEN CAST(regexp_replace(weight, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS weight
   FROM category_tree WHERE hierarchy = '3'
 )

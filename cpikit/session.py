@@ -17,13 +17,12 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, configuring Spark to use it."""
-    root = spark.conf.get(_CONF_KEY, None)
+    """Return the shared checkpoint folder, making sure Spark checkpoints there."""
+    sc = spark.sparkContext
+    root = spark.conf.get(_CONF_KEY, None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_cpikit_checkpoints"
-        spark.conf.set(_CONF_KEY, root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
