@@ -159,7 +159,7 @@ def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ff.records(ff.parsed(read_table(spark, data_dir, "feed_files")))
 
 
-def _clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame) -> DataFrame:
     return cleaning.clean(records, ["file_id", "path"]).select(
         "file_id", "path", "product_id", "category_id", "name", "price", "date"
     )
@@ -180,7 +180,7 @@ def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered CSV file: processed or skipped, records found and kept."""
     parsed = _parsed_csv(spark, data_dir)
-    return file_status(parsed, _clean_records(ff.records(parsed)))
+    return file_status(parsed, clean_records(ff.records(parsed)))
 
 
 def summarise(status: DataFrame) -> dict:
@@ -224,7 +224,7 @@ def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str
     require_readable(read_table(spark, data_dir, "product_catalog"), "product_catalog")
     categories = require_readable(read_table(spark, data_dir, "category_tree"), "category_tree")
     parsed = _parsed_csv(spark, data_dir)
-    cleaned = _clean_records(ff.records(parsed))
+    cleaned = clean_records(ff.records(parsed))
     status = cut_lineage(file_status(parsed, cleaned))
     summary = summarise(status)
     log.info("consolidate_feed_prices: %d files, %d processed, %d price rows kept",

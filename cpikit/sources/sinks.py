@@ -91,19 +91,38 @@ def write_by_month(df: DataFrame, path: str, date_col: str = "date", mode: str =
     (dynamic partition overwrite), which makes reruns idempotent.
     """
     refuse_self_overwrite(df, path)
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     month = F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
     (
         df.withColumn("month", month)
         .repartition("month")
         .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(path)
     )
     return path
 
 
+def write_batch_by_month(df: DataFrame, path: str, batch_id: int, date_col: str = "date") -> str:
+    """Write one micro-batch under ``month=<yyyy-MM>/batch=<id>`` partitions.
+
+    Dynamic partition overwrite replaces only this batch's partitions, so a
+    batch that is re-run after a failure or restart rewrites its own files
+    instead of appending them twice.
+    """
+    month = F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
+    (
+        df.withColumn("month", month)
+        .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+        .repartition("month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("month", "batch")
+        .parquet(path)
+    )
+    return path
+
+
 def replace_when_complete(df: DataFrame, target: str, writer) -> str:
     """Write ``df`` to a staging folder, then swap it in for ``target``.
 
