@@ -34,16 +34,24 @@ def index_terms(periods: DataFrame, bases: DataFrame, weights: DataFrame) -> Dat
     )
 
 
-def weighted_index(terms: DataFrame, period_col: str = "time_period", keys: list[str] | None = None) -> DataFrame:
-    """``keys..., period, cpi`` from index terms (see the module docstring)."""
+def weighted_index(
+    terms: DataFrame, period_col: str = "time_period", keys: list[str] | None = None, with_counts: bool = False
+) -> DataFrame:
+    """``keys..., period, cpi`` from index terms (see the module docstring).
+
+    ``with_counts`` adds ``terms`` (joined rows in the period) and
+    ``null_base`` (those with a null base price), so input checks can run on
+    the small per-period result instead of on the joined terms.
+    """
     w, r = F.col("weight"), F.col("price_index")
     both = w.isNotNull() & r.isNotNull()
-    return terms.groupBy(*(keys or []), period_col).agg(
-        F.try_divide(
-            F.coalesce(F.sum(F.when(both, w * r)), F.lit(0.0)),
-            F.sum(w),
-        ).alias("cpi")
-    )
+    aggs = [F.try_divide(F.coalesce(F.sum(F.when(both, w * r)), F.lit(0.0)), F.sum(w)).alias("cpi")]
+    if with_counts:
+        aggs += [
+            F.count(F.lit(1)).alias("terms"),
+            F.count_if(F.col("base_price").isNull()).alias("null_base"),
+        ]
+    return terms.groupBy(*(keys or []), period_col).agg(*aggs)
 
 
 def rebase(series: DataFrame, period_col: str, out_col: str, keys: list[str] | None = None) -> DataFrame:

@@ -61,10 +61,14 @@ def index_terms_from_sums(
     return idx.index_terms(periods, bases, weights)
 
 
-def check_terms(terms: DataFrame, granularity: str) -> None:
-    """Fail when no category row joined; warn with the number of null base prices."""
-    row = terms.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("base_price").isNull()).alias("null_base")
+def check_series(series: DataFrame, granularity: str) -> None:
+    """Fail when no category row joined; warn with the number of null base prices.
+
+    Reads the per-period ``terms`` and ``null_base`` counts of a materialised
+    series, so the check costs one scan of a table with one row per period.
+    """
+    row = series.agg(
+        F.coalesce(F.sum("terms"), F.lit(0)).alias("n"), F.coalesce(F.sum("null_base"), F.lit(0)).alias("null_base")
     ).first()
     if not row or row["n"] == 0:
         raise ValueError(f"{granularity} index: no category rows after joining prices, bases and weights")
@@ -74,9 +78,12 @@ def check_terms(terms: DataFrame, granularity: str) -> None:
 
 def series_from_terms(terms: DataFrame, granularity: str) -> DataFrame:
     """``time_period_<g>, cpi, cpi_index_<g>`` from index terms."""
-    series = idx.weighted_index(terms, "time_period")
-    series = idx.rebase(series, "time_period", "cpi_index")
-    return label_granularity(series, granularity)
+    return rebased_series(idx.weighted_index(terms, "time_period"), granularity)
+
+
+def rebased_series(series: DataFrame, granularity: str) -> DataFrame:
+    rebased = idx.rebase(series.select("time_period", "cpi"), "time_period", "cpi_index")
+    return label_granularity(rebased, granularity)
 
 
 def label_granularity(series: DataFrame, granularity: str) -> DataFrame:
@@ -94,12 +101,18 @@ def index_series(
     report_window: Window_ = agg.REPORT_WINDOW,
     sums: DataFrame | None = None,
 ) -> DataFrame:
-    """The rebased index series of one granularity, with the input checks."""
+    """The rebased index series of one granularity, with the input checks.
+
+    The unscaled series (one row per period, with its term counts) is
+    materialised once; the checks and the rebasing both read that table, so
+    the price table is scanned a single time.
+    """
     if sums is None:
-        sums = cut_lineage(index_sums(prices, base_window, report_window))
+        sums = index_sums(prices, base_window, report_window)
     terms = index_terms_from_sums(sums, categories, granularity, base_window, report_window)
-    check_terms(terms, granularity)
-    return series_from_terms(terms, granularity)
+    series = cut_lineage(idx.weighted_index(terms, "time_period", with_counts=True), f"cpi_{granularity}")
+    check_series(series, granularity)
+    return rebased_series(series, granularity)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -186,7 +199,7 @@ def daily_category_sums(spark: SparkSession, data_dir: str, output_path: str | N
 def index_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and warnings of the index inputs, one row per granularity."""
     prices, categories = _inputs(spark, data_dir)
-    sums = cut_lineage(index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW))
+    sums = cut_lineage(index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW), "index_sums")
     bases = agg.base_prices_from_sums(sums, *agg.BASE_WINDOW)
     weights = wts.category_weights(categories)
     rows = []
@@ -211,7 +224,7 @@ def index_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
                 "negative_weight",
             )
         )
-    diag = cut_lineage(rows[0].unionByName(rows[1]))
+    diag = cut_lineage(rows[0].unionByName(rows[1]), "index_diagnostics")
     for r in diag.collect():
         if r["merged_rows"] == 0:
             raise ValueError(f"{r['granularity']} index: no rows after joining prices, bases and weights")
@@ -222,7 +235,7 @@ def index_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_series(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     prices, categories = _inputs(spark, data_dir)
-    sums = cut_lineage(index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW))
+    sums = cut_lineage(index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW), "index_sums")
     monthly = index_series(prices, categories, "month", sums=sums)
     daily = index_series(prices, categories, "day", sums=sums)
     return monthly, daily
@@ -273,7 +286,7 @@ def combined_cpi_report(spark: SparkSession, data_dir: str, output_dir: str | No
     header, ordered by day) and ``cpi_trend_series`` (the chart data).
     """
     monthly, daily = _both_series(spark, data_dir)
-    report = cut_lineage(combine_series(monthly, daily))
+    report = combine_series(monthly, daily)
     out = (output_dir or work_path(spark, "combined_cpi_report")).rstrip("/")
     sinks.write_csv(report, f"{out}/combined_cpi_results", single_file=True, order_by=["time_period_day"])
     sinks.write_csv(trend_series(monthly, daily), f"{out}/cpi_trend_series", single_file=True,
@@ -342,7 +355,7 @@ def cpi_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: weighted categories the index covers and their share of total weight."""
     prices, categories = _inputs(spark, data_dir)
-    sums = cut_lineage(index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW))
+    sums = cut_lineage(index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW), "index_sums")
     weighted = wts.category_weights(categories).where(F.col("weight").isNotNull())
     total = weighted.agg(F.sum("weight")).scalar()
     periods = agg.period_prices_from_sums(sums, *agg.REPORT_WINDOW, "month")

@@ -15,7 +15,7 @@ from cpikit.session import cut_lineage, work_path
 from cpikit.sources import feed_files as ff
 from cpikit.sources import sinks
 from cpikit.sources.feed_codec import REQUIRED
-from cpikit.sources.tables import read_table, require_readable
+from cpikit.sources.tables import read_table, require_readable, spread
 
 log = logging.getLogger(__name__)
 
@@ -26,13 +26,17 @@ STORE_COLUMNS = ["file_name", "line_no", "product_id", "category_id", "name", "p
 # ---------------------------------------------------------------- feed rows
 
 
+def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "feed_rows"))
+
+
 def clean_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean raw text rows into typed observations; write them and count kept and dropped rows.
 
     The counts are collected as observed metrics of the write itself, so the
     feed is scanned once for both.
     """
-    raw = read_table(spark, data_dir, "feed_rows")
+    raw = _feed_rows(spark, data_dir)
     annotated = cleaning.annotate(raw)
     counts = Observation("clean_feed_rows")
     observed = annotated.observe(
@@ -48,7 +52,7 @@ def clean_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def price_row_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Rows that cleaning drops, with the first rule each breaks; writes the quarantine table."""
-    rejected = cleaning.rejects(cleaning.annotate(read_table(spark, data_dir, "feed_rows")))
+    rejected = cleaning.rejects(cleaning.annotate(_feed_rows(spark, data_dir)))
     path = quarantine_path or work_path(spark, "price_row_rejects")
     rejected.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*ROW_KEYS, F.col("reject_reason").alias("reason"))
@@ -62,7 +66,7 @@ def parse_change_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days cleaned observations reach the loader after their date."""
-    return quality.load_lag(cleaning.clean(read_table(spark, data_dir, "feed_rows"), ROW_KEYS))
+    return quality.load_lag(cleaning.clean(_feed_rows(spark, data_dir), ROW_KEYS))
 
 
 def feed_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +92,7 @@ def load_price_store(spark: SparkSession, data_dir: str, store_path: str | None
     The store is the pure function of all feed rows, written in full, so a
     rerun on the same input writes the same table.
     """
-    store = loaded_store(read_table(spark, data_dir, "feed_rows"))
+    store = loaded_store(_feed_rows(spark, data_dir))
     path = store_path or work_path(spark, "price_store")
     sinks.write_by_month(store, path)
     return spark.read.parquet(path).select(*STORE_COLUMNS)
@@ -111,7 +115,7 @@ def feed_vs_store_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     product and calendar day on each side.  The result is joined back to the
     feed rows on (product, date); adaptive execution splits a skewed key.
     """
-    feed = cleaning.clean(read_table(spark, data_dir, "feed_rows"), ROW_KEYS)
+    feed = cleaning.clean(_feed_rows(spark, data_dir), ROW_KEYS)
     store = quality.without_nan(read_table(spark, data_dir, "price_store")).where(F.col("price").isNotNull())
     store_days = store.groupBy("product_id", F.col("date").alias("store_date")).agg(
         F.avg("price").alias("store_price")
@@ -126,8 +130,12 @@ def feed_vs_store_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- delivered files
 
 
+def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "feed_files"))
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ff.csv_files(read_table(spark, data_dir, "feed_files"))
+    return ff.csv_files(_feed_files(spark, data_dir))
 
 
 def list_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,18 +145,18 @@ def list_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_feed_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file labelled with an encoding that decodes all of it."""
-    facts = ff.encoding_facts(read_table(spark, data_dir, "feed_files"))
+    facts = ff.encoding_facts(_feed_files(spark, data_dir))
     return facts.select("file_id", "path", "encoding", "has_bom", "lossy")
 
 
 def guess_encoding_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistical guess from the first 10,000 bytes; below 0.7 confidence, GB18030."""
-    return ff.guess_by_prefix(read_table(spark, data_dir, "feed_files"))
+    return ff.guess_by_prefix(_feed_files(spark, data_dir))
 
 
 def feed_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct header lines of the delivered files and whether they carry the required columns."""
-    facts = ff.encoding_facts(read_table(spark, data_dir, "feed_files")).where(F.col("header").isNotNull())
+    facts = ff.encoding_facts(_feed_files(spark, data_dir)).where(F.col("header").isNotNull())
     names = F.split(F.col("header"), ",", -1)
     has_required = F.forall(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: F.array_contains(names, c))
     return facts.groupBy("header").agg(F.count(F.lit(1)).alias("files")).withColumn("has_required", has_required)
@@ -156,7 +164,7 @@ def feed_header_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text records of every readable delivered file, matched by header name."""
-    return ff.records(ff.parsed(read_table(spark, data_dir, "feed_files")))
+    return ff.records(ff.parsed(_feed_files(spark, data_dir)))
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -174,7 +182,7 @@ def file_status(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(ff.parsed(_csv_files(spark, data_dir)))
+    return cut_lineage(ff.parsed(_csv_files(spark, data_dir)), "parsed_feed_files")
 
 
 def feed_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +202,7 @@ def summarise(status: DataFrame) -> dict:
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of a consolidation run; fails when no file was processed."""
-    status = cut_lineage(feed_file_status(spark, data_dir))
+    status = cut_lineage(feed_file_status(spark, data_dir), "feed_file_status")
     summary = summarise(status)
     if summary["processed"] == 0:
         raise ValueError("no delivered file could be processed")
@@ -225,7 +233,7 @@ def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str
     categories = require_readable(read_table(spark, data_dir, "category_tree"), "category_tree")
     parsed = _parsed_csv(spark, data_dir)
     cleaned = clean_records(ff.records(parsed))
-    status = cut_lineage(file_status(parsed, cleaned))
+    status = cut_lineage(file_status(parsed, cleaned), "feed_file_status")
     summary = summarise(status)
     log.info("consolidate_feed_prices: %d files, %d processed, %d price rows kept",
              summary["files"], summary["processed"], summary["kept"])
@@ -246,7 +254,7 @@ def transcode_feed_files(spark: SparkSession, data_dir: str, output_dir: str | N
     skipped, so a restarted run converts only the rest.
     """
     files = _csv_files(spark, data_dir)
-    texts = cut_lineage(ff.decoded(files))
+    texts = cut_lineage(ff.decoded(files), "decoded_feed_files")
     newest = files.groupBy("path").agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
     to_write = texts.join(newest.select("file_id"), "file_id", "left_semi")
     out = output_dir or work_path(spark, "transcode_feed_files")

@@ -33,12 +33,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/cpikit-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a parquet table in the shared checkpoint folder and read it back.
 
-    Used for small intermediate results (one row per period and category)
-    that several later actions read; it keeps the expensive scan and
-    aggregation from running more than once and survives executor loss.
+    Used for small intermediate results (one row per period and category, or
+    per file) that several later actions read: the expensive scan and
+    aggregation run once, the result survives executor loss, and the planner
+    sees the real file sizes when it decides which joins to broadcast.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -29,8 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     The scan is lazy: later filters and projections are pushed into the
     parquet reader, so a job only reads the row groups and columns it needs.
+    The known tables are read with their declared schema, so codes stay
+    text and no job is spent inferring the schema from file footers.
     """
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_source(
@@ -81,6 +84,20 @@ def preview(df: DataFrame, n: int = 3, order_by: list[str] | None = None) -> Dat
     return df.limit(n)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work, only when the scan is narrow.
+
+    A large table already scans as many tasks as it has splits, and then this
+    returns ``df`` unchanged (no shuffle).  A table stored as a few large
+    row groups scans as a few tasks; for those a round-robin repartition lets
+    parsing and decoding use every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def month_of(col: str = "date"):
     """Partition column value for month-partitioned tables: ``yyyy-MM``."""
     return F.date_format(F.col(col), "yyyy-MM")

@@ -62,7 +62,7 @@ def folder(tmp_path_factory):
                      "name": ["rice", None], "weight": ["1.0", None],
                      "updated_at": pa.array([T0, T0], pa.timestamp("us"))})
     pq.write_table(cats, os.path.join(d, "category_tree.parquet"))
-    prods = pa.table({"product_id": ["001"], "category_id": ["010101"], "name": ["rice"], "unit": [None],
+    prods = pa.table({"product_id": ["001"], "category_id": ["010101"], "name": ["rice"], "unit": pa.array([None], pa.string()),
                       "listed_on": pa.array([dt.date(2025, 1, 1)], pa.date32())})
     pq.write_table(prods, os.path.join(d, "product_catalog.parquet"))
     return str(d)

@@ -29,6 +29,7 @@ def test_index_has_no_python_and_no_pairwise_join(spark):
             assert bad not in text, bad
 
 
-def test_cleaning_is_one_narrow_stage(spark):
+def test_cleaning_shuffles_no_key(spark):
+    # Cleaning is per row: at most a round-robin spread of a narrow scan, never a shuffle by key.
     text = plan(feeds.clean_feed_rows(spark, data_dir("sf0.001")))
-    assert "Exchange" not in text
+    assert "hashpartitioning" not in text and "rangepartitioning" not in text
