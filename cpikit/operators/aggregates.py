@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpikit.functions.dates import period_start
@@ -76,6 +76,76 @@ def period_prices_from_sums(sums: DataFrame, start: DateLike, end: DateLike, gra
     )
 
 
+def window_sums(
+    prices: DataFrame,
+    granularity: str,
+    base_window: tuple[DateLike, DateLike] = BASE_WINDOW,
+    report_window: tuple[DateLike, DateLike] = REPORT_WINDOW,
+) -> DataFrame:
+    """One pass over the prices for both windows, keyed by period and category.
+
+    Per (period, category): sum, count of usable prices and row count inside
+    the report window (``r_*``) and inside the base window (``b_*``).  Only
+    the span of the two windows is scanned.  Base prices and period means
+    both derive from this one aggregate, so the price table is read once.
+    """
+    lo = min(check_window(*base_window)[0], check_window(*report_window)[0])
+    hi = max(check_window(*base_window)[1], check_window(*report_window)[1])
+    p = nan_to_null("price")
+    in_b, in_r = in_window("date", *base_window), in_window("date", *report_window)
+    return (
+        prices.where(in_window("date", lo, hi))
+        .groupBy(period_start("date", granularity).alias("time_period"), "category_id")
+        .agg(
+            F.sum(F.when(in_r, p)).alias("r_sum"),
+            F.count(F.when(in_r, p)).alias("r_count"),
+            F.count_if(in_r).alias("r_rows"),
+            F.sum(F.when(in_b, p)).alias("b_sum"),
+            F.count(F.when(in_b, p)).alias("b_count"),
+            F.count_if(in_b).alias("b_rows"),
+        )
+    )
+
+
+def periods_with_base(ws: DataFrame) -> DataFrame:
+    """``time_period, category_id, avg_price, base_price`` from :func:`window_sums` in one branch.
+
+    The base price comes from a window over each category's periods (at most
+    one row per period, however many price rows the category has), so the
+    price table is scanned once; joining two aggregates of the same scan
+    would read it twice.  Only categories with a base-window row are kept.
+    """
+    per_category = Window.partitionBy("category_id")
+    return (
+        ws.select(
+            "time_period",
+            "category_id",
+            "r_rows",
+            F.try_divide(F.col("r_sum"), F.col("r_count")).alias("avg_price"),
+            F.sum("b_rows").over(per_category).alias("_base_rows"),
+            F.try_divide(F.sum("b_sum").over(per_category), F.sum("b_count").over(per_category)).alias("base_price"),
+        )
+        .where((F.col("r_rows") > 0) & (F.col("_base_rows") > 0))
+        .select("time_period", "category_id", "avg_price", "base_price")
+    )
+
+
+def base_prices_from_window_sums(ws: DataFrame) -> DataFrame:
+    """``category_id, base_price`` for categories with a row in the base window."""
+    return (
+        ws.where(F.col("b_rows") > 0)
+        .groupBy("category_id")
+        .agg(F.try_divide(F.sum("b_sum"), F.sum("b_count")).alias("base_price"))
+    )
+
+
+def period_prices_from_window_sums(ws: DataFrame) -> DataFrame:
+    """``time_period, category_id, avg_price`` for groups with a row in the report window."""
+    return ws.where(F.col("r_rows") > 0).select(
+        "time_period", "category_id", F.try_divide(F.col("r_sum"), F.col("r_count")).alias("avg_price")
+    )
+
+
 def base_prices(prices: DataFrame, start: DateLike = BASE_WINDOW[0], end: DateLike = BASE_WINDOW[1]) -> DataFrame:
     """Mean price per category over the base window, directly from price rows."""
     return (

@@ -34,6 +34,13 @@ def index_terms(periods: DataFrame, bases: DataFrame, weights: DataFrame) -> Dat
     )
 
 
+def terms_with_weights(periods_and_bases: DataFrame, weights: DataFrame) -> DataFrame:
+    """Index terms from period means that already carry their base price."""
+    return periods_and_bases.join(weights, "category_id", "inner").withColumn(
+        "price_index", price_relative("avg_price", "base_price")
+    )
+
+
 def weighted_index(
     terms: DataFrame, period_col: str = "time_period", keys: list[str] | None = None, with_counts: bool = False
 ) -> DataFrame:

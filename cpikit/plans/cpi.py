@@ -61,6 +61,20 @@ def index_terms_from_sums(
     return idx.index_terms(periods, bases, weights)
 
 
+def single_pass_terms(
+    prices: DataFrame,
+    categories: DataFrame,
+    granularity: str,
+    base_window: Window_ = agg.BASE_WINDOW,
+    report_window: Window_ = agg.REPORT_WINDOW,
+    with_parent: bool = False,
+) -> DataFrame:
+    """Index terms from one scan and one aggregation of the price table."""
+    ws = agg.window_sums(prices, granularity, base_window, report_window)
+    weights = wts.weight_rows(categories) if with_parent else wts.category_weights(categories)
+    return idx.terms_with_weights(agg.periods_with_base(ws), weights)
+
+
 def check_series(series: DataFrame, granularity: str) -> None:
     """Fail when no category row joined; warn with the number of null base prices.
 
@@ -108,8 +122,9 @@ def index_series(
     the price table is scanned a single time.
     """
     if sums is None:
-        sums = index_sums(prices, base_window, report_window)
-    terms = index_terms_from_sums(sums, categories, granularity, base_window, report_window)
+        terms = single_pass_terms(prices, categories, granularity, base_window, report_window)
+    else:
+        terms = index_terms_from_sums(sums, categories, granularity, base_window, report_window)
     series = cut_lineage(idx.weighted_index(terms, "time_period", with_counts=True), f"cpi_{granularity}")
     check_series(series, granularity)
     return rebased_series(series, granularity)
@@ -179,9 +194,9 @@ def weight_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_price_relatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and weighted category: the terms of the monthly index."""
     prices, categories = _inputs(spark, data_dir)
-    return idx.index_terms(
-        agg.period_prices(prices, "month"), agg.base_prices(prices), wts.category_weights(categories)
-    ).select("time_period", "category_id", "avg_price", "base_price", "weight", "price_index")
+    return single_pass_terms(prices, categories, "month").select(
+        "time_period", "category_id", "avg_price", "base_price", "weight", "price_index"
+    )
 
 
 def daily_category_sums(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -336,8 +351,7 @@ def cpi_daily_rolling(spark: SparkSession, data_dir: str, days: int = 7) -> Data
 def cpi_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's weighted contribution to each month's index value."""
     prices, categories = _inputs(spark, data_dir)
-    sums = index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW)
-    terms = index_terms_from_sums(sums, categories, "month")
+    terms = single_pass_terms(prices, categories, "month")
     w, r = F.col("weight"), F.col("price_index")
     per_month = Window.partitionBy("time_period")
     return (
@@ -408,15 +422,13 @@ def _sub_index(terms: DataFrame, key: str) -> DataFrame:
 def cpi_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sub-index per level-2 parent, from the level-3 categories under it."""
     prices, categories = _inputs(spark, data_dir)
-    sums = index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW)
-    terms = index_terms_from_sums(sums, categories, "month", with_parent=True)
+    terms = single_pass_terms(prices, categories, "month", with_parent=True)
     return _sub_index(terms, "parent_id")
 
 
 def cpi_by_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sub-index per top-level category (root of each parent chain)."""
     prices, categories = _inputs(spark, data_dir)
-    sums = index_sums(prices, agg.BASE_WINDOW, agg.REPORT_WINDOW)
-    terms = index_terms_from_sums(sums, categories, "month")
+    terms = single_pass_terms(prices, categories, "month")
     roots = hierarchy.ancestry(categories).select("category_id", "root_id")
     return _sub_index(terms.join(roots, "category_id", "left"), "root_id")

@@ -86,15 +86,18 @@ def read_csv_back(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_by_month(df: DataFrame, path: str, date_col: str = "date", mode: str = "overwrite") -> str:
     """Write parquet partitioned by ``month`` (``yyyy-MM`` of ``date_col``).
 
-    Rows are clustered by month before the write so each task writes few
-    files; in overwrite mode only the months present in ``df`` are replaced
-    (dynamic partition overwrite), which makes reruns idempotent.
+    Rows are clustered by month with a rebalance hint before the write, so
+    each task writes few files; adaptive execution splits a month that is
+    too large for one task into several (a plain repartition by month would
+    send a whole month to one task).  In overwrite mode only the months
+    present in ``df`` are replaced (dynamic partition overwrite), which makes
+    reruns idempotent.
     """
     refuse_self_overwrite(df, path)
     month = F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none"))
     (
         df.withColumn("month", month)
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
@@ -114,7 +117,7 @@ def write_batch_by_month(df: DataFrame, path: str, batch_id: int, date_col: str
     (
         df.withColumn("month", month)
         .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-        .repartition("month")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch")
