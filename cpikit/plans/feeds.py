@@ -33,21 +33,22 @@ def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean raw text rows into typed observations; write them and count kept and dropped rows.
 
-    The counts are collected as observed metrics of the write itself, so the
-    feed is scanned once for both.
+    The cleaned rows are staged once as parquet in the checkpoint folder; the
+    kept and dropped counts are observed metrics of that same write, the CSV
+    output (date as ``yyyy-MM-dd``) is written from the staged table, and the
+    returned DataFrame reads it, so the feed is cleaned exactly once.
     """
     raw = _feed_rows(spark, data_dir)
-    annotated = cleaning.annotate(raw)
     counts = Observation("clean_feed_rows")
-    observed = annotated.observe(
+    observed = cleaning.annotate(raw).observe(
         counts,
         F.count_if(F.col("reject_reason").isNull()).alias("kept"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("dropped"),
     )
-    out = output_dir or work_path(spark, "clean_feed_rows")
-    sinks.write_csv(cleaning.kept(observed, ROW_KEYS), out)
+    staged = cut_lineage(cleaning.kept(observed, ROW_KEYS), "clean_feed_rows")
     log.info("clean_feed_rows: %s", counts.get)
-    return cleaning.clean(raw, ROW_KEYS)
+    sinks.write_csv(staged, output_dir or work_path(spark, "clean_feed_rows"))
+    return staged
 
 
 def price_row_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -246,8 +247,10 @@ def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str
     return cleaned
 
 
-def transcode_feed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Re-encode every delivered CSV file to UTF-8 under its own name; report encoding and loss.
+def transcode_feed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target_encoding: str = "utf-8"
+) -> DataFrame:
+    """Re-encode every delivered CSV file (to UTF-8 by default) under its own name; report encoding and loss.
 
     Where a path was delivered more than once, the latest (by modification
     time, then file id) is the written file.  Files already written are
@@ -258,7 +261,7 @@ def transcode_feed_files(spark: SparkSession, data_dir: str, output_dir: str | N
     newest = files.groupBy("path").agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
     to_write = texts.join(newest.select("file_id"), "file_id", "left_semi")
     out = output_dir or work_path(spark, "transcode_feed_files")
-    manifest = ff.write_texts(to_write, out)
+    manifest = ff.write_texts(to_write, out, target_encoding)
     done = manifest.agg(F.count(F.lit(1)).alias("files"), F.count_if("written").alias("written")).first()
     log.info("transcode_feed_files: %d files in %s, %d newly written", done["files"], out, done["written"])
     return texts.select("file_id", "path", F.col("encoding").alias("source_encoding"), "lossy", "text")

@@ -129,8 +129,11 @@ def _filesystem(output_dir: str):
     return fs.FileSystem.from_uri(output_dir)
 
 
-def write_batches_to(output_dir: str):
-    """``mapInPandas`` body factory: write each text as a UTF-8 file in ``output_dir``.
+def write_batches_to(output_dir: str, target_encoding: str = "utf-8"):
+    """``mapInPandas`` body factory: write each text as a file in ``output_dir``.
+
+    Text is encoded with ``target_encoding``; characters it cannot represent
+    are dropped.
 
     A file already present is skipped, so a restarted job converts only the
     files not yet written.  Each file is written under a temporary name and
@@ -152,7 +155,7 @@ def write_batches_to(output_dir: str):
                     continue
                 tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(tmp) as stream:
-                    stream.write((text or "").encode("utf-8"))
+                    stream.write((text or "").encode(target_encoding, errors="ignore"))
                 filesystem.move(tmp, target)
                 out.append((file_id, path, target, True))
             yield pd.DataFrame.from_records(out, columns=["file_id", "path", "target", "written"])

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import posixpath
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +31,23 @@ def _input_paths(df: DataFrame) -> list[str]:
         return []
 
 
+def _normalise(path: str) -> str:
+    """Scheme-less, normalised form of a path or URI, for comparing locations."""
+    parsed = urlparse(path)
+    local = parsed.path if parsed.scheme in ("", "file") else f"{parsed.netloc}{parsed.path}"
+    return posixpath.normpath(local) if local else path
+
+
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
     """Raise when ``path`` holds files that ``df`` reads.
 
     Overwriting a folder that the same plan scans deletes the input before it
     is read; results must go to a new path instead.
     """
-    target = path.rstrip("/")
+    target = _normalise(path)
     for f in _input_paths(df):
-        if f.startswith(target + "/") or f == target or f.replace("file:", "").startswith(target + "/"):
+        src = _normalise(f)
+        if src == target or src.startswith(target + "/"):
             raise ValueError(f"refusing to overwrite {path!r}: the result reads from it")
 
 
