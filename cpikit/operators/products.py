@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cpikit.functions.numbers import nan_to_null
+from cpikit.session import cut_lineage
 
 
 def daily_prices(prices: DataFrame) -> DataFrame:
@@ -54,13 +55,14 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 def top_by_rows(prices: DataFrame, k: int = 20) -> DataFrame:
     """Products with rank <= k by row count (ties at the boundary all kept) and their share.
 
-    ``rank`` is 1 plus the number of products with more rows.  Only the k
-    largest counts are gathered (a bounded top-k), the threshold is applied
-    as a filter and the ranks come from counting products per count value,
-    so no step orders all products in one task.
+    ``rank`` is 1 plus the number of products with more rows.  The per-product
+    counts are written once (one row per product); the k largest counts are
+    gathered as a bounded top-k, the threshold is applied as a filter and the
+    ranks come from counting products per count value, so no step orders all
+    products in one task.
     """
-    counts = prices.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
-    total = prices.select(F.count(F.lit(1))).scalar()
+    counts = cut_lineage(prices.groupBy("product_id").agg(F.count(F.lit(1)).alias("rows")), "product_counts")
+    total = counts.select(F.sum("rows")).scalar()
     threshold = counts.select("rows").orderBy(F.col("rows").desc()).limit(k).agg(F.min("rows")).scalar()
     top = counts.where(F.col("rows") >= threshold)
     per_count = top.groupBy("rows").agg(F.count(F.lit(1)).alias("_n"))

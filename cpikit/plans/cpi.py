@@ -414,7 +414,9 @@ def categories_without_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sub_index(terms: DataFrame, key: str) -> DataFrame:
-    series = idx.weighted_index(terms.where(F.col(key).isNotNull()), "time_period", keys=[key])
+    # One row per key and month, written once so rebasing does not rescan the prices.
+    series = cut_lineage(idx.weighted_index(terms.where(F.col(key).isNotNull()), "time_period", keys=[key]),
+                         f"sub_index_{key}")
     rebased = idx.rebase(series, "time_period", "cpi_index", keys=[key])
     return rebased.select(key, F.col("time_period").alias("time_period_month"), "cpi", "cpi_index")
 
