@@ -8,6 +8,7 @@ files - which ones to read, grouping, cleaning, joins - stays in Spark.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import os
@@ -186,6 +187,11 @@ def guess_batches_with(sample_bytes: int, min_confidence: float, fallback: str):
                         guess, confidence = "ascii", 1.0
                     except UnicodeDecodeError:
                         guess, confidence = None, 0.0
+                if guess:
+                    try:
+                        guess = codecs.lookup(guess).name
+                    except LookupError:
+                        pass
                 accepted = guess if guess and confidence > min_confidence else fallback
                 out.append((file_id, path, guess, float(confidence), accepted))
             yield pd.DataFrame.from_records(

@@ -102,3 +102,10 @@ def start_dedup(
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select(*PRICE_COLUMNS)
+
+
+def compact_daily_sums(spark: SparkSession, table_path: str, target: str) -> DataFrame:
+    """Rewrite the running sums with one row per key (the newest version), by month."""
+    current = read_daily_sums(spark, table_path)
+    sinks.replace_when_complete(current, target, lambda df, p: sinks.write_by_month(df, p))
+    return spark.read.parquet(target).select(*SUM_COLUMNS)

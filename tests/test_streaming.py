@@ -55,6 +55,8 @@ def test_daily_sums_survive_restart(spark, tmp_path):
     got = [tuple(r) for r in price_streams.read_daily_sums(spark, table).collect()]
     want = [tuple(r) for r in agg.daily_sums(_all_rows(spark)).collect()]
     assert_same_rows(got, want, "sums")
+    compacted = price_streams.compact_daily_sums(spark, table, str(tmp_path / "compact"))
+    assert_same_rows([tuple(r) for r in compacted.collect()], want, "compacted sums")
 
 
 def test_dedup_keeps_each_distinct_row_once(spark, tmp_path):
@@ -92,3 +94,5 @@ def test_feed_ingest_replaces_older_deliveries(spark, tmp_path):
     want = [tuple(r) for r in feeds.loaded_store(all_rows).collect()]
     assert_same_rows(got, want, "ingest")
     assert [r[0] for r in got] == ["f2"]
+    compacted = feed_streams.compact_feed_store(spark, table, str(tmp_path / "compact"))
+    assert_same_rows([tuple(r) for r in compacted.collect()], want, "compacted store")
