@@ -44,6 +44,12 @@ def parse_date(col: Column | str, formats: tuple[str, ...] | None = None) -> Col
     return parsed.cast("date")
 
 
+def format_date(col: Column | str) -> Column:
+    """Date (or timestamp) to ``yyyy-MM-dd`` text, dropping any time of day."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_format(c.cast("date"), "yyyy-MM-dd")
+
+
 def check_granularity(granularity: str) -> str:
     if granularity not in GRANULARITIES:
         raise ValueError(f"granularity must be one of {GRANULARITIES}, got {granularity!r}")

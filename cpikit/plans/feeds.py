@@ -15,7 +15,7 @@ from cpikit.session import cut_lineage, work_path
 from cpikit.sources import feed_files as ff
 from cpikit.sources import sinks
 from cpikit.sources.feed_codec import REQUIRED
-from cpikit.sources.tables import read_table, require_readable, spread
+from cpikit.sources.tables import read_table, readable_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -216,8 +216,8 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the product and category tables; fails when either cannot be read."""
-    products = require_readable(read_table(spark, data_dir, "product_catalog"), "product_catalog")
-    categories = require_readable(read_table(spark, data_dir, "category_tree"), "category_tree")
+    products = readable_table(spark, data_dir, "product_catalog")
+    categories = readable_table(spark, data_dir, "category_tree")
     return products.select(F.lit("product_catalog").alias("table_name"), F.lit(1).alias("_o")).unionByName(
         categories.select(F.lit("category_tree").alias("table_name"), F.lit(1).alias("_o"))
     ).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
@@ -230,8 +230,8 @@ def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str
     cleaned prices (CSV with header) and the category table with nulls filled
     as -1 to a new path, and fails when no file yields usable rows.
     """
-    require_readable(read_table(spark, data_dir, "product_catalog"), "product_catalog")
-    categories = require_readable(read_table(spark, data_dir, "category_tree"), "category_tree")
+    readable_table(spark, data_dir, "product_catalog")
+    categories = readable_table(spark, data_dir, "category_tree")
     parsed = _parsed_csv(spark, data_dir)
     cleaned = clean_records(ff.records(parsed))
     status = cut_lineage(file_status(parsed, cleaned), "feed_file_status")
@@ -272,7 +272,7 @@ def preview_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the limited rows reach the driver; a failed read raises.
     """
-    products = require_readable(read_table(spark, data_dir, "product_catalog"), "product_catalog")
+    products = readable_table(spark, data_dir, "product_catalog")
     cols = ["product_id", "category_id", "name"]
     sample = products.select(*cols).limit(3)
     schema = "product_id string, category_id string, name string, status string"

@@ -77,6 +77,15 @@ def require_readable(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def readable_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, failing with a clear error when the table is missing or unreadable."""
+    try:
+        df = read_table(spark, data_dir, name)
+    except Exception as exc:  # a missing path fails as soon as the reader is created
+        raise ValueError(f"table {name!r} cannot be read: {exc}") from exc
+    return require_readable(df, name)
+
+
 def preview(df: DataFrame, n: int = 3, order_by: list[str] | None = None) -> DataFrame:
     """Up to ``n`` rows of ``df`` for a connection check (limit reaches the scan)."""
     if order_by:
