@@ -32,13 +32,14 @@ from cpikit.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-Window_ = tuple[agg.DateLike, agg.DateLike]
+# A date window (start, end), both ends inclusive.
+DateSpan = tuple[agg.DateLike, agg.DateLike]
 
 
 # ---------------------------------------------------------------- building blocks
 
 
-def index_sums(prices: DataFrame, *windows: Window_) -> DataFrame:
+def index_sums(prices: DataFrame, *windows: DateSpan) -> DataFrame:
     """Daily sums and counts per category over the span of the given windows."""
     lo = min(agg.check_window(*w)[0] for w in windows)
     hi = max(agg.check_window(*w)[1] for w in windows)
@@ -49,8 +50,8 @@ def index_terms_from_sums(
     sums: DataFrame,
     categories: DataFrame,
     granularity: str,
-    base_window: Window_ = agg.BASE_WINDOW,
-    report_window: Window_ = agg.REPORT_WINDOW,
+    base_window: DateSpan = agg.BASE_WINDOW,
+    report_window: DateSpan = agg.REPORT_WINDOW,
     with_parent: bool = False,
 ) -> DataFrame:
     """Index terms (period, category, avg_price, base_price, weight, price_index)."""
@@ -65,8 +66,8 @@ def single_pass_terms(
     prices: DataFrame,
     categories: DataFrame,
     granularity: str,
-    base_window: Window_ = agg.BASE_WINDOW,
-    report_window: Window_ = agg.REPORT_WINDOW,
+    base_window: DateSpan = agg.BASE_WINDOW,
+    report_window: DateSpan = agg.REPORT_WINDOW,
     with_parent: bool = False,
 ) -> DataFrame:
     """Index terms from one scan and one aggregation of the price table."""
@@ -111,8 +112,8 @@ def index_series(
     prices: DataFrame,
     categories: DataFrame,
     granularity: str,
-    base_window: Window_ = agg.BASE_WINDOW,
-    report_window: Window_ = agg.REPORT_WINDOW,
+    base_window: DateSpan = agg.BASE_WINDOW,
+    report_window: DateSpan = agg.REPORT_WINDOW,
     sums: DataFrame | None = None,
 ) -> DataFrame:
     """The rebased index series of one granularity, with the input checks.

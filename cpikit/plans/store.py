@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cpikit.operators import hierarchy, products, quality
 from cpikit.session import work_path
