@@ -12,12 +12,14 @@ import codecs
 import csv
 import io
 import os
+import re
 import uuid
 
 import pandas as pd
 
 BOM = b"\xef\xbb\xbf"
 REQUIRED = ("product_id", "category_id", "name", "price", "change_date")
+_LONE_CR = re.compile(r"\r(?!\n)")
 
 
 def decode(content: bytes | None) -> tuple[str, bool, bool, str]:
@@ -61,10 +63,19 @@ def parse(text: str) -> tuple[str, list[dict]]:
     record, ``missing_column`` when a required column is absent (or the text
     is not CSV at all) and ``processed`` otherwise.
     """
+    # Records end at LF or CRLF only: a lone CR is field text, so hide it from
+    # the csv module (which would end a record there) behind a character the
+    # text does not contain, and put it back in the fields.
+    mark = None
+    if _LONE_CR.search(text):
+        mark = next(chr(c) for c in range(0xF0000, 0x10FFFF) if chr(c) not in text)
+        text = _LONE_CR.sub(mark, text)
     try:
         rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
     except csv.Error:
         return "missing_column", []
+    if mark is not None:
+        rows = [[f.replace(mark, "\r") for f in r] for r in rows]
     if len(rows) < 2:
         return "empty", []
     header = rows[0]

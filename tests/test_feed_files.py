@@ -160,3 +160,12 @@ def test_header_variants(spark, folder):
     assert got[HEADER]["has_required"]
     assert got["change_date,price,name,category_id,product_id,store"]["has_required"]
     assert not got["product_id,category_id,name,change_date"]["has_required"]
+
+
+def test_lone_carriage_return_stays_in_the_field():
+    from cpikit.sources.feed_codec import parse
+
+    status, recs = parse(HEADER + "\r\n001,010101,a\rb,3,2026-01-01\r\n002,010101,\"q\r\nx\",4,2026-01-02\n")
+    assert status == "processed"
+    assert [r["name"] for r in recs] == ["a\rb", "q\r\nx"]
+    assert parse("product_id\rcategory_id\rname") == ("empty", [])
