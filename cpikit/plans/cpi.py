@@ -167,6 +167,18 @@ def cpi_monthly_windows(
     return index_series(prices, categories, granularity, base_w, report_w)
 
 
+def cpi_daily_windows(
+    spark: SparkSession,
+    data_dir: str,
+    base_start: agg.DateLike = agg.BASE_WINDOW[0],
+    base_end: agg.DateLike = agg.BASE_WINDOW[1],
+    report_start: agg.DateLike = agg.REPORT_WINDOW[0],
+    report_end: agg.DateLike = agg.REPORT_WINDOW[1],
+) -> DataFrame:
+    """The daily index with both windows as parameters; a reversed window is an error."""
+    return cpi_monthly_windows(spark, data_dir, base_start, base_end, report_start, report_end, granularity="day")
+
+
 def base_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price per category over the base year."""
     return agg.base_prices(read_table(spark, data_dir, "price_store"))

@@ -95,3 +95,22 @@ def test_bad_granularity_and_window(spark, inputs):
         cpi.index_series(prices, cats, "week")
     with pytest.raises(ValueError):
         cpi.index_series(prices, cats, "month", base_window=("2026-01-02", "2026-01-01"))
+
+
+def test_parameter_windows(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    pq.write_table(pa.Table.from_pylist([{"category_id": c, "hierarchy": h, "weight": w} for c, h, w in CATEGORIES]),
+                   os.path.join(tmp_path, "category_tree.parquet"))
+    rows = [{"product_id": "p", "category_id": c, "name": None, "price": p, "date": D(d), "batch_id": 1,
+             "loaded_at": dt.datetime(2029, 1, 1)} for d, c, p in PRICES]
+    pq.write_table(pa.Table.from_pylist(rows), os.path.join(tmp_path, "price_store.parquet"))
+    d = str(tmp_path)
+    # Base year moved to June 2025 only: A = 25, B = 20.
+    got = {r[0]: r[1] for r in cpi.cpi_daily_windows(spark, d, "2025-06-01", "2025-06-30").collect()}
+    assert got[D("2025-06-16")] == pytest.approx(0.6 * 80 + 0.4 * 100)
+    with pytest.raises(ValueError):
+        cpi.cpi_daily_windows(spark, d, report_start="2028-01-02", report_end="2028-01-01")
