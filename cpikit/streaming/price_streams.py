@@ -76,6 +76,47 @@ def start_cpi_daily(
     return run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
 
 
+def start_cpi_report(
+    stream: DataFrame,
+    categories: DataFrame,
+    sums_path: str,
+    report_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the combined day/month report current as stored prices arrive.
+
+    After each batch updates the running sums, both series are recomputed
+    from them (monthly means are summed from the daily sums, not averaged
+    from daily means) and the nearest-month report is published as a new
+    ``version``.
+    """
+    sums = agg.daily_sums(stream)
+    spark = stream.sparkSession
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_by_month(batch.select(*SUM_COLUMNS), sums_path, batch_id)
+        current = read_daily_sums(spark, sums_path)
+        monthly = cpi.series_from_terms(cpi.index_terms_from_sums(current, categories, "month"), "month")
+        daily = cpi.series_from_terms(cpi.index_terms_from_sums(current, categories, "day"), "day")
+        report = cpi.combine_series(monthly, daily).withColumn("version", F.lit(int(batch_id)).cast("bigint"))
+        (
+            report.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("version")
+            .parquet(report_path)
+        )
+
+    return run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+
+
+def read_published_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The newest published combined report."""
+    table = spark.read.parquet(report_path)
+    newest = table.agg(F.max("version")).scalar()
+    return table.where(F.col("version") == newest).drop("version")
+
+
 def read_published_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The newest published daily index."""
     table = spark.read.parquet(index_path)
