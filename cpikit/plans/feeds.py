@@ -192,35 +192,35 @@ def feed_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_status(parsed, clean_records(ff.records(parsed)))
 
 
-def summarise(status: DataFrame) -> dict:
-    row = status.agg(
+def summary_frame(status: DataFrame) -> DataFrame:
+    """One row: files seen, files processed (even if all their records were dropped), rows kept."""
+    return status.agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("status") == "processed").alias("processed"),
         F.coalesce(F.sum("kept"), F.lit(0)).cast("bigint").alias("kept"),
-    ).first()
-    return row.asDict()
+    )
+
+
+def summarise(status: DataFrame) -> dict:
+    return summary_frame(status).first().asDict()
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of a consolidation run; fails when no file was processed."""
-    status = cut_lineage(feed_file_status(spark, data_dir), "feed_file_status")
-    summary = summarise(status)
-    if summary["processed"] == 0:
+    summary = cut_lineage(summary_frame(feed_file_status(spark, data_dir)), "ingest_summary")
+    if summary.first()["processed"] == 0:
         raise ValueError("no delivered file could be processed")
-    return status.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("status") == "processed").alias("processed"),
-        F.coalesce(F.sum("kept"), F.lit(0)).cast("bigint").alias("kept"),
-    )
+    return summary
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the product and category tables; fails when either cannot be read."""
     products = readable_table(spark, data_dir, "product_catalog")
     categories = readable_table(spark, data_dir, "category_tree")
-    return products.select(F.lit("product_catalog").alias("table_name"), F.lit(1).alias("_o")).unionByName(
-        categories.select(F.lit("category_tree").alias("table_name"), F.lit(1).alias("_o"))
-    ).groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    named = products.select(F.lit("product_catalog").alias("table_name")).unionByName(
+        categories.select(F.lit("category_tree").alias("table_name"))
+    )
+    return named.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
