@@ -27,6 +27,7 @@ STORE_COLUMNS = ["file_name", "line_no", "product_id", "category_id", "name", "p
 
 
 def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed rows for jobs that read them once, spread over all cores when the scan is narrow."""
     return spread(read_table(spark, data_dir, "feed_rows"))
 
 
@@ -93,7 +94,8 @@ def load_price_store(spark: SparkSession, data_dir: str, store_path: str | None
     The store is the pure function of all feed rows, written in full, so a
     rerun on the same input writes the same table.
     """
-    store = loaded_store(_feed_rows(spark, data_dir))
+    # The raw rows are read twice (cleaning, newest deliveries): no spread, which would shuffle them twice.
+    store = loaded_store(read_table(spark, data_dir, "feed_rows"))
     path = store_path or work_path(spark, "price_store")
     sinks.write_by_month(store, path)
     return spark.read.parquet(path).select(*STORE_COLUMNS)
@@ -116,7 +118,7 @@ def feed_vs_store_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     product and calendar day on each side.  The result is joined back to the
     feed rows on (product, date); adaptive execution splits a skewed key.
     """
-    feed = cleaning.clean(_feed_rows(spark, data_dir), ROW_KEYS)
+    feed = cleaning.clean(read_table(spark, data_dir, "feed_rows"), ROW_KEYS)
     store = quality.without_nan(read_table(spark, data_dir, "price_store")).where(F.col("price").isNotNull())
     store_days = store.groupBy("product_id", F.col("date").alias("store_date")).agg(
         F.avg("price").alias("store_price")
