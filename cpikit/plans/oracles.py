@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the jobs whose result plain SQL states.
+"""SQL statements, in DuckDB's dialect, of what the jobs return where plain SQL can state it.
 
 Each query lives in a ``.sql`` file beside the job that computes it, named
 after the job; the tests run them on DuckDB over the same parquet tables

@@ -1,4 +1,4 @@
-"""Each job with reference SQL must return what DuckDB computes from the same tables."""
+"""Each job with an SQL statement of its result must return what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
