@@ -34,6 +34,7 @@ def test_date_parsing(spark):
     assert {r["s"]: r["v"] for r in df.collect()} == cases
 
 
+# Price rows made up for the test, one rule per row.
 RAW = [
     # product_id, category_id, name, price, change_date -> kept?, reason
     ("001", "010101", "rice", "12.5", "2025-05-17", None),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from cpikit.operators import hierarchy
 
+# A category tree made up for the test.
 TREE = [
     # category_id, hierarchy, parent_id, weight
     ("01", "1", None, None),

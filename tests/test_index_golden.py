@@ -10,6 +10,7 @@ from cpikit.plans import cpi
 
 D = dt.date.fromisoformat
 
+# Categories, weights and prices made up for the test, small enough to compute by hand.
 CATEGORIES = [("A", "3", "0.6"), ("B", "3", "0.4"), ("C", "3", "0.5"), ("P", "2", "1.0")]
 PRICES = [
     ("2025-05-16", "A", 999.0),  # before both windows

@@ -22,6 +22,7 @@ PRICE_SCHEMA = pa.schema([("product_id", pa.string()), ("category_id", pa.string
                           ("price", pa.float64()), ("date", pa.date32()), ("batch_id", pa.int64()),
                           ("loaded_at", pa.timestamp("us"))])
 
+# Stored price rows and feed rows below are made up for the test.
 ARRIVALS = [
     [("1", "A", "a", 10.0, D(2025, 6, 1), 1, T(2025, 6, 2)), ("2", "B", "b", 20.0, D(2025, 6, 1), 1, T(2025, 6, 2))],
     [("1", "A", "a", 10.0, D(2025, 6, 1), 1, T(2025, 6, 2)),  # repeated row, same load
