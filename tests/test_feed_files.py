@@ -149,6 +149,14 @@ def test_transcode(spark, folder, tmp_path):
         assert "newer" in fh.read()  # the later delivery of a repeated path wins
     with open(os.path.join(out, "e.csv"), encoding="utf-8") as fh:
         assert "\U00020000" in fh.read()
+    # Every written file reads back, as UTF-8, exactly as the reported text.
+    latest = {}
+    for f in _files():
+        if f["path"].lower().endswith(".csv"):
+            latest[os.path.basename(f["path"])] = f["file_id"]
+    for name, fid in latest.items():
+        with open(os.path.join(out, name), encoding="utf-8", newline="") as fh:
+            assert fh.read() == got[fid]["text"]
     # A rerun finds every file written and converts nothing again.
     before = {n: os.path.getmtime(os.path.join(out, n)) for n in written}
     feeds.transcode_feed_files(spark, folder, out).collect()

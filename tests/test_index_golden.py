@@ -115,3 +115,29 @@ def test_parameter_windows(spark, tmp_path):
     assert got[D("2025-06-16")] == pytest.approx(0.6 * 80 + 0.4 * 100)
     with pytest.raises(ValueError):
         cpi.cpi_daily_windows(spark, d, report_start="2028-01-02", report_end="2028-01-01")
+
+
+def test_scaling_one_categorys_prices_changes_nothing(inputs, spark):
+    prices, cats = inputs
+    from pyspark.sql import functions as F
+
+    scaled = prices.withColumn("price", F.when(F.col("category_id") == "A", F.col("price") * 3.0).otherwise(F.col("price")))
+    a = sorted(tuple(r) for r in cpi.index_series(prices, cats, "day").collect())
+    b = sorted(tuple(r) for r in cpi.index_series(scaled, cats, "day").collect())
+    assert [x[0] for x in a] == [y[0] for y in b]
+    for x, y in zip(a, b):
+        assert x[1] == pytest.approx(y[1]) and x[2] == pytest.approx(y[2])
+
+
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_result_does_not_depend_on_partitioning(spark, parts):
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    prices = spark.read.parquet(f"{d}/price_store.parquet")
+    cats = spark.read.parquet(f"{d}/category_tree.parquet")
+    want = sorted(tuple(r) for r in cpi.index_series(prices, cats, "month").collect())
+    got = sorted(tuple(r) for r in cpi.index_series(prices.repartition(parts), cats.repartition(parts), "month").collect())
+    assert [g[0] for g in got] == [w[0] for w in want]
+    for g, w in zip(got, want):
+        assert g[1] == pytest.approx(w[1], rel=1e-12) and g[2] == pytest.approx(w[2], rel=1e-12)
