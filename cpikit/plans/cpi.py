@@ -5,10 +5,13 @@ All index jobs share one physical shape:
 1. scan ``price_store`` once, keeping only the dates of the base and report
    windows (the filter reaches the parquet reader) and only ``date``,
    ``category_id`` and ``price``;
-2. reduce to one row per date and category (sum, count) with map-side
-   partial aggregation, and checkpoint that small table;
-3. derive base prices, monthly and daily means, join the weights (all small
-   by now, so adaptive execution broadcasts them) and compute the index.
+2. reduce to one row per period and category with map-side partial
+   aggregation, carrying sums and counts of both windows side by side (jobs
+   that need several granularities reduce to one row per date and category
+   instead and write that small table once);
+3. attach each category's base price with a window over its few periods,
+   join the weights (small, so adaptive execution broadcasts them), compute
+   the per-period series, write it once, check it and rebase it.
 
 Only step 2 touches the fact table; everything after it is proportional to
 the number of periods times categories.
@@ -97,11 +100,13 @@ def series_from_terms(terms: DataFrame, granularity: str) -> DataFrame:
 
 
 def rebased_series(series: DataFrame, granularity: str) -> DataFrame:
+    """Rebase a ``time_period, cpi`` series to its earliest period and label it."""
     rebased = idx.rebase(series.select("time_period", "cpi"), "time_period", "cpi_index")
     return label_granularity(rebased, granularity)
 
 
 def label_granularity(series: DataFrame, granularity: str) -> DataFrame:
+    """``time_period_<g>, cpi, cpi_index_<g>``; ``cpi`` keeps its name."""
     g = check_granularity(granularity)
     return series.select(
         F.col("time_period").alias(f"time_period_{g}"), "cpi", F.col("cpi_index").alias(f"cpi_index_{g}")
