@@ -249,6 +249,28 @@ def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str
     return cleaned
 
 
+def newest_deliveries(files: DataFrame) -> DataFrame:
+    """``file_id`` of the newest delivery of every path (latest modified, then larger id)."""
+    return files.groupBy("path").agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
+
+
+def files_to_cpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered CSV files to the monthly index in one run.
+
+    Decode, parse and clean every delivered CSV file, keep the newest
+    delivery of each path (a folder of files holds only the last copy of a
+    name), and compute the monthly index over the resulting prices.  Fails
+    when no file yields rows or no category joins.
+    """
+    files = _csv_files(spark, data_dir)
+    parsed = _parsed_csv(spark, data_dir)
+    prices = clean_records(ff.records(parsed)).join(newest_deliveries(files).select("file_id"), "file_id", "left_semi")
+    if prices.isEmpty():
+        raise ValueError("no delivered file yields a usable price row")
+    categories = read_table(spark, data_dir, "category_tree")
+    return cpi.index_series(prices, categories, "month")
+
+
 def transcode_feed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target_encoding: str = "utf-8"
 ) -> DataFrame:
@@ -260,8 +282,7 @@ def transcode_feed_files(
     """
     files = _csv_files(spark, data_dir)
     texts = cut_lineage(ff.decoded(files), "decoded_feed_files")
-    newest = files.groupBy("path").agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
-    to_write = texts.join(newest.select("file_id"), "file_id", "left_semi")
+    to_write = texts.join(newest_deliveries(files).select("file_id"), "file_id", "left_semi")
     out = output_dir or work_path(spark, "transcode_feed_files")
     manifest = ff.write_texts(to_write, out, target_encoding)
     done = manifest.agg(F.count(F.lit(1)).alias("files"), F.count_if("written").alias("written")).first()

@@ -177,3 +177,21 @@ def test_lone_carriage_return_stays_in_the_field():
     assert status == "processed"
     assert [r["name"] for r in recs] == ["a\rb", "q\r\nx"]
     assert parse("product_id\rcategory_id\rname") == ("empty", [])
+
+
+def test_files_to_cpi_monthly_equals_index_over_newest_files(spark):
+    from pyspark.sql import functions as F
+
+    from cpikit.plans import cpi
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    got = sorted(tuple(r) for r in feeds.files_to_cpi_monthly(spark, d).collect())
+    files = spark.read.parquet(f"{d}/feed_files.parquet")
+    newest = files.groupBy("path").agg(F.max_by("file_id", F.struct("modified", "file_id")).alias("file_id"))
+    prices = feeds.consolidate_feed_prices(spark, d).join(newest, ["file_id", "path"], "left_semi")
+    cats = spark.read.parquet(f"{d}/category_tree.parquet")
+    want = sorted(tuple(r) for r in cpi.index_series(prices, cats, "month").collect())
+    assert [g[0] for g in got] == [w[0] for w in want] and len(got) > 0
+    for g, w in zip(got, want):
+        assert g[1] == pytest.approx(w[1]) and g[2] == pytest.approx(w[2])
