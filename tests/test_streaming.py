@@ -97,3 +97,16 @@ def test_feed_ingest_replaces_older_deliveries(spark, tmp_path):
     assert [r[0] for r in got] == ["f2"]
     compacted = feed_streams.compact_feed_store(spark, table, str(tmp_path / "compact"))
     assert_same_rows([tuple(r) for r in compacted.collect()], want, "compacted store")
+
+
+def test_replayed_batch_rewrites_instead_of_duplicating(spark, tmp_path):
+    from cpikit.sources import sinks
+
+    path = str(tmp_path / "t")
+    batch = _all_rows(spark)
+    sinks.write_batch_by_month(batch, path, 3)
+    sinks.write_batch_by_month(batch.limit(2), path, 4)
+    sinks.write_batch_by_month(batch, path, 3)  # the same batch again, as after a crash
+    stored = spark.read.parquet(path)
+    assert stored.where("batch = 3").count() == batch.count()
+    assert stored.where("batch = 4").count() == 2
