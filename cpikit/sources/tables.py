@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Column types of the stored tables.  Codes are text so leading zeros survive.
+# Column types of the stored tables.  Codes are text so leading zeros survive;
+# times carry no time zone (TIMESTAMP_NTZ), so dates derived from them do not
+# depend on the session time zone.
 SCHEMAS = {
     "category_tree": "category_id string, hierarchy string, parent_id string, name string, "
-    "weight string, updated_at timestamp",
+    "weight string, updated_at timestamp_ntz",
     "product_catalog": "product_id string, category_id string, name string, unit string, "
     "listed_on date",
     "feed_rows": "file_name string, line_no bigint, product_id string, category_id string, "
-    "name string, price string, change_date string, extra string, loaded_at timestamp",
+    "name string, price string, change_date string, extra string, loaded_at timestamp_ntz",
     "price_store": "product_id string, category_id string, name string, price double, "
-    "date date, batch_id bigint, loaded_at timestamp",
-    "feed_files": "file_id bigint, path string, modified timestamp, length bigint, content binary",
+    "date date, batch_id bigint, loaded_at timestamp_ntz",
+    "feed_files": "file_id bigint, path string, modified timestamp_ntz, length bigint, content binary",
 }
 
 

@@ -136,7 +136,15 @@ def start_dedup(
     arrivals rather than to the whole history.  The file sink commits each
     batch exactly once.
     """
-    distinct = stream.withWatermark("loaded_at", delay).dropDuplicates(PRICE_COLUMNS)
+    # Watermarks need a zone-aware timestamp; the converted copy of the
+    # zone-less load time is a fixed, monotone function of it, so keying on
+    # it too changes nothing about which rows are equal.
+    keyed = stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
+    distinct = (
+        keyed.withWatermark("_event_time", delay)
+        .dropDuplicates([*PRICE_COLUMNS, "_event_time"])
+        .drop("_event_time")
+    )
     writer = distinct.writeStream.format("parquet").option("path", out_path).outputMode("append")
     return run(writer, checkpoint, available_now)
 
