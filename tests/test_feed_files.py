@@ -195,3 +195,22 @@ def test_files_to_cpi_monthly_equals_index_over_newest_files(spark):
     assert [g[0] for g in got] == [w[0] for w in want] and len(got) > 0
     for g, w in zip(got, want):
         assert g[1] == pytest.approx(w[1]) and g[2] == pytest.approx(w[2])
+
+
+def test_read_feed_directory_matches_the_table_shape(spark, tmp_path):
+    from cpikit.sources import feed_files as ff
+
+    folder = tmp_path / "daily_price"
+    folder.mkdir()
+    for f in _files()[:12]:
+        (folder / os.path.basename(f["path"])).write_bytes(f["content"])
+    files = ff.read_feed_directory(spark, str(folder))
+    assert files.columns == ["file_id", "path", "modified", "length", "content"]
+    names = sorted(os.path.basename(r["path"]) for r in files.collect())
+    # Every CSV file is listed, the zero-byte one included; .txt is not a CSV file.
+    want = sorted(os.path.basename(f["path"]) for f in _files()[:12] if f["path"].lower().endswith(".csv"))
+    assert names == want
+    recs = ff.records(ff.parsed(files)).collect()
+    assert {r["product_id"] for r in recs} >= {"001", "002", "003", "010"}
+    statuses = {os.path.basename(r["path"]): r["status"] for r in ff.statuses(ff.parsed(files)).collect()}
+    assert statuses["empty.csv"] == "empty" and statuses["UPPER.CSV"] == "processed"
