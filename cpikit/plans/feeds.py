@@ -185,7 +185,12 @@ def file_status(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cut_lineage(ff.parsed(_csv_files(spark, data_dir)), "parsed_feed_files")
+    return parse_once(_csv_files(spark, data_dir))
+
+
+def parse_once(files: DataFrame) -> DataFrame:
+    """Parse the files' CSV text once, written to the checkpoint folder for the later steps."""
+    return cut_lineage(ff.parsed(files), "parsed_feed_files")
 
 
 def feed_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,13 +237,28 @@ def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str
     cleaned prices (CSV with header) and the category table with nulls filled
     as -1 to a new path, and fails when no file yields usable rows.
     """
+    return consolidate(spark, _csv_files(spark, data_dir), data_dir, output_dir)
+
+
+def consolidate_feed_directory(
+    spark: SparkSession, directory: str, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """As :func:`consolidate_feed_prices`, for a folder of delivered ``*.csv`` files.
+
+    ``data_dir`` holds the product and category tables.
+    """
+    return consolidate(spark, spread(ff.read_feed_directory(spark, directory)), data_dir, output_dir)
+
+
+def consolidate(spark: SparkSession, files: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The consolidation run over a DataFrame of delivered files (``file_id, path, content``...)."""
     readable_table(spark, data_dir, "product_catalog")
     categories = readable_table(spark, data_dir, "category_tree")
-    parsed = _parsed_csv(spark, data_dir)
+    parsed = parse_once(files)
     cleaned = clean_records(ff.records(parsed))
     status = cut_lineage(file_status(parsed, cleaned), "feed_file_status")
     summary = summarise(status)
-    log.info("consolidate_feed_prices: %d files, %d processed, %d price rows kept",
+    log.info("consolidate: %d files, %d processed, %d price rows kept",
              summary["files"], summary["processed"], summary["kept"])
     if summary["processed"] == 0:
         raise ValueError("no delivered file yields a usable price table")
@@ -280,13 +300,24 @@ def transcode_feed_files(
     time, then file id) is the written file.  Files already written are
     skipped, so a restarted run converts only the rest.
     """
-    files = _csv_files(spark, data_dir)
+    out = output_dir or work_path(spark, "transcode_feed_files")
+    return transcode(_csv_files(spark, data_dir), out, target_encoding)
+
+
+def transcode_feed_directory(
+    spark: SparkSession, directory: str, output_dir: str, target_encoding: str = "utf-8"
+) -> DataFrame:
+    """As :func:`transcode_feed_files`, for a folder of delivered ``*.csv`` files."""
+    return transcode(spread(ff.read_feed_directory(spark, directory)), output_dir, target_encoding)
+
+
+def transcode(files: DataFrame, output_dir: str, target_encoding: str = "utf-8") -> DataFrame:
+    """Decode every file, write the newest delivery of each name to ``output_dir``, report per file."""
     texts = cut_lineage(ff.decoded(files), "decoded_feed_files")
     to_write = texts.join(newest_deliveries(files).select("file_id"), "file_id", "left_semi")
-    out = output_dir or work_path(spark, "transcode_feed_files")
-    manifest = ff.write_texts(to_write, out, target_encoding)
+    manifest = ff.write_texts(to_write, output_dir, target_encoding)
     done = manifest.agg(F.count(F.lit(1)).alias("files"), F.count_if("written").alias("written")).first()
-    log.info("transcode_feed_files: %d files in %s, %d newly written", done["files"], out, done["written"])
+    log.info("transcode: %d files in %s, %d newly written", done["files"], output_dir, done["written"])
     return texts.select("file_id", "path", F.col("encoding").alias("source_encoding"), "lossy", "text")
 
 

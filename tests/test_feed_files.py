@@ -214,3 +214,16 @@ def test_read_feed_directory_matches_the_table_shape(spark, tmp_path):
     assert {r["product_id"] for r in recs} >= {"001", "002", "003", "010"}
     statuses = {os.path.basename(r["path"]): r["status"] for r in ff.statuses(ff.parsed(files)).collect()}
     assert statuses["empty.csv"] == "empty" and statuses["UPPER.CSV"] == "processed"
+
+
+def test_folder_jobs(spark, folder, tmp_path):
+    src = tmp_path / "daily_price"
+    src.mkdir()
+    for f in _files()[:12]:
+        (src / os.path.basename(f["path"])).write_bytes(f["content"])
+    cleaned = feeds.consolidate_feed_directory(spark, str(src), folder, str(tmp_path / "out"))
+    assert sorted(r["product_id"] for r in cleaned.collect()) == sorted(
+        ["001", "002", "003", "005", "006", "007", "010"] + [f"00{i:04d}" for i in range(60)]
+    )
+    report = feeds.transcode_feed_directory(spark, str(src), str(tmp_path / "utf"))
+    assert report.count() == 11 and "empty.csv" in os.listdir(tmp_path / "utf")
