@@ -110,3 +110,34 @@ def test_replayed_batch_rewrites_instead_of_duplicating(spark, tmp_path):
     stored = spark.read.parquet(path)
     assert stored.where("batch = 3").count() == batch.count()
     assert stored.where("batch = 4").count() == 2
+
+
+def test_clean_files_landing_in_a_folder(spark, tmp_path):
+    # Delivered files made up for the test; b.csv is delivered again with other content.
+    header = "product_id,category_id,name,price,change_date\n"
+    landing, table, ckpt = tmp_path / "landing", str(tmp_path / "clean"), str(tmp_path / "ckpt")
+    landing.mkdir()
+
+    def deliver(load, name, body, mtime):
+        (landing / load).mkdir(exist_ok=True)
+        path = landing / load / name
+        path.write_text(header + body, encoding="gbk" if "米" in body else "utf-8")
+        os.utime(path, (mtime, mtime))
+
+    def run_once():
+        from cpikit.streaming.common import read_file_arrivals
+
+        drain(feed_streams.start_feed_files_clean(read_file_arrivals(spark, str(landing), 1), table, ckpt))
+
+    deliver("load1", "a.csv", "1,A,x,1.5,2025-06-01\n", 1_700_000_000)
+    deliver("load1", "b.csv", "2,B,东北大米,2.5,2025-06-02\n3,B,y,abc,2025-06-02\n", 1_700_000_001)
+    run_once()
+    first = {r["product_id"] for r in feed_streams.read_clean_files(spark, table).collect()}
+    assert first == {"1", "2"}
+    # b.csv arrives again with a later load: its earlier rows are withdrawn, the new ones count.
+    deliver("load2", "b.csv", "4,B,z,9.0,2025-06-03\n", 1_700_000_100)
+    run_once()
+    rows = {r["product_id"]: r for r in feed_streams.read_clean_files(spark, table).collect()}
+    assert set(rows) == {"1", "4"} and rows["4"]["price"] == 9.0
+    status = feed_streams.read_file_status(spark, table).collect()
+    assert len(status) == 3 and {r["status"] for r in status} == {"processed"}
