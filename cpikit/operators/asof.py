@@ -34,7 +34,8 @@ def asof_nearest(
 
     Returns every left column followed by every right column (right
     ``by`` columns dropped).  Right columns are null for a left row whose
-    group has no right row.  ``key_type`` is ``"date"`` (distance in days) or
+    group has no right row or whose key is null; right rows with a null key
+    never match.  ``key_type`` is ``"date"`` (distance in days) or
     ``"number"``.
     """
     by = by or []
@@ -50,7 +51,7 @@ def asof_nearest(
         F.struct(*[F.col(c) for c in lcols]).alias("_l"),
         F.lit(None).cast(right.select(F.struct(*rcols)).schema[0].dataType).alias("_r"),
     )
-    r_part = right.select(
+    r_part = right.where(F.col(right_on).isNotNull()).select(
         *[F.col(b) for b in by],
         F.col(right_on).alias(key),
         F.lit(0).alias(side),

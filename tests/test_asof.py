@@ -50,3 +50,14 @@ def test_null_payload_is_not_filled(spark):
     assert [tuple(r) for r in asof_nearest(left, right, "d", "rd").collect()] == [
         (dt.date(2025, 1, 2), dt.date(2025, 1, 1), None)
     ]
+
+
+def test_null_keys_never_match(spark):
+    left = spark.createDataFrame([(None, 1), (dt.date(2025, 1, 2), 2)], "d date, id long")
+    right = spark.createDataFrame([(None, 0.0), (dt.date(2025, 1, 5), 5.0)], "rd date, v double")
+    got = sorted((tuple(r) for r in asof_nearest(left, right, "d", "rd").collect()), key=lambda r: r[1])
+    assert got == [(None, 1, None, None), (dt.date(2025, 1, 2), 2, dt.date(2025, 1, 5), 5.0)]
+    only_null = spark.createDataFrame([(None, 0.0)], "rd date, v double")
+    assert [tuple(r) for r in asof_nearest(left.where("id = 2"), only_null, "d", "rd").collect()] == [
+        (dt.date(2025, 1, 2), 2, None, None)
+    ]
