@@ -1,8 +1,8 @@
 """Executor-side helpers for delivered CSV files: decode, parse, write.
 
-This module runs inside Python workers (through ``mapInPandas`` and pandas
-UDFs), one delivered file at a time, so it imports only the standard library
-and pandas and is shipped to executors by value.  Everything else about the
+This module runs inside Python workers (through ``mapInPandas``), one
+delivered file at a time, so it imports only the standard library, pandas
+and (for writing files) pyarrow, and is shipped to executors by value.  Everything else about the
 files - which ones to read, grouping, cleaning, joins - stays in Spark.
 """
 
