@@ -130,20 +130,6 @@ def periods_with_base(ws: DataFrame) -> DataFrame:
     )
 
 
-def base_prices_from_window_sums(ws: DataFrame) -> DataFrame:
-    """``category_id, base_price`` for categories with a row in the base window."""
-    return (
-        ws.where(F.col("b_rows") > 0)
-        .groupBy("category_id")
-        .agg(F.try_divide(F.sum("b_sum"), F.sum("b_count")).alias("base_price"))
-    )
-
-
-def period_prices_from_window_sums(ws: DataFrame) -> DataFrame:
-    """``time_period, category_id, avg_price`` for groups with a row in the report window."""
-    return ws.where(F.col("r_rows") > 0).select(
-        "time_period", "category_id", F.try_divide(F.col("r_sum"), F.col("r_count")).alias("avg_price")
-    )
 
 
 def base_prices(prices: DataFrame, start: DateLike = BASE_WINDOW[0], end: DateLike = BASE_WINDOW[1]) -> DataFrame:

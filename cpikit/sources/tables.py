@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
 
 # Column types of the stored tables.  Codes are text so leading zeros survive;
 # times carry no time zone (TIMESTAMP_NTZ), so dates derived from them do not
@@ -107,8 +103,3 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
-
-
-def month_of(col: str = "date"):
-    """Partition column value for month-partitioned tables: ``yyyy-MM``."""
-    return F.date_format(F.col(col), "yyyy-MM")
