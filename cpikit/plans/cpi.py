@@ -226,7 +226,7 @@ def daily_category_sums(spark: SparkSession, data_dir: str, output_path: str | N
     sums = agg.daily_sums(read_table(spark, data_dir, "price_store"))
     path = output_path or work_path(spark, "daily_category_sums")
     sinks.write_by_month(sums, path)
-    return spark.read.parquet(path).drop("month")
+    return sinks.read_by_month(spark, path, sums.schema)
 
 
 def index_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

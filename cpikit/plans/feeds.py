@@ -98,7 +98,7 @@ def load_price_store(spark: SparkSession, data_dir: str, store_path: str | None
     store = loaded_store(read_table(spark, data_dir, "feed_rows"))
     path = store_path or work_path(spark, "price_store")
     sinks.write_by_month(store, path)
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+    return sinks.read_by_month(spark, path, store.schema).select(*STORE_COLUMNS)
 
 
 def feed_to_cpi_monthly(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

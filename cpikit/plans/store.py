@@ -85,7 +85,7 @@ def compact_price_store(spark: SparkSession, data_dir: str, target: str | None =
     table = compacted(_prices(spark, data_dir))
     path = target or work_path(spark, "price_store_compacted")
     sinks.replace_when_complete(table, path, lambda df, p: sinks.write_by_month(df, p))
-    return spark.read.parquet(path).select(*quality.PRICE_COLUMNS)
+    return sinks.read_by_month(spark, path, table.schema).select(*quality.PRICE_COLUMNS)
 
 
 def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 
@@ -110,6 +111,16 @@ def write_by_month(df: DataFrame, path: str, date_col: str = "date", mode: str =
     return path
 
 
+def read_by_month(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a table written by :func:`write_by_month` with its known schema (``month`` dropped).
+
+    With the schema given, a table that received no rows reads as an empty
+    DataFrame instead of failing schema inference.
+    """
+    full = StructType([*schema.fields, StructField("month", StringType(), True)])
+    return spark.read.schema(full).parquet(path).drop("month")
+
+
 def write_batch_by_month(df: DataFrame, path: str, batch_id: int, date_col: str = "date") -> str:
     """Write one micro-batch under ``month=<yyyy-MM>/batch=<id>`` partitions.
 

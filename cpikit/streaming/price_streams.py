@@ -157,4 +157,4 @@ def compact_daily_sums(spark: SparkSession, table_path: str, target: str) -> Dat
     """Rewrite the running sums with one row per key (the newest version), by month."""
     current = read_daily_sums(spark, table_path)
     sinks.replace_when_complete(current, target, lambda df, p: sinks.write_by_month(df, p))
-    return spark.read.parquet(target).select(*SUM_COLUMNS)
+    return sinks.read_by_month(spark, target, current.schema).select(*SUM_COLUMNS)
