@@ -20,12 +20,19 @@ from cpikit.operators import aggregates as agg
 from cpikit.operators.quality import PRICE_COLUMNS
 from cpikit.plans import cpi
 from cpikit.sources import sinks
+from cpikit.sources.tables import SCHEMAS
 from cpikit.streaming.common import latest_versions, run
 
 log = logging.getLogger(__name__)
 
 SUM_KEYS = ["date", "category_id"]
 SUM_COLUMNS = ["date", "category_id", "price_sum", "price_count", "row_count"]
+SUMS_TABLE = "date date, category_id string, price_sum double, price_count bigint, row_count bigint, month string, batch bigint"
+INDEX_TABLE = "time_period_day date, cpi double, cpi_index_day double, version bigint"
+REPORT_TABLE = (
+    "time_period_day date, cpi_x double, cpi_index_day double, time_period_month date, cpi_y double, "
+    "cpi_index_month double, version bigint"
+)
 
 
 def start_daily_sums(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -40,7 +47,7 @@ def start_daily_sums(stream: DataFrame, table_path: str, checkpoint: str, availa
 
 def read_daily_sums(spark: SparkSession, table_path: str) -> DataFrame:
     """The current sums: the newest version of every (date, category) key."""
-    return latest_versions(spark.read.parquet(table_path), SUM_KEYS).select(*SUM_COLUMNS)
+    return latest_versions(spark.read.schema(SUMS_TABLE).parquet(table_path), SUM_KEYS).select(*SUM_COLUMNS)
 
 
 def start_cpi_daily(
@@ -112,14 +119,14 @@ def start_cpi_report(
 
 def read_published_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The newest published combined report."""
-    table = spark.read.parquet(report_path)
+    table = spark.read.schema(REPORT_TABLE).parquet(report_path)
     newest = table.agg(F.max("version")).scalar()
     return table.where(F.col("version") == newest).drop("version")
 
 
 def read_published_index(spark: SparkSession, index_path: str) -> DataFrame:
     """The newest published daily index."""
-    table = spark.read.parquet(index_path)
+    table = spark.read.schema(INDEX_TABLE).parquet(index_path)
     newest = table.agg(F.max("version")).scalar()
     return table.where(F.col("version") == newest).select("time_period_day", "cpi", "cpi_index_day")
 
@@ -150,7 +157,8 @@ def start_dedup(
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*PRICE_COLUMNS)
+    """The distinct price rows emitted so far."""
+    return spark.read.schema(SCHEMAS["price_store"]).parquet(out_path).select(*PRICE_COLUMNS)
 
 
 def compact_daily_sums(spark: SparkSession, table_path: str, target: str) -> DataFrame:

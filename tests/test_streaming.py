@@ -141,3 +141,14 @@ def test_clean_files_landing_in_a_folder(spark, tmp_path):
     assert set(rows) == {"1", "4"} and rows["4"]["price"] == 9.0
     status = feed_streams.read_file_status(spark, table).collect()
     assert len(status) == 3 and {r["status"] for r in status} == {"processed"}
+
+
+def test_readers_of_untouched_tables_are_empty(spark, tmp_path):
+    empty = str(tmp_path / "nothing")
+    os.makedirs(empty)
+    assert price_streams.read_daily_sums(spark, empty).count() == 0
+    assert price_streams.read_dedup(spark, empty).count() == 0
+    os.makedirs(f"{empty}/rows")
+    os.makedirs(f"{empty}/deliveries")
+    assert feed_streams.read_feed_store(spark, empty).count() == 0
+    assert feed_streams.read_clean_files(spark, empty).count() == 0
