@@ -35,6 +35,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and write or print its result."""
     known = jobs()
     parser = argparse.ArgumentParser(prog="cpikit", description="Run a cpikit job on a folder of tables.")
     parser.add_argument("job", choices=sorted(known))

@@ -51,6 +51,7 @@ def format_date(col: Column | str) -> Column:
 
 
 def check_granularity(granularity: str) -> str:
+    """Return ``granularity`` if it is ``month`` or ``day``; raise ``ValueError`` otherwise."""
     if granularity not in GRANULARITIES:
         raise ValueError(f"granularity must be one of {GRANULARITIES}, got {granularity!r}")
     return granularity

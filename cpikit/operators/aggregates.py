@@ -27,10 +27,12 @@ REPORT_WINDOW = ("2025-05-17", "2028-05-15")
 
 
 def as_date(value: DateLike) -> dt.date:
+    """A ``date`` from a date or ISO ``yyyy-MM-dd`` text."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
 def check_window(start: DateLike, end: DateLike, what: str = "window") -> tuple[dt.date, dt.date]:
+    """``(start, end)`` as dates; a window that starts after it ends is an error."""
     s, e = as_date(start), as_date(end)
     if s > e:
         raise ValueError(f"{what} starts after it ends: {s} > {e}")
@@ -38,6 +40,7 @@ def check_window(start: DateLike, end: DateLike, what: str = "window") -> tuple[
 
 
 def in_window(col: str, start: DateLike, end: DateLike):
+    """``start <= col <= end``, a predicate the parquet reader can use to skip data."""
     s, e = check_window(start, end)
     return F.col(col).between(F.lit(s), F.lit(e))
 

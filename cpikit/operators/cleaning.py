@@ -43,6 +43,7 @@ def clean(raw: DataFrame, carry: list[str] | None = None, date_col: str = "chang
 
 
 def kept(annotated: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The rows of :func:`annotate` output that pass every rule, typed."""
     return annotated.where(F.col("reject_reason").isNull()).select(
         *(carry or []),
         "product_id",

@@ -28,6 +28,7 @@ def exact_duplicates(df: DataFrame, columns: list[str], keep: list[str] | None =
 
 
 def without_nan(prices: DataFrame) -> DataFrame:
+    """The prices with NaN turned into null."""
     return prices.withColumn("price", nan_to_null("price"))
 
 

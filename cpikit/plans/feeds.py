@@ -171,6 +171,7 @@ def parse_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_records(records: DataFrame) -> DataFrame:
+    """Parsed file records cleaned by the feed-row rules, with their file id and path."""
     return cleaning.clean(records, ["file_id", "path"]).select(
         "file_id", "path", "product_id", "category_id", "name", "price", "date"
     )
@@ -209,6 +210,7 @@ def summary_frame(status: DataFrame) -> DataFrame:
 
 
 def summarise(status: DataFrame) -> dict:
+    """:func:`summary_frame` as a dict (one small row to the driver)."""
     return summary_frame(status).first().asDict()
 
 
