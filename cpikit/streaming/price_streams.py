@@ -27,7 +27,10 @@ log = logging.getLogger(__name__)
 
 SUM_KEYS = ["date", "category_id"]
 SUM_COLUMNS = ["date", "category_id", "price_sum", "price_count", "row_count"]
-SUMS_TABLE = "date date, category_id string, price_sum double, price_count bigint, row_count bigint, month string, batch bigint"
+SUMS_TABLE = (
+    "date date, category_id string, price_sum double, price_count bigint, row_count bigint, "
+    "month string, batch bigint"
+)
 INDEX_TABLE = "time_period_day date, cpi double, cpi_index_day double, version bigint"
 REPORT_TABLE = (
     "time_period_day date, cpi_x double, cpi_index_day double, time_period_month date, cpi_y double, "
@@ -35,14 +38,21 @@ REPORT_TABLE = (
 )
 
 
-def start_daily_sums(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_sums(
+    stream: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
     """Maintain per-date, per-category sums and counts in a month-partitioned table."""
     sums = agg.daily_sums(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_by_month(batch.select(*SUM_COLUMNS), table_path, batch_id)
 
-    return run(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    writer = sums.writeStream.outputMode("update").foreachBatch(upsert)
+    return run(writer, checkpoint, available_now, processing_time)
 
 
 def read_daily_sums(spark: SparkSession, table_path: str) -> DataFrame:
@@ -57,6 +67,7 @@ def start_cpi_daily(
     index_path: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily index current: update the sums, then publish a new index version.
 
@@ -80,7 +91,8 @@ def start_cpi_daily(
         )
         log.info("daily index version %d published", batch_id)
 
-    return run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    writer = sums.writeStream.outputMode("update").foreachBatch(publish)
+    return run(writer, checkpoint, available_now, processing_time)
 
 
 def start_cpi_report(
@@ -90,6 +102,7 @@ def start_cpi_report(
     report_path: str,
     checkpoint: str,
     available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the combined day/month report current as stored prices arrive.
 
@@ -114,7 +127,8 @@ def start_cpi_report(
             .parquet(report_path)
         )
 
-    return run(sums.writeStream.outputMode("update").foreachBatch(publish), checkpoint, available_now)
+    writer = sums.writeStream.outputMode("update").foreachBatch(publish)
+    return run(writer, checkpoint, available_now, processing_time)
 
 
 def read_published_report(spark: SparkSession, report_path: str) -> DataFrame:
@@ -132,7 +146,12 @@ def read_published_index(spark: SparkSession, index_path: str) -> DataFrame:
 
 
 def start_dedup(
-    stream: DataFrame, out_path: str, checkpoint: str, delay: str = "2 days", available_now: bool = True
+    stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    delay: str = "2 days",
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     """Emit each distinct price row once.
 
@@ -153,7 +172,7 @@ def start_dedup(
         .drop("_event_time")
     )
     writer = distinct.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run(writer, checkpoint, available_now)
+    return run(writer, checkpoint, available_now, processing_time)
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:

@@ -152,3 +152,21 @@ def test_readers_of_untouched_tables_are_empty(spark, tmp_path):
     os.makedirs(f"{empty}/deliveries")
     assert feed_streams.read_feed_store(spark, empty).count() == 0
     assert feed_streams.read_clean_files(spark, empty).count() == 0
+
+
+def test_continuous_trigger_processes_arrivals(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "sums"), str(tmp_path / "ckpt")
+    _land(landing, 0, ARRIVALS[0])
+    query = price_streams.start_daily_sums(
+        read_arrivals(spark, landing, "price_store", 1), table, ckpt, available_now=False, processing_time="1 second"
+    )
+    try:
+        query.processAllAvailable()
+        _land(landing, 1, ARRIVALS[1])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = [tuple(r) for r in price_streams.read_daily_sums(spark, table).collect()]
+    rows = [r for batch in ARRIVALS[:2] for r in batch]
+    want = [tuple(r) for r in agg.daily_sums(spark.createDataFrame(rows, SCHEMAS["price_store"])).collect()]
+    assert_same_rows(got, want, "continuous")
