@@ -8,6 +8,8 @@ shuffle, fused into the scan by whole-stage code generation.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +61,17 @@ def rejects(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("reject_reason").isNotNull()).drop("_price", "_date")
 
 
+def union_prices(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of price frames matched by column name; duplicates stay.
+
+    Columns missing from a frame are null, so feeds with and without an
+    optional column (a store note, a unit) combine.
+    """
+    if not frames:
+        raise ValueError("no price frames to combine")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def latest_deliveries(raw: DataFrame, key: str = "file_name", version: str = "loaded_at") -> DataFrame:
     """``key, version`` of the newest delivery of every file, over all raw rows.
 

@@ -61,6 +61,11 @@ def weighted_index(
     return terms.groupBy(*(keys or []), period_col).agg(*aggs)
 
 
+def base_period(series: DataFrame, period_col: str = "time_period") -> DataFrame:
+    """One row: the earliest period and its ``cpi`` (null stays null)."""
+    return series.agg(F.min(period_col).alias(period_col), F.min_by("cpi", period_col).alias("cpi"))
+
+
 def rebase(series: DataFrame, period_col: str, out_col: str, keys: list[str] | None = None) -> DataFrame:
     """Add ``out_col = 100 * cpi / cpi of the earliest period`` (per ``keys``).
 

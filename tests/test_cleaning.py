@@ -71,3 +71,10 @@ def test_clean_and_rejects(spark):
     assert kept[3]["product_id"] == " 003" and kept[3]["category_id"] == "007" and kept[3]["name"] is None
     assert kept[3]["price"] == 10.0 and kept[3]["date"] == dt.date(2025, 5, 19)
     assert len(kept) + len(rejected) == len(RAW)
+
+
+def test_union_prices_matches_by_name(spark):
+    a = spark.createDataFrame([("1", 2.0)], "product_id string, price double")
+    b = spark.createDataFrame([(3.0, "2", "note")], "price double, product_id string, extra string")
+    got = sorted(tuple(r) for r in cleaning.union_prices([a, b, a]).collect())
+    assert got == [("1", 2.0, None), ("1", 2.0, None), ("2", 3.0, "note")]

@@ -141,3 +141,10 @@ def test_result_does_not_depend_on_partitioning(spark, parts):
     assert [g[0] for g in got] == [w[0] for w in want]
     for g, w in zip(got, want):
         assert g[1] == pytest.approx(w[1], rel=1e-12) and g[2] == pytest.approx(w[2], rel=1e-12)
+
+
+def test_base_period_keeps_a_null_first_value(spark):
+    from cpikit.operators.index import base_period
+
+    series = spark.createDataFrame([(D("2025-02-01"), 5.0), (D("2025-01-01"), None)], "time_period date, cpi double")
+    assert tuple(base_period(series).first()) == (D("2025-01-01"), None)
