@@ -1,11 +1,15 @@
 """Run one named job from the command line.
 
     python -m cpikit cpi_monthly /data/prices --output /data/out/cpi_monthly
-    spark-submit --py-files cpikit.zip cpikit/__main__.py cpi_monthly /data/prices --output /data/out/cpi_monthly
+    python -m cpikit consolidate_feed_directory /landing/daily_price /data/prices --set output_dir=/data/out/feeds
+    spark-submit --py-files cpikit.zip cpikit/__main__.py combined_cpi_report /data/prices
 
-Without ``--output`` the first rows are printed.  Job names are the public
-functions of ``cpikit.plans.cpi``, ``cpikit.plans.feeds`` and
-``cpikit.plans.store``; each reads its tables from ``data_dir``.
+Positional arguments after the job name are passed in order (a folder of
+tables, or a folder of delivered files and then the tables); ``--set
+name=value`` passes a keyword argument as text.  Without ``--output`` the
+first rows are printed.  Jobs are the public functions of
+``cpikit.plans.cpi``, ``cpikit.plans.feeds`` and ``cpikit.plans.store`` that
+take ``spark`` and then a folder.
 """
 
 from __future__ import annotations
@@ -19,17 +23,18 @@ from pyspark.sql import SparkSession
 from cpikit.plans import cpi, feeds, store
 
 MODULES = (cpi, feeds, store)
+FOLDER_PARAMS = ("data_dir", "directory")
 
 
 def jobs() -> dict:
-    """``{name: function}`` of every job taking ``(spark, data_dir, ...)``."""
+    """``{name: function}`` of every job taking ``(spark, <folder>, ...)``."""
     out = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
             params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            if len(params) >= 2 and params[0] == "spark" and params[1] in FOLDER_PARAMS:
                 out[name] = fn
     return out
 
@@ -37,14 +42,22 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the job and write or print its result."""
     known = jobs()
-    parser = argparse.ArgumentParser(prog="cpikit", description="Run a cpikit job on a folder of tables.")
+    parser = argparse.ArgumentParser(prog="cpikit", description="Run a cpikit job on folders of tables or files.")
     parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("data_dir", help="folder holding <table>.parquet for the tables the job reads")
+    parser.add_argument("folders", nargs="+", help="the job's folder arguments, in order")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="keyword argument passed to the job as text")
     parser.add_argument("--output", help="write the result here as parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
+    options = {}
+    for item in args.set:
+        name, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--set expects NAME=VALUE, got {item!r}")
+        options[name] = value
     spark = SparkSession.builder.appName(f"cpikit-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.data_dir)
+    result = known[args.job](spark, *args.folders, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
