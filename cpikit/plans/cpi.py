@@ -431,6 +431,28 @@ def categories_without_base(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def late_data_revisions(spark: SparkSession, data_dir: str, max_lag_days: int = 1) -> DataFrame:
+    """How much late-arriving rows revise the monthly index.
+
+    ``cpi_first`` is the index from the rows loaded within ``max_lag_days``
+    of their date (what was known on time); ``cpi_final`` uses every row.
+    ``revision_pct = 100 * (cpi_final / cpi_first - 1)``, null without a
+    first value or when it is 0.  One row per month of the final series.
+    """
+    prices, categories = _inputs(spark, data_dir)
+    lag = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    first = index_series(prices.where(lag <= max_lag_days), categories, "month").select(
+        "time_period_month", F.col("cpi").alias("cpi_first")
+    )
+    final = index_series(prices, categories, "month").select("time_period_month", F.col("cpi").alias("cpi_final"))
+    return final.join(first, "time_period_month", "left").select(
+        "time_period_month",
+        "cpi_first",
+        "cpi_final",
+        ((F.try_divide(F.col("cpi_final"), F.col("cpi_first")) - F.lit(1.0)) * F.lit(100.0)).alias("revision_pct"),
+    )
+
+
 def _sub_index(terms: DataFrame, key: str) -> DataFrame:
     # One row per key and month, written once so rebasing does not rescan the prices.
     series = cut_lineage(idx.weighted_index(terms.where(F.col(key).isNotNull()), "time_period", keys=[key]),
