@@ -7,7 +7,9 @@
 Positional arguments after the job name are passed in order (a folder of
 tables, or a folder of delivered files and then the tables); ``--set
 name=value`` passes a keyword argument as text.  Without ``--output`` the
-first rows are printed.  Jobs are the public functions of
+first rows are printed; ``--explain`` prints the physical plan of the result
+(steps a job runs before returning, such as input checks, still run).  Jobs
+are the public functions of
 ``cpikit.plans.cpi``, ``cpikit.plans.feeds`` and ``cpikit.plans.store`` that
 take ``spark`` and then a folder.
 """
@@ -49,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
                         help="keyword argument passed to the job as text")
     parser.add_argument("--output", help="write the result here as parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the result instead of computing it")
     args = parser.parse_args(argv)
     options = {}
     for item in args.set:
@@ -58,7 +62,9 @@ def main(argv: list[str] | None = None) -> int:
         options[name] = value
     spark = SparkSession.builder.appName(f"cpikit-{args.job}").getOrCreate()
     result = known[args.job](spark, *args.folders, **options)
-    if args.output:
+    if args.explain:
+        result.explain("formatted")
+    elif args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)

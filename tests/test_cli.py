@@ -23,3 +23,9 @@ def test_passes_keyword_options(spark, tmp_path):
     out, written = str(tmp_path / "result"), tmp_path / "filled"
     assert main(["fill_category_nulls", data_dir("sf0.001"), "--set", f"output_path={written}", "--output", out]) == 0
     assert any(p.suffix == ".csv" for p in written.iterdir())
+
+
+def test_explain_prints_the_plan(spark, capsys):
+    assert main(["base_prices", data_dir("sf0.001"), "--explain"]) == 0
+    out = capsys.readouterr().out
+    assert "Physical Plan" in out and "PushedFilters" in out
