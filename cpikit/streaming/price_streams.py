@@ -31,7 +31,6 @@ SUMS_TABLE = (
     "date date, category_id string, price_sum double, price_count bigint, row_count bigint, "
     "month string, batch bigint"
 )
-INDEX_TABLE = "time_period_day date, cpi double, cpi_index_day double, version bigint"
 REPORT_TABLE = (
     "time_period_day date, cpi_x double, cpi_index_day double, time_period_month date, cpi_y double, "
     "cpi_index_month double, version bigint"
@@ -60,20 +59,22 @@ def read_daily_sums(spark: SparkSession, table_path: str) -> DataFrame:
     return latest_versions(spark.read.schema(SUMS_TABLE).parquet(table_path), SUM_KEYS).select(*SUM_COLUMNS)
 
 
-def start_cpi_daily(
+def start_cpi_index(
     stream: DataFrame,
     categories: DataFrame,
     sums_path: str,
     index_path: str,
     checkpoint: str,
+    granularity: str = "day",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the daily index current: update the sums, then publish a new index version.
+    """Keep the monthly or daily index current: update the sums, then publish a new index version.
 
     Each batch's index is written under ``version=<batch id>``; readers take
     the newest version, so a half-written publication is never visible and
-    a replayed batch rewrites its own version.
+    a replayed batch rewrites its own version.  Monthly means are summed from
+    the daily sums, not averaged from daily means.
     """
     sums = agg.daily_sums(stream)
     spark = stream.sparkSession
@@ -81,20 +82,33 @@ def start_cpi_daily(
     def publish(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch_by_month(batch.select(*SUM_COLUMNS), sums_path, batch_id)
         current = read_daily_sums(spark, sums_path)
-        terms = cpi.index_terms_from_sums(current, categories, "day")
-        series = cpi.series_from_terms(terms, "day").withColumn("version", F.lit(int(batch_id)).cast("bigint"))
+        terms = cpi.index_terms_from_sums(current, categories, granularity)
+        series = cpi.series_from_terms(terms, granularity).withColumn("version", F.lit(int(batch_id)).cast("bigint"))
         (
             series.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version")
             .parquet(index_path)
         )
-        log.info("daily index version %d published", batch_id)
+        log.info("%s index version %d published", granularity, batch_id)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(publish)
     return run(writer, checkpoint, available_now, processing_time)
 
 
+def start_cpi_daily(
+    stream: DataFrame,
+    categories: DataFrame,
+    sums_path: str,
+    index_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep the daily index current (see :func:`start_cpi_index`)."""
+    return start_cpi_index(stream, categories, sums_path, index_path, checkpoint, "day", available_now, processing_time)
+
+
 def start_cpi_report(
     stream: DataFrame,
     categories: DataFrame,
@@ -138,11 +152,13 @@ def read_published_report(spark: SparkSession, report_path: str) -> DataFrame:
     return table.where(F.col("version") == newest).drop("version")
 
 
-def read_published_index(spark: SparkSession, index_path: str) -> DataFrame:
-    """The newest published daily index."""
-    table = spark.read.schema(INDEX_TABLE).parquet(index_path)
+def read_published_index(spark: SparkSession, index_path: str, granularity: str = "day") -> DataFrame:
+    """The newest published index of a granularity."""
+    g = cpi.check_granularity(granularity)
+    schema = f"time_period_{g} date, cpi double, cpi_index_{g} double, version bigint"
+    table = spark.read.schema(schema).parquet(index_path)
     newest = table.agg(F.max("version")).scalar()
-    return table.where(F.col("version") == newest).select("time_period_day", "cpi", "cpi_index_day")
+    return table.where(F.col("version") == newest).select(f"time_period_{g}", "cpi", f"cpi_index_{g}")
 
 
 def start_dedup(
