@@ -1,11 +1,11 @@
-"""Streams of stored price rows: running daily sums, the live daily index, de-duplication.
+"""Streams of stored price rows: running sums, the live index and report, de-duplication.
 
 The running sums are a streaming aggregation keyed by (date, category); its
 state holds one row per key, bounded by calendar days times categories, not
 by the number of price rows, so late rows of any age update their old date
-and no watermark is needed to keep the state small.  The daily index is
-recomputed from those sums after each batch, which is cheap for the same
-reason.
+and no watermark is needed to keep the state small.  The monthly or daily
+index and the combined report are recomputed from those sums after each
+batch, which is cheap for the same reason.
 """
 
 from __future__ import annotations
