@@ -170,3 +170,21 @@ def test_continuous_trigger_processes_arrivals(spark, tmp_path):
     rows = [r for batch in ARRIVALS[:2] for r in batch]
     want = [tuple(r) for r in agg.daily_sums(spark.createDataFrame(rows, SCHEMAS["price_store"])).collect()]
     assert_same_rows(got, want, "continuous")
+
+
+def test_live_monthly_index_equals_batch(spark, tmp_path):
+    from cpikit.plans import cpi
+
+    # Weights made up for the test.
+    cats = spark.createDataFrame([("A", "3", "0.7"), ("B", "3", "0.3")], "category_id string, hierarchy string, weight string")
+    landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
+    sums, index = str(tmp_path / "sums"), str(tmp_path / "index")
+    for i, rows in enumerate(ARRIVALS):
+        _land(landing, i, rows)
+        query = price_streams.start_cpi_index(
+            read_arrivals(spark, landing, "price_store", 1), cats, sums, index, ckpt, granularity="month"
+        )
+        drain(query)
+    got = [tuple(r) for r in price_streams.read_published_index(spark, index, "month").collect()]
+    want = [tuple(r) for r in cpi.index_series(_all_rows(spark), cats, "month").collect()]
+    assert_same_rows(got, want, "live monthly index")
