@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpikit.llm import license_scan, quality_rules, source_mix, token_counts
+from cpikit.llm import hamming_search, license_scan, packing, quality_rules, source_mix, token_counts, web_archive
 from cpikit.llm.common import read
+from cpikit.session import work_path
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,31 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     mixed = source_mix.mix(read(spark, data_dir, "documents"))
     taken = (F.col("size") * F.col("epochs")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "epochs")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back and return the merged index."""
+    path = work_path(spark, "archives")
+    web_archive.write_archives(read(spark, data_dir, "pages"), path)
+    merged = web_archive.merge_index(web_archive.read_index(spark, path))
+    return merged.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest codes of every embedding whose id is divisible by 100."""
+    codes = hamming_search.sign_codes(read(spark, data_dir, "embeddings"))
+    found = hamming_search.nearest(codes, codes.where(F.col("id") % 100 == 0), k=10)
+    return found.withColumnsRenamed({"query_id": "query_vec_id", "id": "vec_id"})
+
+
+def pack_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """The place of every document's pieces in training sequences of 2048 tokens.
+
+    ``ranks`` is a rank file; by default byte_bpe_50k.tiktoken in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.pieces(read(spark, data_dir, "documents"), packing.load_ranks(path))
+    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    packed = packing.pack(digests, ["doc_id", "piece"])
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
