@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpikit.llm import hamming_search, license_scan, packing, quality_rules, source_mix, token_counts, web_archive
+from cpikit.llm import hamming_search, license_scan, near_duplicates, packing, quality_rules, repeated_spans, source_mix, token_counts, web_archive
 from cpikit.llm.common import read
 from cpikit.session import work_path
 
@@ -68,3 +68,15 @@ def pack_documents(spark: SparkSession, data_dir: str, ranks: str | None = None)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     packed = packing.pack(digests, ["doc_id", "piece"])
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur twice or more."""
+    cut = repeated_spans.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    grouped = near_duplicates.group(read(spark, data_dir, "documents"))
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
