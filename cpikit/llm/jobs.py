@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpikit.llm import hamming_search, license_scan, near_duplicates, packing, quality_rules, repeated_spans, source_mix, token_counts, web_archive
+from cpikit.llm import hamming_search, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_spans, source_mix, token_counts, web_archive
 from cpikit.llm.common import read
 from cpikit.session import work_path
 
@@ -80,3 +80,8 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     grouped = near_duplicates.group(read(spark, data_dir, "documents"))
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -239,3 +239,8 @@ def pack(items: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFr
         .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
         .drop("_draw", "_one", "_rank")
     )
+
+
+def pack_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Training sequences: the tokenised pieces of all documents, each with its sequence and offset."""
+    return pack(pieces(documents, ranks), ["doc_id", "piece"])

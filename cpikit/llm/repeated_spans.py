@@ -21,11 +21,12 @@ cross documents.  A null text is an empty one.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cpikit.llm.common import numbered
+from cpikit.llm.common import WORD, numbered
 from cpikit.llm.hashing import Hasher, text_buffer
 from cpikit.session import cut_lineage
 
@@ -176,3 +177,21 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     made = joined.select(*others).schema.simpleString().removeprefix("struct<").removesuffix(">")
     cut = joined.mapInArrow(_cut_batches, f"{made}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     return cut.toDF(*[name for name in names if name != text], "n_bytes", "n_removed", "n_spans", "kept_bytes")
+
+
+def keep_first_hand_text(documents: DataFrame) -> DataFrame:
+    """The documents without their repeated strings, with the input's columns.
+
+    Characters cut in half at the end of a string go too.  Documents of which no
+    word is left are dropped.
+    """
+    @F.pandas_udf("string")
+    def decoded(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda data: data.decode("utf-8", "ignore"))
+
+    plain, names = numbered(documents)
+    place = {name: f"in_{i}" for i, name in enumerate(names)}
+    cut = remove_repeats(plain.withColumnsRenamed({place["doc_id"]: "doc_id", place["text"]: "text"}))
+    left = cut.withColumn("text", decoded("kept_bytes")).where(F.col("text").rlike(WORD))
+    made = {"text": F.col("text"), "doc_id": F.col("doc_id"), "n_chars": F.length("text").cast("long")}
+    return left.select([made.get(name, F.col(place[name])).alias(name) for name in names])
