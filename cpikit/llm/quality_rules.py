@@ -95,6 +95,9 @@ def with_repeated_window_words(df: DataFrame, words: str, name: str) -> DataFram
 def judge(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add to every document its counts, ``cleaned_text``, ``base_failed`` and ``kept``."""
     body = text_or_empty(text)
+    # Always true, but not foldable: a later filter on the verdict stays above this step.  Pushed
+    # down, it would copy the expressions of all steps into one, which grows beyond measure.
+    here = F.monotonically_increasing_id() >= 0
     return (
         with_repeated_window_words(documents.withColumn("_words", split_words(body)), "_words", "n_repeat_words")
         .withColumn("_measured", F.transform(F.split(body, "\n"), _measured))
@@ -112,7 +115,7 @@ def judge(documents: DataFrame, text: str = "text") -> DataFrame:
             "base_failed": (F.col("n_words") < MIN_WORDS)
             | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT),
         })
-        .withColumn("kept", ~F.col("base_failed") & (F.col("kept_chars") >= F.col("word_chars") * MIN_KEPT_SHARE))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("kept_chars") >= F.col("word_chars") * MIN_KEPT_SHARE) & here)
         .drop("_words", "_measured", "_lines", "_passed")
     )
 
