@@ -5,13 +5,14 @@ radix sort that stops at 200 bytes: each pass groups the windows by one more
 digit, and those that are alone in their group drop out.  Groups left after the
 last digit are exactly the repeated windows.  To keep the first passes small, a
 window's digits are read outwards from its anchor, the place of the smallest hash
-among its 40-byte grams.  Equal windows have equal anchors, and neighbouring
+among its 64-byte grams.  Equal windows have equal anchors, and neighbouring
 windows mostly share one, so a run of windows with one anchor is one row:
 
 1. by the gram at the anchor.  Most grams are unique, and their runs are done.
 2. by all bytes of the run.  Runs that are equal as a whole are repeated.
 3. by single windows, only for runs that share a gram but differ elsewhere:
-   those at the edges of repeated passages.
+   those at the edges of repeated passages.  Groups up to ``LARGE_GROUP`` runs
+   are sorted in one task, larger ones by a shuffle of their windows.
 
 Every pass pre-aggregates and joins, so a passage shared by a third of all
 documents is spread over many tasks.  Digits are 64-bit hashes.  Matches never
@@ -31,7 +32,9 @@ from cpikit.llm.hashing import Hasher, text_buffer
 from cpikit.session import cut_lineage
 
 WINDOW = 200
-GRAM = 40
+GRAM = 64
+#: Differing runs with one gram that a task may hold.
+LARGE_GROUP = 10_000
 #: Window starts hashed at a time; bounds memory for texts of any length.
 CHUNK = 1 << 20
 
@@ -87,26 +90,69 @@ def _run_batches(batches):
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=RUN_SCHEMA)
 
 
-WINDOW_SCHEMA = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("single", pa.bool_()), ("hash", pa.int64())])
+CONTEXT_SCHEMA = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("single", pa.bool_()), ("context", pa.binary())])
+
+
+def _context_batches(batches):
+    """The bytes of the runs listed for each text, from rows of (key, ..., text, _key, runs)."""
+    for batch in batches:
+        rows = {name: [] for name in CONTEXT_SCHEMA.names}
+        for key, text, runs in zip(batch.column(0), batch.column(batch.num_columns - 3), batch.column(batch.num_columns - 1)):
+            text = text.as_py()
+            for run in runs.as_py():
+                values = run["gram"], key.as_py(), run["start"], run["single"], text[run["start"] : run["start"] + run["windows"] + WINDOW - 1]
+                for name, value in zip(rows, values):
+                    rows[name].append(value)
+        yield pa.RecordBatch.from_pydict(rows, schema=CONTEXT_SCHEMA)
+
+
+def hashed_windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window in the contexts: its row, its place in the row, and its hash, joined with the gram."""
+    data, starts = text_buffer(rows["context"].combine_chunks())
+    hashes = Hasher(len(data))
+    hashes = hashes.all_of(hashes.prefixes(data), WINDOW)
+    windows = np.diff(starts) - WINDOW + 1
+    row = np.repeat(np.arange(len(windows)), windows)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return row, place, hashes[starts[row] + place] + rows["gram"].to_numpy().view(np.uint64)[row] * np.uint64(3)
+
+
+PLACE_SCHEMA = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("windows", pa.int32())])
+
+
+def _repeated_in(rows: pa.Table) -> pa.RecordBatch:
+    """Runs of repeated windows among contexts whose groups are complete."""
+    row, place, hashes = hashed_windows(rows)
+    _, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    found = np.flatnonzero((times[group] > 1) & rows["single"].to_numpy()[row])
+    row, place = row[found], place[found]
+    opens = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | (np.diff(place, prepend=-9) != 1))
+    first = row[opens]
+    columns = rows["key"].to_numpy()[first], rows["start"].to_numpy()[first] + place[opens], np.diff(opens, append=len(row)).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=PLACE_SCHEMA)
+
+
+def _small_group_batches(batches):
+    """Contexts arrive in order of their gram; the last group of a batch waits for the next one."""
+    waiting = CONTEXT_SCHEMA.empty_table()
+    for batch in batches:
+        rows = pa.concat_tables([waiting, pa.Table.from_batches([batch]).cast(CONTEXT_SCHEMA)])
+        grams = rows["gram"].to_numpy()
+        complete = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
+        if complete:
+            yield _repeated_in(rows.slice(0, complete))
+        waiting = rows.slice(complete)
+    if waiting.num_rows:
+        yield _repeated_in(waiting)
 
 
 def _window_batches(batches):
-    """Hash every window of the runs listed for each text."""
-    hasher = Hasher(CHUNK + WINDOW)
+    """One row for every window of the contexts."""
     for batch in batches:
-        for key, text, runs in zip(batch.column(0), batch.column(1), batch.column(2)):
-            data = np.frombuffer(text.as_py(), dtype=np.uint8)
-            fields = runs.values
-            start, windows = fields.field("start").to_numpy(), fields.field("windows").to_numpy().astype(np.int64)
-            single = fields.field("single").to_numpy(zero_copy_only=False)
-            at = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-            hashes = np.empty(len(at), dtype=np.uint64)
-            for low in np.unique(at // CHUNK) * CHUNK:
-                here = np.flatnonzero((at >= low) & (at < low + CHUNK))
-                sums = hasher.prefixes(data[low : low + CHUNK + WINDOW - 1])
-                hashes[here] = hasher.between(sums, at[here] - low, at[here] - low + WINDOW)
-            columns = np.full(len(at), key.as_py()), at, np.repeat(single, windows), hashes.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=WINDOW_SCHEMA)
+        rows = pa.Table.from_batches([batch])
+        row, place, hashes = hashed_windows(rows)
+        columns = rows["key"].to_numpy()[row], rows["start"].to_numpy()[row] + place, rows["single"].to_numpy()[row], hashes.view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "single", "hash"])
 
 
 def _cut_batches(batches):
@@ -135,29 +181,44 @@ def _cut_batches(batches):
 
 
 def repeated_runs(keyed: DataFrame) -> DataFrame:
-    """Rows (key, start, windows): window runs of the texts that occur elsewhere too."""
-    runs = cut_lineage(keyed.mapInArrow(_run_batches, "key long, start long, windows int, gram long, whole long"), "window-runs")
+    """Rows (key, start, windows): window runs of the texts that occur elsewhere too.
+
+    ``keyed`` starts with the column key and ends with the column text.  The runs'
+    bytes are fetched with all its columns, so that one shuffle of the texts serves
+    this join and the caller's.
+    """
+    place = ["key", "start", "windows"]
+    runs = keyed.select("key", "text").mapInArrow(_run_batches, "key long, start long, windows int, gram long, whole long")
+    runs = cut_lineage(runs, "window-runs")
     grams = runs.groupBy(F.col("gram").alias("_gram")).agg(
         F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("differ")
     )
     tied = runs.join(grams.where("times > 1"), F.col("gram") == F.col("_gram")).drop("_gram", "times")
     tied = cut_lineage(tied, "tied-runs")
     differing = tied.where("differ")
-    wholes = differing.groupBy(F.col("gram").alias("_gram"), F.col("whole").alias("_whole")).agg(
-        F.count("*").alias("times"), F.min(F.struct("key", "start", "windows")).alias("one")
-    )
+    wholes = differing.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct(*place)).alias("one"))
     wholes = cut_lineage(wholes, "distinct-runs")
-    same = (F.col("gram") == F.col("_gram")) & (F.col("whole") == F.col("_whole"))
-    equal = differing.join(wholes.where("times > 1"), same)
-    listed = wholes.select("one.*", (F.col("times") == 1).alias("single")).groupBy("key").agg(
-        F.collect_list(F.struct("start", "windows", "single")).alias("runs")
-    )
-    asked = keyed.join(listed.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")).select("key", "text", "runs")
-    windows = cut_lineage(asked.mapInArrow(_window_batches, "key long, start long, single boolean, hash long"), "windows")
-    repeated = windows.groupBy(F.col("hash").alias("_hash")).agg(F.count("*").alias("times")).where("times > 1")
-    edges = windows.where("single").join(repeated, F.col("hash") == F.col("_hash"))
-    place = ["key", "start", "windows"]
-    return tied.where("not differ").select(place).union(equal.select(place)).union(edges.select("key", "start", F.lit(1).alias("windows")))
+    repeated = wholes.where("times > 1").select(F.col("gram").alias("_gram"), F.col("whole").alias("_whole"))
+    equal = differing.join(repeated, (F.col("gram") == F.col("_gram")) & (F.col("whole") == F.col("_whole")))
+
+    large = wholes.groupBy(F.col("gram").alias("_gram")).agg((F.count("*") > LARGE_GROUP).alias("large"))
+    sized = wholes.join(large, F.col("gram") == F.col("_gram"))
+    schema = "gram long, key long, start long, single boolean, context binary"
+
+    def contexts(some: DataFrame) -> DataFrame:
+        run = F.struct("gram", "one.start", "one.windows", (F.col("times") == 1).alias("single"))
+        listed = some.groupBy(F.col("one.key").alias("_key")).agg(F.collect_list(run).alias("runs"))
+        return keyed.join(listed, F.col("key") == F.col("_key")).mapInArrow(_context_batches, schema)
+
+    small = contexts(sized.where("not large")).repartition("gram").sortWithinPartitions("gram")
+    edges = small.mapInArrow(_small_group_batches, "key long, start long, windows int")
+    found = tied.where("not differ").select(place).union(equal.select(place)).union(edges)
+    if not sized.where("large").isEmpty():
+        windows = contexts(sized.where("large")).mapInArrow(_window_batches, "key long, start long, single boolean, hash long")
+        windows = cut_lineage(windows, "windows")
+        twice = windows.groupBy(F.col("hash").alias("_hash")).agg(F.count("*").alias("times")).where("times > 1")
+        found = found.union(windows.where("single").join(twice, F.col("hash") == F.col("_hash")).select("key", "start", F.lit(1).alias("windows")))
+    return found
 
 
 def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -170,7 +231,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(f"in_{names.index(text)}").cast("string"), F.lit("")).cast("binary")
     others = [f"in_{i}" for i, name in enumerate(names) if name != text]
     whole = plain.select(F.xxhash64(f"in_{names.index('doc_id')}", body).alias("key"), *others, body.alias("text"))
-    spans = repeated_runs(whole.select("key", "text")).groupBy(F.col("key").alias("_key")).agg(
+    spans = repeated_runs(whole).groupBy(F.col("key").alias("_key")).agg(
         F.collect_list(F.struct("start", "windows")).alias("runs")
     )
     joined = whole.join(spans, F.col("key") == F.col("_key"), "left").select(*others, "text", "runs")

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cpikit.llm import repeated_spans
@@ -38,8 +39,10 @@ def test_stored_documents(spark):
         check(spark.read.parquet(data_dir(folder) + "/documents.parquet"))
 
 
-def test_invented_texts(spark, monkeypatch):
+@pytest.mark.parametrize("large_group", [3, 10_000])
+def test_invented_texts(spark, monkeypatch, large_group):
     monkeypatch.setattr(repeated_spans, "CHUNK", 5000)
+    monkeypatch.setattr(repeated_spans, "LARGE_GROUP", large_group)
     random.seed(3)
     word = lambda n: "".join(random.choices("abcé ", k=n))
     shared = [word(n) for n in (199, 200, 201, 350, 600)]
