@@ -222,7 +222,8 @@ def pack(items: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFr
 
     ``order`` names columns that identify an item.  Other columns are carried along.
     """
-    staged = cut_lineage(items.withColumns({"_draw": F.xxhash64(*order), "_one": F.lit(1)}), "pack-items")
+    marks = {"_row": F.monotonically_increasing_id(), "_draw": F.xxhash64(*order), "_one": F.lit(1)}
+    staged = cut_lineage(items.withColumns(marks), "pack-items")
     counts = {r["length"]: r["count"] for r in staged.groupBy("length").count().collect()}  # at most one row per length
     slots = np.array(sorted(best_plan(counts, capacity).slots), dtype=np.int64).reshape(-1, 4)
     keys, firsts = (slots[:, 0] << 48) + slots[:, 1], slots[:, 3] - slots[:, 1]
@@ -232,13 +233,14 @@ def pack(items: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataFr
         run = np.searchsorted(keys, (length.to_numpy() << 48) + rank.to_numpy(), side="right") - 1
         return pd.Series(firsts[run] + rank.to_numpy())
 
-    ranked = running_total(staged, "length", "_one", ["_draw", *order], "_rank")
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranked.withColumn("sequence_id", sequence_of("length", "_rank"))
-        .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-        .drop("_draw", "_one", "_rank")
+    # Places are found on narrow rows; whatever else the items carry is shuffled once, at the end.
+    narrow = staged.select(*dict.fromkeys([*order, "length", "_row", "_draw", "_one"]))
+    ranked = running_total(narrow, "length", "_one", ["_draw", *order, "_row"], "_rank")
+    before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), *order, "_row").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranked.withColumn("sequence_id", sequence_of("length", "_rank")).select(
+        F.col("_row").alias("_place"), "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
     )
+    return staged.join(placed, F.col("_row") == F.col("_place")).drop("_row", "_draw", "_one", "_place")
 
 
 def pack_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -193,7 +193,9 @@ def repeated_runs(keyed: DataFrame) -> DataFrame:
     grams = runs.groupBy(F.col("gram").alias("_gram")).agg(
         F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("differ")
     )
-    tied = runs.join(grams.where("times > 1"), F.col("gram") == F.col("_gram")).drop("_gram", "times")
+    # Stored first, so that both sides of the join are shuffled and a frequent gram can be split.
+    grams = cut_lineage(grams.where("times > 1"), "repeated-grams")
+    tied = runs.join(grams, F.col("gram") == F.col("_gram")).drop("_gram", "times")
     tied = cut_lineage(tied, "tied-runs")
     differing = tied.where("differ")
     wholes = differing.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct(*place)).alias("one"))
