@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional surrounding spaces, optional sign, digits
 # with an optional fraction, optional exponent.  Thousands separators,
 # currency symbols and words (NaN, Infinity) do not match.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def _col(col: Column | str) -> Column:

@@ -226,10 +226,10 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the product and category tables; fails when either cannot be read."""
     products = readable_table(spark, data_dir, "product_catalog")
     categories = readable_table(spark, data_dir, "category_tree")
-    named = products.select(F.lit("product_catalog").alias("table_name")).unionByName(
-        categories.select(F.lit("category_tree").alias("table_name"))
+    count = F.count(F.lit(1)).alias("rows")
+    return products.agg(count).select(F.lit("product_catalog").alias("table_name"), "rows").unionByName(
+        categories.agg(count).select(F.lit("category_tree").alias("table_name"), "rows")
     )
-    return named.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def consolidate_feed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 from cpikit.functions.dates import parse_date
 from cpikit.functions.numbers import parse_decimal
 from cpikit.operators import cleaning
+from cpikit.plans.feeds import load_dimensions
+from cpikit.sources.tables import SCHEMAS
 
 T = dt.datetime(2026, 1, 1)
 
@@ -78,3 +80,15 @@ def test_union_prices_matches_by_name(spark):
     b = spark.createDataFrame([(3.0, "2", "note")], "price double, product_id string, extra string")
     got = sorted(tuple(r) for r in cleaning.union_prices([a, b, a]).collect())
     assert got == [("1", 2.0, None), ("1", 2.0, None), ("2", 3.0, "note")]
+
+
+def test_a_price_with_a_line_break_is_no_number(spark):
+    rows = spark.createDataFrame([("12.5",), ("12.5\n",), (" 7 ",)], "price string")
+    assert [r.p for r in rows.select(parse_decimal("price").alias("p")).collect()] == [12.5, None, 7.0]
+
+
+def test_an_empty_dimension_has_a_row(spark, tmp_path):
+    for table in ("product_catalog", "category_tree"):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
+    rows = load_dimensions(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, rows)) == [("category_tree", 0), ("product_catalog", 0)]
