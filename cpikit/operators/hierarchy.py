@@ -1,9 +1,10 @@
 """Category hierarchy: parent chains, roots, cycles and weight roll-ups.
 
-Chains are resolved with a recursive common table expression, so the
-iteration runs inside Spark (one join per level) instead of in a driver
-loop.  Each step extends a chain by one parent unless that parent is
-already on it, which guarantees termination on cyclic data.
+Chains are resolved by doubling: in each round every unfinished chain is
+extended by the whole chain that its last code has gathered so far.  A chain
+of n parents is therefore complete after about log2(n) joins, and neither the
+depth nor the number of codes is limited.  Rounds are written to the shared
+checkpoint folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -12,21 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cpikit.operators.weights import category_weights
-
-_CHAINS_SQL = """
-WITH RECURSIVE
-parents AS (
-  SELECT category_id AS id, min(parent_id) AS parent FROM {tree} GROUP BY category_id
-),
-chain(id, cur, parent, path, depth) AS (
-  SELECT id, id, parent, array(id), 0 FROM parents
-  UNION ALL
-  SELECT c.id, p.id, p.parent, concat(array(p.id), c.path), c.depth + 1
-  FROM chain c JOIN parents p ON c.parent = p.id
-  WHERE NOT array_contains(c.path, p.id)
-)
-SELECT id, cur, parent, path, depth FROM chain
-"""
+from cpikit.session import cut_lineage
 
 
 def parent_map(tree: DataFrame) -> DataFrame:
@@ -34,39 +21,60 @@ def parent_map(tree: DataFrame) -> DataFrame:
     return tree.groupBy("category_id").agg(F.min("parent_id").alias("parent"))
 
 
+def _extended(chains: DataFrame) -> DataFrame:
+    """Every unfinished chain with the chain of its next code appended."""
+    further = chains.select(
+        F.col("id").alias("_id"), F.col("next").alias("_next"), F.col("codes").alias("_codes"), F.col("status").alias("_status")
+    )
+    found = F.col("_id").isNotNull()
+    # Coming back to a code already on the chain proves that both parts together hold every code of the cycle.
+    meets_itself = F.arrays_overlap("codes", "_codes")
+    status = (
+        F.when(F.col("status").isNotNull(), F.col("status"))
+        .when(~found, F.lit("orphan"))
+        .when(meets_itself, F.lit("cycle"))
+        .otherwise(F.col("_status"))
+    )
+    return chains.join(further, F.col("next") == F.col("_id"), "left").select(
+        "id",
+        F.when(status.isNull(), F.col("_next")).alias("next"),
+        F.when(found, F.array_union("codes", "_codes")).otherwise(F.col("codes")).alias("codes"),
+        status.alias("status"),
+    )
+
+
 def chains(tree: DataFrame) -> DataFrame:
-    """Every (category, code on its chain) pair: ``id, cur, parent, path, depth``.
+    """Per distinct code: ``id, codes, status``.
 
-    ``path`` lists the codes from ``cur`` down to ``id``; ``depth`` counts the
-    parent steps from ``id`` to ``cur``.
+    ``codes`` lists the code itself, its parent, and so on upwards; on a cycle
+    it holds every code that can be reached.  ``status`` is ``root`` when the
+    chain ends at a code without parent, ``orphan`` when it ends at a parent
+    code that is not in the table, and ``cycle`` when it comes back to a code
+    already on it.
     """
-    return tree.sparkSession.sql(_CHAINS_SQL, tree=tree.select("category_id", "parent_id"))
+    found = parent_map(tree).select(
+        F.col("category_id").alias("id"),
+        F.col("parent").alias("next"),
+        F.array("category_id").alias("codes"),
+        F.when(F.col("parent").isNull(), F.lit("root")).alias("status"),
+    )
+    while True:
+        found = cut_lineage(_extended(found), "category_chains")
+        if found.where(F.col("status").isNull()).isEmpty():
+            return found.drop("next")
 
 
 def ancestry(tree: DataFrame) -> DataFrame:
     """Per distinct code: ``category_id, root_id, depth, path, status``.
 
-    ``status`` is ``root`` when the chain ends at a code without parent,
-    ``orphan`` when it ends at a parent code that is not in the table and
-    ``cycle`` when it comes back to a code already on it; for cycles the
-    root, depth and path are null.
+    ``status`` is that of :func:`chains`; for cycles the root, depth and path are null.
     """
-    ends = chains(tree).groupBy("id").agg(F.max_by(F.struct("cur", "parent", "path", "depth"), "depth").alias("e"))
-    known = parent_map(tree).select(F.col("category_id").alias("_known"))
-    end_parent = F.col("e.parent")
-    status = (
-        F.when(end_parent.isNull(), F.lit("root"))
-        .when(F.array_contains(F.col("e.path"), end_parent), F.lit("cycle"))
-        .when(F.col("_known").isNull(), F.lit("orphan"))
-        .otherwise(F.lit("cycle"))
-    )
-    out = ends.join(known, end_parent == F.col("_known"), "left").withColumn("status", status)
-    is_cycle = F.col("status") == "cycle"
-    return out.select(
+    ends = F.col("status") != "cycle"
+    return chains(tree).select(
         F.col("id").alias("category_id"),
-        F.when(~is_cycle, F.col("e.cur")).alias("root_id"),
-        F.when(~is_cycle, F.col("e.depth")).cast("bigint").alias("depth"),
-        F.when(~is_cycle, F.array_join(F.col("e.path"), ">")).alias("path"),
+        F.when(ends, F.element_at("codes", -1)).alias("root_id"),
+        F.when(ends, F.size("codes") - 1).cast("bigint").alias("depth"),
+        F.when(ends, F.array_join(F.reverse("codes"), ">")).alias("path"),
         "status",
     )
 
@@ -76,12 +84,15 @@ def weight_rollup(tree: DataFrame) -> DataFrame:
 
     A weight row counts for its own code and every code on its chain.
     """
-    weights = category_weights(tree)
-    links = chains(tree).select("id", "cur")
+    own = category_weights(tree).groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("weight").alias("weight")
+    )
+    links = chains(tree)
     rolled = (
-        weights.join(links, weights["category_id"] == links["id"])
-        .groupBy(F.col("cur").alias("category_id"))
-        .agg(F.count(F.lit(1)).alias("level3_rows"), F.sum("weight").alias("level3_weight"))
+        own.join(links, own["category_id"] == links["id"])
+        .select(F.explode("codes").alias("category_id"), "rows", "weight")
+        .groupBy("category_id")
+        .agg(F.sum("rows").alias("level3_rows"), F.sum("weight").alias("level3_weight"))
     )
     codes = tree.select("category_id").distinct()
     return codes.join(rolled, "category_id", "left").select(

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that a table without files reads as empty."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
 
 def _input_paths(df: DataFrame) -> list[str]:
     try:

@@ -62,15 +62,16 @@ def read_daily_sums(spark: SparkSession, table_path: str) -> DataFrame:
 def start_cpi_index(
     stream: DataFrame,
     categories: DataFrame,
-    sums_path: str,
     index_path: str,
     checkpoint: str,
     granularity: str = "day",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the monthly or daily index current: update the sums, then publish a new index version.
+    """Keep the monthly or daily index current: publish a new index version after every batch.
 
+    The stream keeps one running sum per date and category and hands all of
+    them to each batch, so a batch costs the same however many came before.
     Each batch's index is written under ``version=<batch id>``; readers take
     the newest version, so a half-written publication is never visible and
     a replayed batch rewrites its own version.  Monthly means are summed from
@@ -80,39 +81,35 @@ def start_cpi_index(
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_by_month(batch.select(*SUM_COLUMNS), sums_path, batch_id)
-        current = read_daily_sums(spark, sums_path)
-        terms = cpi.index_terms_from_sums(current, categories, granularity)
+        terms = cpi.index_terms_from_sums(batch.select(*SUM_COLUMNS), categories, granularity)
         series = cpi.series_from_terms(terms, granularity).withColumn("version", F.lit(int(batch_id)).cast("bigint"))
         (
-            series.write.mode("overwrite")
+            series.coalesce(1).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version")
             .parquet(index_path)
         )
         log.info("%s index version %d published", granularity, batch_id)
 
-    writer = sums.writeStream.outputMode("update").foreachBatch(publish)
+    writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
     return run(writer, checkpoint, available_now, processing_time)
 
 
 def start_cpi_daily(
     stream: DataFrame,
     categories: DataFrame,
-    sums_path: str,
     index_path: str,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the daily index current (see :func:`start_cpi_index`)."""
-    return start_cpi_index(stream, categories, sums_path, index_path, checkpoint, "day", available_now, processing_time)
+    return start_cpi_index(stream, categories, index_path, checkpoint, "day", available_now, processing_time)
 
 
 def start_cpi_report(
     stream: DataFrame,
     categories: DataFrame,
-    sums_path: str,
     report_path: str,
     checkpoint: str,
     available_now: bool = True,
@@ -120,8 +117,8 @@ def start_cpi_report(
 ) -> StreamingQuery:
     """Keep the combined day/month report current as stored prices arrive.
 
-    After each batch updates the running sums, both series are recomputed
-    from them (monthly means are summed from the daily sums, not averaged
+    After each batch, both series are recomputed
+    from the running sums (monthly means are summed from the daily sums, not averaged
     from daily means) and the nearest-month report is published as a new
     ``version``.
     """
@@ -129,19 +126,19 @@ def start_cpi_report(
     spark = stream.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_by_month(batch.select(*SUM_COLUMNS), sums_path, batch_id)
-        current = read_daily_sums(spark, sums_path)
+        current = batch.select(*SUM_COLUMNS).persist()
         monthly = cpi.series_from_terms(cpi.index_terms_from_sums(current, categories, "month"), "month")
         daily = cpi.series_from_terms(cpi.index_terms_from_sums(current, categories, "day"), "day")
         report = cpi.combine_series(monthly, daily).withColumn("version", F.lit(int(batch_id)).cast("bigint"))
         (
-            report.write.mode("overwrite")
+            report.coalesce(1).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version")
             .parquet(report_path)
         )
+        current.unpersist()
 
-    writer = sums.writeStream.outputMode("update").foreachBatch(publish)
+    writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
     return run(writer, checkpoint, available_now, processing_time)
 
 
@@ -165,35 +162,48 @@ def start_dedup(
     stream: DataFrame,
     out_path: str,
     checkpoint: str,
-    delay: str = "2 days",
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Emit each distinct price row once.
-
-    Repeated rows are identical in every column, ``loaded_at`` included, and
-    the stream arrives in ``loaded_at`` order; the watermark on ``loaded_at``
-    therefore lets the de-duplication state forget a row once no copy of it
-    can arrive any more, keeping the state proportional to ``delay`` of
-    arrivals rather than to the whole history.  The file sink commits each
-    batch exactly once.
+    """Emit each distinct price row once, however late a copy of it arrives.
+
+    Each batch drops its own repeated rows and those that earlier batches have
+    written.  The table is partitioned by day of load, and equal rows share
+    their load time, so a batch is compared only with the days it holds: the
+    table itself is the memory, and no streaming state grows with the history.
+    A replayed batch ignores and rewrites its own files.
     """
-    # Watermarks need a zone-aware timestamp; the converted copy of the
-    # zone-less load time is a fixed, monotone function of it, so keying on
-    # it too changes nothing about which rows are equal.
-    keyed = stream.withColumn("_event_time", F.col("loaded_at").cast("timestamp"))
-    distinct = (
-        keyed.withWatermark("_event_time", delay)
-        .dropDuplicates([*PRICE_COLUMNS, "_event_time"])
-        .drop("_event_time")
-    )
-    writer = distinct.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    return run(writer, checkpoint, available_now, processing_time)
+    spark = stream.sparkSession
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*PRICE_COLUMNS).distinct().withColumn("load_day", F.to_date("loaded_at")).persist()
+        days = [r["load_day"] for r in rows.select("load_day").distinct().collect()]  # at most one per calendar day
+        if days:
+            known = _emitted(spark, out_path).where(F.col("batch") < batch_id)
+            known = known.where(F.col("load_day").isin([d for d in days if d]) | F.col("load_day").isNull()).alias("k")
+            same = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in PRICE_COLUMNS]
+            (
+                rows.alias("n").join(known, same, "left_anti")
+                .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
+                .repartition("load_day", F.pmod(F.xxhash64("product_id"), F.lit(8)))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("load_day", "batch")
+                .parquet(out_path)
+            )
+        rows.unpersist()
+
+    return run(stream.writeStream.foreachBatch(append_new), checkpoint, available_now, processing_time)
+
+
+def _emitted(spark: SparkSession, out_path: str) -> DataFrame:
+    sinks.make_folder(spark, out_path)
+    return spark.read.schema(f"{SCHEMAS['price_store']}, load_day date, batch bigint").parquet(out_path)
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
     """The distinct price rows emitted so far."""
-    return spark.read.schema(SCHEMAS["price_store"]).parquet(out_path).select(*PRICE_COLUMNS)
+    return _emitted(spark, out_path).select(*PRICE_COLUMNS)
 
 
 def compact_daily_sums(spark: SparkSession, table_path: str, target: str) -> DataFrame:

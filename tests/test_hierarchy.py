@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from cpikit.operators import hierarchy
 
 # A category tree made up for the test.
@@ -49,3 +51,26 @@ def test_weight_rollup(spark):
     assert got["q"] == (2, 1.0)
     assert got["030101"] == (0, None)
     assert got["03"] == (0, None)
+
+
+def test_chains_of_any_depth(spark):
+    """A chain of 150 parents, a cycle of 130 codes and a code that leads into it."""
+    deep = [(f"d{i}", "3" if i == 149 else "2", f"d{i - 1}" if i else None, "1") for i in range(150)]
+    ring = [(f"c{i}", "3", f"c{(i + 1) % 130}", "1") for i in range(130)] + [("tail", "2", "c5", None)]
+    tree = spark.createDataFrame(deep + ring, "category_id string, hierarchy string, parent_id string, weight string")
+    got = {r["category_id"]: r for r in hierarchy.ancestry(tree).collect()}
+    assert len(got) == 281
+    assert (got["d149"]["root_id"], got["d149"]["depth"], got["d149"]["status"]) == ("d0", 149, "root")
+    assert got["d149"]["path"] == ">".join(f"d{i}" for i in range(150))
+    assert {got[f"c{i}"]["status"] for i in range(130)} | {got["tail"]["status"]} == {"cycle"}
+    rolled = {r["category_id"]: r["level3_rows"] for r in hierarchy.weight_rollup(tree).collect()}
+    assert rolled["d0"] == 1 and rolled["c0"] == 130 and rolled["tail"] == 0
+
+
+def test_wide_tree(spark):
+    """More codes than a recursive query could return; all but one hang on one parent."""
+    codes = spark.range(1_100_000).select(
+        F.col("id").cast("string").alias("category_id"), F.when(F.col("id") > 0, F.lit("0")).alias("parent_id")
+    )
+    found = hierarchy.ancestry(codes)
+    assert found.where("root_id = '0' AND status = 'root'").count() == 1_100_000

@@ -73,6 +73,18 @@ def test_dedup_keeps_each_distinct_row_once(spark, tmp_path):
     assert_same_rows(got, want, "dedup")
 
 
+def test_dedup_accepts_rows_weeks_late(spark, tmp_path):
+    """A new row that arrives behind later loads is emitted; a late copy of an emitted one is not."""
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    row = ("1", "A", None, float("nan"), D(2025, 6, 1), 1)
+    loads = [[(*row, T(2025, 7, 10))], [(*row, T(2025, 7, 11))], [(*row, T(2025, 6, 2)), (*row, T(2025, 7, 10))]]
+    for i, rows in enumerate(loads):
+        _land(landing, i, rows)
+        drain(price_streams.start_dedup(read_arrivals(spark, landing, "price_store", 1), out, ckpt))
+    got = sorted(r["loaded_at"] for r in price_streams.read_dedup(spark, out).collect())
+    assert got == [T(2025, 6, 2), T(2025, 7, 10), T(2025, 7, 11)]
+
+
 FEED = [
     # file_name, line_no, product_id, category_id, name, price, change_date, extra, loaded_at
     [("f1", 2, "1", "A", "a", "10", "2025-06-01", None, T(2025, 6, 2)),
@@ -178,11 +190,11 @@ def test_live_monthly_index_equals_batch(spark, tmp_path):
     # Weights made up for the test.
     cats = spark.createDataFrame([("A", "3", "0.7"), ("B", "3", "0.3")], "category_id string, hierarchy string, weight string")
     landing, ckpt = str(tmp_path / "in"), str(tmp_path / "ckpt")
-    sums, index = str(tmp_path / "sums"), str(tmp_path / "index")
+    index = str(tmp_path / "index")
     for i, rows in enumerate(ARRIVALS):
         _land(landing, i, rows)
         query = price_streams.start_cpi_index(
-            read_arrivals(spark, landing, "price_store", 1), cats, sums, index, ckpt, granularity="month"
+            read_arrivals(spark, landing, "price_store", 1), cats, index, ckpt, granularity="month"
         )
         drain(query)
     got = [tuple(r) for r in price_streams.read_published_index(spark, index, "month").collect()]
