@@ -10,7 +10,7 @@ name=value`` passes a keyword argument as text.  Without ``--output`` the
 first rows are printed; ``--explain`` prints the physical plan of the result
 (steps a job runs before returning, such as input checks, still run).  Jobs
 are the public functions of
-``cpikit.plans.cpi``, ``cpikit.plans.feeds`` and ``cpikit.plans.store`` that
+``cpikit.plans.cpi``, ``feeds``, ``price_store`` and ``store`` that
 take ``spark`` and then a folder.
 """
 
@@ -22,9 +22,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cpikit.plans import cpi, feeds, store
+from cpikit.plans import cpi, feeds, price_store, store
 
-MODULES = (cpi, feeds, store)
+MODULES = (cpi, feeds, price_store, store)
 FOLDER_PARAMS = ("data_dir", "directory")
 
 

@@ -45,14 +45,14 @@ def in_window(col: str, start: DateLike, end: DateLike):
     return F.col(col).between(F.lit(s), F.lit(e))
 
 
-def daily_sums(prices: DataFrame, date_col: str = "date") -> DataFrame:
-    """One row per date and category: ``price_sum``, ``price_count``, ``row_count``.
+def daily_sums(prices: DataFrame, date_col: str = "date", keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per date, category and further ``keys``: ``price_sum``, ``price_count``, ``row_count``.
 
     NaN prices count as null; null category_id is a group of its own.
     ``price_sum`` is null when the group has no usable price.
     """
     p = nan_to_null("price")
-    return prices.groupBy(F.col(date_col).alias("date"), "category_id").agg(
+    return prices.groupBy(F.col(date_col).alias("date"), "category_id", *keys).agg(
         F.sum(p).alias("price_sum"),
         F.count(p).alias("price_count"),
         F.count(F.lit(1)).alias("row_count"),

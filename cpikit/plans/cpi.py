@@ -225,7 +225,7 @@ def daily_category_sums(spark: SparkSession, data_dir: str, output_path: str | N
     """
     sums = agg.daily_sums(read_table(spark, data_dir, "price_store"))
     path = output_path or work_path(spark, "daily_category_sums")
-    sinks.write_by_month(sums, path)
+    sinks.replace_when_complete(sums, path, sinks.write_by_month)
     return sinks.read_by_month(spark, path, sums.schema)
 
 
@@ -440,11 +440,16 @@ def late_data_revisions(spark: SparkSession, data_dir: str, max_lag_days: int =
     first value or when it is 0.  One row per month of the final series.
     """
     prices, categories = _inputs(spark, data_dir)
-    lag = F.datediff(F.to_date("loaded_at"), F.col("date"))
-    first = index_series(prices.where(lag <= max_lag_days), categories, "month").select(
-        "time_period_month", F.col("cpi").alias("cpi_first")
+    on_time = F.datediff(F.to_date("loaded_at"), F.col("date")) <= max_lag_days
+    prices = prices.where(agg.in_window("date", agg.BASE_WINDOW[0], agg.REPORT_WINDOW[1]))
+    sums = cut_lineage(agg.daily_sums(prices.withColumn("on_time", on_time), keys=("on_time",)), "late_data_sums")
+    first_terms = index_terms_from_sums(sums.where("on_time"), categories, "month")
+    first = idx.weighted_index(first_terms).select(
+        F.col("time_period").alias("time_period_month"), F.col("cpi").alias("cpi_first")
+    )
+    final = index_series(prices, categories, "month", sums=sums).select(
+        "time_period_month", F.col("cpi").alias("cpi_final")
     )
-    final = index_series(prices, categories, "month").select("time_period_month", F.col("cpi").alias("cpi_final"))
     return final.join(first, "time_period_month", "left").select(
         "time_period_month",
         "cpi_first",
@@ -453,6 +458,50 @@ def late_data_revisions(spark: SparkSession, data_dir: str, max_lag_days: int =
     )
 
 
+def cpi_matched_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly index from each product's price relative to its own base-year price.
+
+    An item is a product within a category.  A category's relative is the
+    geometric mean over its items, so a changing product mix does not move it.
+    Only finite prices above zero count, and only items with a base price.
+    Prices are reduced to one row per item and month before the window over an
+    item's months.
+    """
+    prices, categories = _inputs(spark, data_dir)
+    in_base, in_report = agg.in_window("date", *agg.BASE_WINDOW), agg.in_window("date", *agg.REPORT_WINDOW)
+    usable = (F.col("price") > 0) & (F.col("price") < F.lit(float("inf")))
+    item = ["category_id", "product_id"]
+    months = (
+        prices.where(usable & (in_base | in_report))
+        .groupBy(*item, F.trunc("date", "month").alias("time_period"))
+        .agg(
+            F.avg(F.when(in_report, F.col("price"))).alias("price"),
+            F.sum(F.when(in_base, F.col("price"))).alias("_sum"),
+            F.count_if(in_base).alias("_count"),
+        )
+    )
+    own = Window.partitionBy(*item)
+    base = F.try_divide(F.sum("_sum").over(own), F.sum("_count").over(own))
+    relatives = (
+        months.withColumn("_log", F.ln("price") - F.ln(base))
+        .where(F.col("_log").isNotNull())
+        .groupBy("time_period", "category_id")
+        .agg((F.exp(F.avg("_log")) * 100.0).alias("relative"), F.count(F.lit(1)).alias("items"))
+    )
+    weights = wts.category_weights(categories).where("weight IS NOT NULL")
+    totals = weights.groupBy("category_id").agg(F.sum("weight").alias("weight"))  # repeated codes count each time
+    series = (
+        relatives.join(totals, "category_id")
+        .groupBy("time_period")
+        .agg(
+            F.sum("items").alias("items"),
+            F.try_divide(F.sum(F.col("weight") * F.col("relative")), F.sum("weight")).alias("cpi"),
+        )
+    )
+    rebased = idx.rebase(cut_lineage(series, "cpi_matched_products"), "time_period", "cpi_index_month")
+    return rebased.select(F.col("time_period").alias("time_period_month"), "items", "cpi", "cpi_index_month")
+
+
 def _sub_index(terms: DataFrame, key: str) -> DataFrame:
     # One row per key and month, written once so rebasing does not rescan the prices.
     series = cut_lineage(idx.weighted_index(terms.where(F.col(key).isNotNull()), "time_period", keys=[key]),

@@ -11,6 +11,7 @@ from cpikit.functions.dates import parse_date
 from cpikit.operators import asof, cleaning, quality
 from cpikit.operators import weights as wts
 from cpikit.plans import cpi
+from cpikit.plans.price_store import ROW_KEYS, STORE_COLUMNS, load_price_store
 from cpikit.session import cut_lineage, work_path
 from cpikit.sources import feed_files as ff
 from cpikit.sources import sinks
@@ -19,9 +20,6 @@ from cpikit.sources.tables import read_table, readable_table, spread
 
 log = logging.getLogger(__name__)
 
-ROW_KEYS = ["file_name", "line_no", "loaded_at"]
-STORE_COLUMNS = ["file_name", "line_no", "product_id", "category_id", "name", "price", "date", "loaded_at"]
-
 
 # ---------------------------------------------------------------- feed rows
 
@@ -88,19 +86,6 @@ def loaded_store(raw: DataFrame) -> DataFrame:
     return cleaning.keep_latest(cleaned, cleaning.latest_deliveries(raw)).select(*STORE_COLUMNS)
 
 
-def load_price_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Load cleaned feed rows into a month-partitioned store; newer deliveries replace older ones.
-
-    The store is the pure function of all feed rows, written in full, so a
-    rerun on the same input writes the same table.
-    """
-    # The raw rows are read twice (cleaning, newest deliveries): no spread, which would shuffle them twice.
-    store = loaded_store(read_table(spark, data_dir, "feed_rows"))
-    path = store_path or work_path(spark, "price_store")
-    sinks.write_by_month(store, path)
-    return sinks.read_by_month(spark, path, store.schema).select(*STORE_COLUMNS)
-
-
 def feed_to_cpi_monthly(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Raw feed rows to the monthly index: clean, keep latest deliveries, store, index."""
     store = load_price_store(spark, data_dir, store_path)
@@ -299,8 +284,9 @@ def transcode_feed_files(
     """Re-encode every delivered CSV file (to UTF-8 by default) under its own name; report encoding and loss.
 
     Where a path was delivered more than once, the latest (by modification
-    time, then file id) is the written file.  Files already written are
-    skipped, so a restarted run converts only the rest.
+    time, then file id) is the written file.  Files that already hold the same
+    text are skipped, so a restarted run converts only the rest, and a newer
+    delivery replaces the text of an older one.
     """
     out = output_dir or work_path(spark, "transcode_feed_files")
     return transcode(_csv_files(spark, data_dir), out, target_encoding)
@@ -313,10 +299,20 @@ def transcode_feed_directory(
     return transcode(spread(ff.read_feed_directory(spark, directory)), output_dir, target_encoding)
 
 
+def refuse_name_clashes(files: DataFrame) -> None:
+    """Raise when files of different folders would be written under one name."""
+    name = F.regexp_extract("path", r"([^/]*)$", 1).alias("name")
+    clashes = files.groupBy(name).agg(F.min("path").alias("a"), F.max("path").alias("b")).where("a <> b").head(5)
+    if clashes:
+        raise ValueError("files share a name: " + "; ".join(f"{c['a']} and {c['b']}" for c in clashes))
+
+
 def transcode(files: DataFrame, output_dir: str, target_encoding: str = "utf-8") -> DataFrame:
     """Decode every file, write the newest delivery of each name to ``output_dir``, report per file."""
     texts = cut_lineage(ff.decoded(files), "decoded_feed_files")
-    to_write = texts.join(newest_deliveries(files).select("file_id"), "file_id", "left_semi")
+    newest = newest_deliveries(files)
+    to_write = texts.join(newest.select("file_id"), "file_id", "left_semi")
+    refuse_name_clashes(newest)
     manifest = ff.write_texts(to_write, output_dir, target_encoding)
     done = manifest.agg(F.count(F.lit(1)).alias("files"), F.count_if("written").alias("written")).first()
     log.info("transcode: %d files in %s, %d newly written", done["files"], output_dir, done["written"])

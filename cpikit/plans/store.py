@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cpikit.operators import hierarchy, products, quality
 from cpikit.session import work_path
 from cpikit.sources import sinks
+from cpikit.sources import tables as tables_source
 from cpikit.sources.tables import read_table
 
 
@@ -88,6 +93,60 @@ def compact_price_store(spark: SparkSession, data_dir: str, target: str | None =
     return sinks.read_by_month(spark, path, table.schema).select(*quality.PRICE_COLUMNS)
 
 
+def repair_price_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stored prices with a category outside the index given the one their product has in the catalog.
+
+    ``source`` tells where the category comes from: ``store``, ``catalog`` or
+    ``none`` (no index category found, left as stored).  The table is written as
+    ``<output_dir>/price_store.parquet``, where the index jobs can read it.
+    """
+    codes = quality.index_codes(read_table(spark, data_dir, "category_tree"))
+    catalog = read_table(spark, data_dir, "product_catalog").join(codes, "category_id", "left_semi")
+    listed = catalog.groupBy("product_id").agg(F.min("category_id").alias("_listed"))
+    known = codes.select(F.col("category_id").alias("_known"))
+    prices = _prices(spark, data_dir)
+    source = F.when(F.col("_known").isNotNull(), "store").when(F.col("_listed").isNotNull(), "catalog").otherwise("none")
+    repaired = (
+        prices.join(known, F.col("category_id") == F.col("_known"), "left")
+        .join(listed, "product_id", "left")
+        .withColumn("source", source)
+        .withColumn("category_id", F.when(F.col("source") == "catalog", F.col("_listed")).otherwise(F.col("category_id")))
+        .select(*quality.PRICE_COLUMNS, "source")
+    )
+    path = f"{(output_dir or work_path(spark, 'repaired_prices')).rstrip('/')}/price_store.parquet"
+    repaired.write.parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
+BASE_YEAR_PRICES = """
+SELECT category_id, count(*) AS observations, avg(nanvl(price, NULL)) AS avg_price
+FROM price_store
+WHERE date BETWEEN :start_date AND :end_date
+  AND category_id IN (SELECT category_id FROM category_tree WHERE hierarchy = :hierarchy)
+GROUP BY category_id
+"""
+BASE_YEAR = {"start_date": dt.date(2025, 5, 17), "end_date": dt.date(2026, 5, 17), "hierarchy": "3"}
+
+
+def run_sql(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = BASE_YEAR_PRICES,
+    values: Mapping[str, object] = BASE_YEAR,
+    tables: Sequence[str] = ("price_store", "category_tree"),
+) -> DataFrame:
+    """Run an SQL text with named values (``:name``) over stored tables called by their names.
+
+    The names live in a session of their own, so they hide no table of the
+    caller's.  By default: observations and mean price of the index categories
+    in the base year.
+    """
+    own = spark.newSession()
+    for name in tables:
+        read_table(own, data_dir, name).createTempView(name)
+    return tables_source.run_sql(own, query, values)
+
+
 def category_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's chain of parents up to its top-level category, with orphans and cycles flagged."""
     return hierarchy.ancestry(read_table(spark, data_dir, "category_tree"))

@@ -141,14 +141,22 @@ def _filesystem(output_dir: str):
     return fs.FileSystem.from_uri(output_dir)
 
 
+def _holds(filesystem, target: str, data: bytes) -> bool:
+    info = filesystem.get_file_info(target)
+    if info.type.name != "File" or info.size != len(data):
+        return False
+    with filesystem.open_input_stream(target) as stream:
+        return stream.read() == data
+
+
 def write_batches_to(output_dir: str, target_encoding: str = "utf-8"):
     """``mapInPandas`` body factory: write each text as a file in ``output_dir``.
 
     Text is encoded with ``target_encoding``; characters it cannot represent
     are dropped.
 
-    A file already present is skipped, so a restarted job converts only the
-    files not yet written.  Each file is written under a temporary name and
+    A file that already holds the same bytes is skipped, so a restarted job
+    converts only new and changed files.  Each file is written under a temporary name and
     then moved into place, so a task retried after a failure never leaves a
     partial file under the final name.
     """
@@ -161,13 +169,13 @@ def write_batches_to(output_dir: str, target_encoding: str = "utf-8"):
             for file_id, path, text in zip(pdf["file_id"], pdf["path"], pdf["text"]):
                 name = os.path.basename(path)
                 target = f"{root.rstrip('/')}/{name}"
-                info = filesystem.get_file_info(target)
-                if info.type.name == "File":
+                data = (text or "").encode(target_encoding, errors="ignore")
+                if _holds(filesystem, target, data):
                     out.append((file_id, path, target, False))
                     continue
                 tmp = f"{root.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
                 with filesystem.open_output_stream(tmp) as stream:
-                    stream.write((text or "").encode(target_encoding, errors="ignore"))
+                    stream.write(data)
                 filesystem.move(tmp, target)
                 out.append((file_id, path, target, True))
             yield pd.DataFrame.from_records(out, columns=["file_id", "path", "target", "written"])

@@ -145,6 +145,28 @@ def write_batch_by_month(df: DataFrame, path: str, batch_id: int, date_col: str
     return path
 
 
+def append_load_by_month(df: DataFrame, path: str, load: str, date_col: str = "date") -> None:
+    """Append the rows of one load under ``month=<yyyy-MM>/load=<load>`` partitions."""
+    (
+        df.withColumn("month", F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit("none")))
+        .withColumn("load", F.lit(load))
+        .hint("rebalance", "month")
+        .write.mode("append")
+        .partitionBy("month", "load")
+        .parquet(path)
+    )
+
+
+def write_then_rename(df: DataFrame, target: str) -> None:
+    """Write a new parquet folder under a hidden name that readers skip, then rename it to ``target``."""
+    parent, name = posixpath.split(target)
+    staging = f"{parent}/.{name}"
+    df.write.parquet(staging)
+    fs, source = _fs(df.sparkSession, staging)
+    if not fs.rename(source, _fs(df.sparkSession, target)[1]):
+        raise OSError(f"could not move the written table to {target!r}")
+
+
 def replace_when_complete(df: DataFrame, target: str, writer) -> str:
     """Write ``df`` to a staging folder, then swap it in for ``target``.
 

@@ -16,6 +16,8 @@ SCHEMAS = {
     "listed_on date",
     "feed_rows": "file_name string, line_no bigint, product_id string, category_id string, "
     "name string, price string, change_date string, extra string, loaded_at timestamp_ntz",
+    "feed_updates": "file_name string, line_no bigint, product_id string, category_id string, "
+    "name string, price string, change_date string, extra string, loaded_at timestamp_ntz",
     "price_store": "product_id string, category_id string, name string, price double, "
     "date date, batch_id bigint, loaded_at timestamp_ntz",
     "feed_files": "file_id bigint, path string, modified timestamp_ntz, length bigint, content binary",

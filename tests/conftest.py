@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["category_tree", "product_catalog", "feed_rows", "price_store", "feed_files"]
+TABLES = ["category_tree", "product_catalog", "feed_rows", "feed_updates", "price_store", "feed_files"]
 
 
 def data_root() -> str:

@@ -163,6 +163,20 @@ def test_transcode(spark, folder, tmp_path):
     assert before == {n: os.path.getmtime(os.path.join(out, n)) for n in written}
 
 
+def test_transcoding_follows_newer_deliveries(spark, tmp_path):
+    # Delivered files made up for the test.
+    schema = "file_id bigint, path string, modified timestamp_ntz, content binary"
+    first = (1, "in/x.csv", dt.datetime(2026, 1, 1), b"old text")
+    out = str(tmp_path / "utf")
+    feeds.transcode(spark.createDataFrame([first], schema), out)
+    feeds.transcode(spark.createDataFrame([first, (2, "in/x.csv", dt.datetime(2026, 1, 2), b"new text")], schema), out)
+    with open(os.path.join(out, "x.csv"), encoding="utf-8") as fh:
+        assert fh.read() == "new text"
+    clash = spark.createDataFrame([first, (3, "other/x.csv", dt.datetime(2026, 1, 3), b"else")], schema)
+    with pytest.raises(ValueError, match="in/x.csv and other/x.csv"):
+        feeds.transcode(clash, out)
+
+
 def test_header_variants(spark, folder):
     got = {r["header"]: r for r in feeds.feed_header_variants(spark, folder).collect()}
     assert got[HEADER]["has_required"]

@@ -6,12 +6,12 @@ import datetime as dt
 
 import pytest
 
-from cpikit.plans import cpi, feeds, store
+from cpikit.plans import cpi, feeds, price_store, store
 from cpikit.plans.oracles import oracle_queries
 from tests.conftest import assert_same_rows, data_dir, duck
 
 ORACLES = oracle_queries()
-MODULES = (cpi, feeds, store)
+MODULES = (cpi, feeds, price_store, store)
 
 
 def job(name):
