@@ -21,7 +21,7 @@ from cpikit.operators.quality import PRICE_COLUMNS
 from cpikit.plans import cpi
 from cpikit.sources import sinks
 from cpikit.sources.tables import SCHEMAS
-from cpikit.streaming.common import latest_versions, run
+from cpikit.streaming.common import latest_versions, publish_version, run
 
 log = logging.getLogger(__name__)
 
@@ -82,13 +82,7 @@ def start_cpi_index(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         terms = cpi.index_terms_from_sums(batch.select(*SUM_COLUMNS), categories, granularity)
-        series = cpi.series_from_terms(terms, granularity).withColumn("version", F.lit(int(batch_id)).cast("bigint"))
-        (
-            series.coalesce(1).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(index_path)
-        )
+        publish_version(cpi.series_from_terms(terms, granularity), index_path, batch_id)
         log.info("%s index version %d published", granularity, batch_id)
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
@@ -129,13 +123,7 @@ def start_cpi_report(
         current = batch.select(*SUM_COLUMNS).persist()
         monthly = cpi.series_from_terms(cpi.index_terms_from_sums(current, categories, "month"), "month")
         daily = cpi.series_from_terms(cpi.index_terms_from_sums(current, categories, "day"), "day")
-        report = cpi.combine_series(monthly, daily).withColumn("version", F.lit(int(batch_id)).cast("bigint"))
-        (
-            report.coalesce(1).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version")
-            .parquet(report_path)
-        )
+        publish_version(cpi.combine_series(monthly, daily), report_path, batch_id)
         current.unpersist()
 
     writer = sums.writeStream.outputMode("complete").foreachBatch(publish)
