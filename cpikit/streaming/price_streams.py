@@ -156,27 +156,27 @@ def start_dedup(
     """Emit each distinct price row once, however late a copy of it arrives.
 
     Each batch drops its own repeated rows and those that earlier batches have
-    written.  The table is partitioned by day of load, and equal rows share
-    their load time, so a batch is compared only with the days it holds: the
+    written.  The table is partitioned by month of load, and equal rows share
+    their load time, so a batch is compared only with the months it holds: the
     table itself is the memory, and no streaming state grows with the history.
     A replayed batch ignores and rewrites its own files.
     """
     spark = stream.sparkSession
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*PRICE_COLUMNS).distinct().withColumn("load_day", F.to_date("loaded_at")).persist()
-        days = [r["load_day"] for r in rows.select("load_day").distinct().collect()]  # at most one per calendar day
-        if days:
+        rows = batch.select(*PRICE_COLUMNS).distinct().withColumn("load_month", F.date_format("loaded_at", "yyyy-MM")).persist()
+        months = [r["load_month"] for r in rows.select("load_month").distinct().collect()]  # at most one per calendar month
+        if months:
             known = _emitted(spark, out_path).where(F.col("batch") < batch_id)
-            known = known.where(F.col("load_day").isin([d for d in days if d]) | F.col("load_day").isNull()).alias("k")
+            known = known.where(F.col("load_month").isin([m for m in months if m]) | F.col("load_month").isNull()).alias("k")
             same = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in PRICE_COLUMNS]
             (
                 rows.alias("n").join(known, same, "left_anti")
                 .withColumn("batch", F.lit(int(batch_id)).cast("bigint"))
-                .repartition("load_day", F.pmod(F.xxhash64("product_id"), F.lit(8)))
+                .hint("rebalance", "load_month")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load_day", "batch")
+                .partitionBy("load_month", "batch")
                 .parquet(out_path)
             )
         rows.unpersist()
@@ -186,7 +186,7 @@ def start_dedup(
 
 def _emitted(spark: SparkSession, out_path: str) -> DataFrame:
     sinks.make_folder(spark, out_path)
-    return spark.read.schema(f"{SCHEMAS['price_store']}, load_day date, batch bigint").parquet(out_path)
+    return spark.read.schema(f"{SCHEMAS['price_store']}, load_month string, batch bigint").parquet(out_path)
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
