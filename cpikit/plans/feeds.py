@@ -16,7 +16,7 @@ from cpikit.session import cut_lineage, work_path
 from cpikit.sources import feed_files as ff
 from cpikit.sources import sinks
 from cpikit.sources.feed_codec import REQUIRED
-from cpikit.sources.tables import read_table, readable_table, spread
+from cpikit.sources.tables import read_table, readable_table
 
 log = logging.getLogger(__name__)
 
@@ -25,8 +25,7 @@ log = logging.getLogger(__name__)
 
 
 def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows for jobs that read them once, spread over all cores when the scan is narrow."""
-    return spread(read_table(spark, data_dir, "feed_rows"))
+    return read_table(spark, data_dir, "feed_rows")
 
 
 def clean_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,7 +118,7 @@ def feed_vs_store_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "feed_files"))
+    return read_table(spark, data_dir, "feed_files")
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,19 +169,19 @@ def file_status(parsed: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_once(_csv_files(spark, data_dir))
-
-
-def parse_once(files: DataFrame) -> DataFrame:
-    """Parse the files' CSV text once, written to the checkpoint folder for the later steps."""
-    return cut_lineage(ff.parsed(files), "parsed_feed_files")
+def parse_and_clean(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse and clean the files' CSV text in one pass, written once: ``(status per file, cleaned prices)``."""
+    rows = cleaning.annotate(ff.parsed(files))
+    # The status rows (record_no 0) pass through cleaning.
+    rows = rows.withColumn("reject_reason", F.when(F.col("record_no") > 0, F.col("reject_reason")))
+    staged = cut_lineage(cleaning.kept(rows, ["file_id", "path", "status", "records", "record_no"]), "feed_file_prices")
+    cleaned = staged.where(F.col("record_no") > 0).drop("status", "records", "record_no")
+    return file_status(staged, cleaned), cleaned
 
 
 def feed_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered CSV file: processed or skipped, records found and kept."""
-    parsed = _parsed_csv(spark, data_dir)
-    return file_status(parsed, clean_records(ff.records(parsed)))
+    return parse_and_clean(_csv_files(spark, data_dir))[0]
 
 
 def summary_frame(status: DataFrame) -> DataFrame:
@@ -234,16 +233,15 @@ def consolidate_feed_directory(
 
     ``data_dir`` holds the product and category tables.
     """
-    return consolidate(spark, spread(ff.read_feed_directory(spark, directory)), data_dir, output_dir)
+    return consolidate(spark, ff.read_feed_directory(spark, directory), data_dir, output_dir)
 
 
 def consolidate(spark: SparkSession, files: DataFrame, data_dir: str, output_dir: str | None) -> DataFrame:
     """The consolidation run over a DataFrame of delivered files (``file_id, path, content``...)."""
     readable_table(spark, data_dir, "product_catalog")
     categories = readable_table(spark, data_dir, "category_tree")
-    parsed = parse_once(files)
-    cleaned = clean_records(ff.records(parsed))
-    status = cut_lineage(file_status(parsed, cleaned), "feed_file_status")
+    status, cleaned = parse_and_clean(files)
+    status = cut_lineage(status, "feed_file_status")
     summary = summarise(status)
     log.info("consolidate: %d files, %d processed, %d price rows kept",
              summary["files"], summary["processed"], summary["kept"])
@@ -270,8 +268,7 @@ def files_to_cpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     when no file yields rows or no category joins.
     """
     files = _csv_files(spark, data_dir)
-    parsed = _parsed_csv(spark, data_dir)
-    prices = clean_records(ff.records(parsed)).join(newest_deliveries(files).select("file_id"), "file_id", "left_semi")
+    prices = parse_and_clean(files)[1].join(newest_deliveries(files).select("file_id"), "file_id", "left_semi")
     if prices.isEmpty():
         raise ValueError("no delivered file yields a usable price row")
     categories = read_table(spark, data_dir, "category_tree")
@@ -296,7 +293,7 @@ def transcode_feed_directory(
     spark: SparkSession, directory: str, output_dir: str, target_encoding: str = "utf-8"
 ) -> DataFrame:
     """As :func:`transcode_feed_files`, for a folder of delivered ``*.csv`` files."""
-    return transcode(spread(ff.read_feed_directory(spark, directory)), output_dir, target_encoding)
+    return transcode(ff.read_feed_directory(spark, directory), output_dir, target_encoding)
 
 
 def refuse_name_clashes(files: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 This module runs inside Python workers (through ``mapInPandas``), one
 delivered file at a time, so it imports only the standard library, pandas
-and (for writing files) pyarrow, and is shipped to executors by value.  Everything else about the
+and pyarrow, and is shipped to executors by value.  Everything else about the
 files - which ones to read, grouping, cleaning, joins - stays in Spark.
 """
 
@@ -13,13 +13,21 @@ import csv
 import io
 import os
 import re
+import sys
 import uuid
+from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
 
 BOM = b"\xef\xbb\xbf"
 REQUIRED = ("product_id", "category_id", "name", "price", "change_date")
+#: Parsed rows handed to Spark at a time.
+ROWS_AT_ONCE = 20_000
 _LONE_CR = re.compile(r"\r(?!\n)")
+#: The 3,755 most frequent Chinese characters of GB2312.
+_FREQUENT = re.compile(rb"[\xb0-\xd7][\xa1-\xfe]")
 
 
 def decode(content: bytes | None) -> tuple[str, bool, bool, str]:
@@ -54,15 +62,16 @@ def header_line(text: str) -> str:
     return first[:-1] if first.endswith("\r") else first
 
 
-def parse(text: str) -> tuple[str, list[dict]]:
-    """Parse headered CSV text into ``(status, records)``.
+def parse(text: str) -> tuple[str, Iterator[tuple]]:
+    """Parse headered CSV text into ``(status, records)``; a record holds the ``REQUIRED`` fields in order.
 
     Fields bind to header names, so column order and extra columns do not
-    matter.  Quoted fields may hold commas, doubled quotes and line breaks.
-    Empty fields become None.  ``status`` is ``empty`` without a data
-    record, ``missing_column`` when a required column is absent (or the text
-    is not CSV at all) and ``processed`` otherwise.
+    matter.  Quoted fields may hold commas, doubled quotes and line breaks,
+    and may be of any length.  Empty fields become None.  ``status`` is
+    ``empty`` without a data record, ``missing_column`` when a required column
+    is absent and ``processed`` otherwise.
     """
+    csv.field_size_limit(sys.maxsize)
     # Records end at LF or CRLF only: a lone CR is field text, so hide it from
     # the csv module (which would end a record there) behind a character the
     # text does not contain, and put it back in the fields.
@@ -70,41 +79,47 @@ def parse(text: str) -> tuple[str, list[dict]]:
     if _LONE_CR.search(text):
         mark = next(chr(c) for c in range(0xF0000, 0x10FFFF) if chr(c) not in text)
         text = _LONE_CR.sub(mark, text)
-    try:
-        rows = [r for r in csv.reader(io.StringIO(text, newline=""), strict=False) if r]
-    except csv.Error:
-        return "missing_column", []
-    if mark is not None:
-        rows = [[f.replace(mark, "\r") for f in r] for r in rows]
-    if len(rows) < 2:
-        return "empty", []
-    header = rows[0]
-    if not all(name in header for name in REQUIRED):
-        return "missing_column", []
-    pos = {name: header.index(name) for name in REQUIRED}
-    records = []
-    for fields in rows[1:]:
-        rec = {}
-        for name, i in pos.items():
-            value = fields[i] if i < len(fields) else None
-            rec[name] = value if value else None
-        records.append(rec)
-    return "processed", records
+    rows = filter(None, csv.reader(io.StringIO(text, newline="")))
+    header, first = next(rows, None), next(rows, None)
+    if first is None:
+        return "empty", iter(())
+    if not set(REQUIRED) <= set(header):
+        return "missing_column", iter(())
+    places = [header.index(name) for name in REQUIRED]
+
+    def value(fields: list[str], place: int) -> str | None:
+        field = fields[place] if place < len(fields) else ""
+        return (field.replace(mark, "\r") if mark else field) or None
+
+    return "processed", (tuple(value(fields, i) for i in places) for fields in chain([first], rows))
 
 
 def parse_batches(batches):
-    """``mapInPandas`` body: per file one status row (record_no 0) and its records."""
-    csv.field_size_limit(1 << 30)
-    cols = ["file_id", "path", "status", "records", "record_no", *REQUIRED]
-    for pdf in batches:
-        out = []
-        for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-            _, _, _, text = decode(content)
-            status, records = parse(text)
-            out.append((file_id, path, status, len(records), 0) + (None,) * len(REQUIRED))
-            for n, rec in enumerate(records, start=1):
-                out.append((file_id, path, None, None, n) + tuple(rec[c] for c in REQUIRED))
-        yield pd.DataFrame.from_records(out, columns=cols)
+    """``mapInArrow`` body: the records of each file, then its status row (record_no 0).
+
+    Rows leave in batches of ``ROWS_AT_ONCE``, so a long file is never held as a
+    whole list of records.
+    """
+    rows = []
+    for batch in batches:
+        for file_id, path, content in zip(*batch.columns):
+            key = file_id.as_py(), path.as_py()
+            status, records = parse(decode(content.as_py())[3])
+            number = 0
+            for number, record in enumerate(records, start=1):
+                rows.append((*key, None, None, number, *record))
+                if len(rows) == ROWS_AT_ONCE:
+                    yield _parsed_batch(rows)
+                    rows = []
+            rows.append((*key, status, number, 0, *[None] * len(REQUIRED)))
+    if rows:
+        yield _parsed_batch(rows)
+
+
+def _parsed_batch(rows: list[tuple]) -> pa.RecordBatch:
+    types = pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), *[pa.string()] * len(REQUIRED)
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+    return pa.RecordBatch.from_arrays(columns, ["file_id", "path", "status", "records", "record_no", *REQUIRED])
 
 
 def facts_batches(batches):
@@ -131,14 +146,15 @@ def decode_batches(batches):
         yield pd.DataFrame.from_records(out, columns=cols)
 
 
-def _filesystem(output_dir: str):
-    from urllib.parse import urlparse
-
+def _filesystem(location: str):
+    """The file system of a path or URI, and the path on it."""
     from pyarrow import fs
 
-    if output_dir.startswith("file:"):
-        output_dir = urlparse(output_dir).path
-    return fs.FileSystem.from_uri(output_dir)
+    if location.startswith("file:"):
+        location = "/" + location.removeprefix("file:").lstrip("/")
+    if location.startswith("/"):
+        return fs.LocalFileSystem(), location
+    return fs.FileSystem.from_uri(location)
 
 
 def _holds(filesystem, target: str, data: bytes) -> bool:
@@ -183,38 +199,63 @@ def write_batches_to(output_dir: str, target_encoding: str = "utf-8"):
     return run
 
 
+def guess_encoding(prefix: bytes) -> tuple[str | None, float]:
+    """``(encoding, confidence)`` from the first bytes of a file; the last character may be cut.
+
+    Text that decodes as UTF-8 is the surer the more multi-byte characters it
+    has.  Otherwise the confidence in GB18030 is the share of two-byte
+    characters that lie in the block of the most frequent Chinese characters.
+    """
+    if not prefix:
+        return None, 0.0
+    if prefix.isascii():
+        return "ascii", 1.0
+    try:
+        text = codecs.getincrementaldecoder("utf-8")().decode(prefix)
+        return "utf-8", 1.0 - 0.5 ** sum(not c.isascii() for c in text)
+    except UnicodeDecodeError:
+        pairs = re.findall(rb"[\x80-\xff][\x30-\xff]?", prefix)
+        return "gb18030", sum(bool(_FREQUENT.fullmatch(pair)) for pair in pairs) / len(pairs)
+
+
 def guess_batches_with(sample_bytes: int, min_confidence: float, fallback: str):
     """``mapInPandas`` body factory: statistical guess from a prefix of each file."""
 
     def run(batches):
-        try:
-            from charset_normalizer import from_bytes
-        except ImportError:
-            from_bytes = None
         for pdf in batches:
             out = []
             for file_id, path, content in zip(pdf["file_id"], pdf["path"], pdf["content"]):
-                prefix = bytes(content or b"")[:sample_bytes]
-                guess, confidence = None, 0.0
-                if from_bytes is not None and prefix:
-                    best = from_bytes(prefix).best()
-                    if best is not None:
-                        guess, confidence = best.encoding, 1.0 - float(best.chaos)
-                elif prefix:
-                    try:
-                        prefix.decode("ascii")
-                        guess, confidence = "ascii", 1.0
-                    except UnicodeDecodeError:
-                        guess, confidence = None, 0.0
-                if guess:
-                    try:
-                        guess = codecs.lookup(guess).name
-                    except LookupError:
-                        pass
-                accepted = guess if guess and confidence > min_confidence else fallback
-                out.append((file_id, path, guess, float(confidence), accepted))
+                guess, confidence = guess_encoding(bytes(content or b"")[:sample_bytes])
+                out.append((file_id, path, guess, confidence, guess if confidence > min_confidence else fallback))
             yield pd.DataFrame.from_records(
                 out, columns=["file_id", "path", "guess", "confidence", "encoding"]
             )
 
     return run
+
+
+def list_batches(batches):
+    """``mapInArrow`` body: path, modification time and length of every ``*.csv`` file of each folder."""
+    from pyarrow import fs
+
+    for batch in batches:
+        for folder in batch.column(0).to_pylist():
+            filesystem, root = _filesystem(folder)
+            found = filesystem.get_file_info(fs.FileSelector(root))
+            found = [f for f in found if f.is_file and f.base_name.lower().endswith(".csv")]
+            columns = [
+                pa.array([f"{folder.rstrip('/')}/{f.base_name}" for f in found], pa.string()),
+                pa.array([f.mtime_ns // 1000 for f in found], pa.int64()),
+                pa.array([f.size for f in found], pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["path", "micros", "length"])
+
+
+def content_batches(batches):
+    """``mapInArrow`` body: add the bytes of the file at ``path``, one file at a time."""
+    for batch in batches:
+        for i, path in enumerate(batch.column("path").to_pylist()):
+            filesystem, name = _filesystem(path)
+            with filesystem.open_input_stream(name) as stream:
+                content = pa.array([stream.read()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])

@@ -91,17 +91,3 @@ def preview(df: DataFrame, n: int = 3, order_by: list[str] | None = None) -> Dat
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work, only when the scan is narrow.
-
-    A large table already scans as many tasks as it has splits, and then this
-    returns ``df`` unchanged (no shuffle).  A table stored as a few large
-    row groups scans as a few tasks; for those a round-robin repartition lets
-    parsing and decoding use every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

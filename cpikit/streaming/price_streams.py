@@ -44,11 +44,16 @@ def start_daily_sums(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Maintain per-date, per-category sums and counts in a month-partitioned table."""
+    """Maintain per-date, per-category sums and counts in a month-partitioned table.
+
+    A batch writes one file for each month it touches: a month has at most one
+    row per day and category, so one task can hold it.
+    """
     sums = agg.daily_sums(stream)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch_by_month(batch.select(*SUM_COLUMNS), table_path, batch_id)
+        by_month = batch.select(*SUM_COLUMNS).repartition(F.date_format("date", "yyyy-MM"))
+        sinks.write_batch_by_month(by_month, table_path, batch_id)
 
     writer = sums.writeStream.outputMode("update").foreachBatch(upsert)
     return run(writer, checkpoint, available_now, processing_time)

@@ -91,3 +91,15 @@ def test_guess_by_prefix(spark, tmp_path):
     assert got[1]["encoding"] == "utf-8"
     assert got[2]["encoding"] in ("gb18030", "gbk", "gb2312")
     assert got[3]["encoding"] == "gb18030" and got[3]["guess"] is None
+
+
+def test_guess_survives_a_cut_character_and_doubts_noise():
+    # Made-up text and bytes.
+    from cpikit.sources.feed_codec import guess_encoding
+
+    text = "东北大米五公斤装特价促销" * 5
+    for encoding, name in (("utf-8", "utf-8"), ("gbk", "gb18030")):
+        guess, confidence = guess_encoding(text.encode(encoding)[:-1])
+        assert guess == name and confidence > 0.7
+    assert guess_encoding(b"plain") == ("ascii", 1.0)
+    assert guess_encoding(bytes(range(0x80, 0x100)) * 4)[1] < 0.7

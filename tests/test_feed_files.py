@@ -189,8 +189,25 @@ def test_lone_carriage_return_stays_in_the_field():
 
     status, recs = parse(HEADER + "\r\n001,010101,a\rb,3,2026-01-01\r\n002,010101,\"q\r\nx\",4,2026-01-02\n")
     assert status == "processed"
-    assert [r["name"] for r in recs] == ["a\rb", "q\r\nx"]
-    assert parse("product_id\rcategory_id\rname") == ("empty", [])
+    assert [name for _, _, name, _, _ in recs] == ["a\rb", "q\r\nx"]
+    status, recs = parse("product_id\rcategory_id\rname")
+    assert (status, list(recs)) == ("empty", [])
+
+
+def test_long_fields_and_long_files_are_parsed_whole(spark):
+    # Made-up price lists: one name of 3 MB, and more records than leave the parser at once.
+    from cpikit.sources import feed_files as ff
+    from cpikit.sources.feed_codec import ROWS_AT_ONCE
+
+    name, count = "x" * 3_000_000, 2 * ROWS_AT_ONCE + 5
+    long_field = f"{HEADER}\n001,010101,{name},3,2026-01-01\n".encode()
+    long_file = (HEADER + "\n" + "002,010101,y,3,2026-01-01\n" * count).encode()
+    files = spark.createDataFrame([(1, "a.csv", long_field), (2, "b.csv", long_file)], "file_id long, path string, content binary")
+    parsed = ff.parsed(files)
+    assert {r["file_id"]: r["records"] for r in ff.statuses(parsed).collect()} == {1: 1, 2: count}
+    records = ff.records(parsed)
+    assert records.where("file_id = 1").first()["name"] == name
+    assert records.where("file_id = 2").select("record_no").distinct().count() == count
 
 
 def test_files_to_cpi_monthly_equals_index_over_newest_files(spark):
@@ -218,14 +235,16 @@ def test_read_feed_directory_matches_the_table_shape(spark, tmp_path):
     folder.mkdir()
     for f in _files()[:12]:
         (folder / os.path.basename(f["path"])).write_bytes(f["content"])
+    for name in ("_b.csv", ".c.csv"):
+        (folder / name).write_bytes((HEADER + "\n012,010101,z,1,2026-01-09\n").encode())
     files = ff.read_feed_directory(spark, str(folder))
     assert files.columns == ["file_id", "path", "modified", "length", "content"]
     names = sorted(os.path.basename(r["path"]) for r in files.collect())
     # Every CSV file is listed, the zero-byte one included; .txt is not a CSV file.
-    want = sorted(os.path.basename(f["path"]) for f in _files()[:12] if f["path"].lower().endswith(".csv"))
-    assert names == want
+    want = [os.path.basename(f["path"]) for f in _files()[:12] if f["path"].lower().endswith(".csv")]
+    assert names == sorted([*want, "_b.csv", ".c.csv"])
     recs = ff.records(ff.parsed(files)).collect()
-    assert {r["product_id"] for r in recs} >= {"001", "002", "003", "010"}
+    assert {r["product_id"] for r in recs} >= {"001", "002", "003", "010", "012"}
     statuses = {os.path.basename(r["path"]): r["status"] for r in ff.statuses(ff.parsed(files)).collect()}
     assert statuses["empty.csv"] == "empty" and statuses["UPPER.CSV"] == "processed"
 

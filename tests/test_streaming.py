@@ -56,6 +56,8 @@ def test_daily_sums_survive_restart(spark, tmp_path):
     got = [tuple(r) for r in price_streams.read_daily_sums(spark, table).collect()]
     want = [tuple(r) for r in agg.daily_sums(_all_rows(spark)).collect()]
     assert_same_rows(got, want, "sums")
+    parts = list((tmp_path / "sums").glob("month=*/batch=*/*.parquet"))
+    assert len(parts) == len({part.parent for part in parts})  # one file per month and batch
     compacted = price_streams.compact_daily_sums(spark, table, str(tmp_path / "compact"))
     assert_same_rows([tuple(r) for r in compacted.collect()], want, "compacted sums")
 
