@@ -109,8 +109,34 @@ def test_feed_ingest_replaces_older_deliveries(spark, tmp_path):
     want = [tuple(r) for r in feeds.loaded_store(all_rows).collect()]
     assert_same_rows(got, want, "ingest")
     assert [r[0] for r in got] == ["f2"]
-    compacted = feed_streams.compact_feed_store(spark, table, str(tmp_path / "compact"))
-    assert_same_rows([tuple(r) for r in compacted.collect()], want, "compacted store")
+
+
+def test_compacted_feed_store_takes_further_deliveries(spark, tmp_path):
+    # Made-up deliveries: a newer one before the store is compacted, an older and another newer one after it.
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    seen = []
+
+    def deliver(name, price, day):
+        rows = [(name, 1, "1", "A", "a", price, "2025-06-01", None, T(2025, 6, day))] * 2  # repeated rows stay
+        path = os.path.join(landing, f"arrival-{len(seen):03d}")
+        spark.createDataFrame(rows, SCHEMAS["feed_rows"]).coalesce(1).write.parquet(path)
+        drain(feed_streams.start_feed_ingest(read_arrivals(spark, landing + "/*", "feed_rows", 1), table, ckpt))
+        seen.extend(rows)
+
+    def check(df):
+        want = feeds.loaded_store(spark.createDataFrame(seen, SCHEMAS["feed_rows"]))
+        assert_same_rows([tuple(r) for r in df.collect()], [tuple(r) for r in want.collect()], "store")
+
+    deliver("f1", "1", 5)
+    deliver("f1", "2", 6)
+    deliver("f2", "3", 5)
+    for _ in range(2):
+        check(feed_streams.compact_feed_store(spark, table))
+        assert spark.read.parquet(f"{table}/rows").count() == 4  # superseded rows are gone
+    deliver("f1", "4", 4)
+    check(feed_streams.read_feed_store(spark, table))
+    deliver("f1", "5", 7)
+    check(feed_streams.read_feed_store(spark, table))
 
 
 def test_replayed_batch_rewrites_instead_of_duplicating(spark, tmp_path):
