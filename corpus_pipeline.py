@@ -17,8 +17,8 @@ def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep one document of each group whose five-word shingles agree by 80 percent or more."""
+    return near_duplicates.keep_one_of_each(docs, width=5)
 
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
-    grouped = near_duplicates.group(read(spark, data_dir, "documents"))
+    grouped = near_duplicates.group(read(spark, data_dir, "documents"), width=2)
     return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents by SetSketch registers.
 
-A document is the set of its two-word shingles.  Its sketch holds, for each of
+A document is the set of its shingles, runs of ``width`` words.  Its sketch holds, for each of
 ``REGISTERS`` hash functions, the smallest hash of the set, truncated to an
 exponentially spaced level.  Sketches of parts merge by taking the larger levels,
 and two sets agree in a register about as often as their Jaccard similarity says.
@@ -52,10 +52,10 @@ _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _FACTORS = np.random.default_rng(11).integers(0, 1 << 62, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
-    """For each text the sorted distinct hashes of its two-word shingles.
+def shingle_sets(texts: pa.Array, width: int = 2) -> list[np.ndarray]:
+    """For each text the sorted distinct hashes of its shingles of ``width`` words.
 
-    A text with a single word has that word as its only shingle.
+    A text with fewer words has all of them together as its only shingle.
     """
     data, starts = text_buffer(texts)
     sets, first = [], 0
@@ -75,10 +75,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
         closes[inner - 1] = word[inner - 1]
         begin = np.flatnonzero(opens)
         words = hasher.between(hasher.prefixes(part), begin, np.flatnonzero(closes) + 1)
-        pairs = mix(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])
+        runs = [words]  # hashes of the runs of 1, 2, ... words from each word on
+        for more in range(1, width):
+            runs.append(mix(runs[-1][:-1] * np.uint64(0x9E3779B97F4A7C15) + words[more:]))
         bounds = np.searchsorted(begin, own)
         for a, b in zip(bounds, bounds[1:]):
-            sets.append(np.unique(pairs[a : b - 1]) if b - a > 1 else words[a:b])
+            length = min(width, b - a)
+            sets.append(np.unique(runs[length - 1][a : b - length + 1]) if length else words[a:b])
         first = last
     return sets
 
@@ -104,9 +107,9 @@ def _bands(levels: np.ndarray) -> np.ndarray:
 SKETCH_SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print", pa.int64()), ("bands", pa.list_(pa.int64()))])
 
 
-def _sketch_batches(batches):
+def _sketch_batches(batches, width: int):
     for batch in batches:
-        sets = shingle_sets(batch.column(1))
+        sets = shingle_sets(batch.column(1), width)
         full = [s for s in sets if len(s)]
         bands = iter(_bands(registers(full)) if full else ())
         columns = [
@@ -118,9 +121,9 @@ def _sketch_batches(batches):
         yield pa.RecordBatch.from_arrays(columns, schema=SKETCH_SCHEMA)
 
 
-def _set_batches(batches):
+def _set_batches(batches, width: int):
     for batch in batches:
-        sets = shingle_sets(batch.column(1))
+        sets = shingle_sets(batch.column(1), width)
         levels = registers(sets) if sets else np.empty((0, REGISTERS), np.uint16)
         columns = [
             batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary()), pa.array([row.tobytes() for row in levels], pa.binary()),
@@ -236,10 +239,10 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def group(documents: DataFrame, text: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_shingles and component_id."""
+def group(documents: DataFrame, text: str = "text", width: int = 2) -> DataFrame:
+    """One row per document: doc_id, n_shingles and component_id, by shingles of ``width`` words."""
     whole = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
-    sketches = cut_lineage(whole.mapInArrow(_sketch_batches, "doc_id long, n_shingles long, print long, bands array<long>"), "sketches")
+    sketches = cut_lineage(whole.mapInArrow(lambda batches: _sketch_batches(batches, width), "doc_id long, n_shingles long, print long, bands array<long>"), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("id"))
     classes = cut_lineage(classes, "classes")
     firsts = sketches.join(classes.select("id", "n_shingles"), (F.col("doc_id") == F.col("id")) & (sketches.n_shingles == classes.n_shingles))
@@ -248,7 +251,7 @@ def group(documents: DataFrame, text: str = "text") -> DataFrame:
     entries = cut_lineage(entries.join(shared.where("times > 1"), F.col("band") == F.col("_band")).drop("_band", "times"), "band-entries")
     involved = entries.select(F.col("id").alias("_id")).distinct()
     members = whole.join(involved, F.col("doc_id") == F.col("_id")).select("doc_id", "text")
-    sets = cut_lineage(members.mapInArrow(_set_batches, "id long, shingles binary, levels binary, bands binary"), "shingle-sets")
+    sets = cut_lineage(members.mapInArrow(lambda batches: _set_batches(batches, width), "id long, shingles binary, levels binary, bands binary"), "shingle-sets")
     links = _pivot_links(entries, sets)
     links = links.union(_remaining_links(entries, components(links), sets))
     named = components(links).withColumnsRenamed({"id": "_member"})
@@ -259,7 +262,7 @@ def group(documents: DataFrame, text: str = "text") -> DataFrame:
     return joined.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def keep_one_of_each(documents: DataFrame) -> DataFrame:
+def keep_one_of_each(documents: DataFrame, width: int = 2) -> DataFrame:
     """The documents without the near duplicates of one with a smaller doc_id."""
-    kept = group(documents).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    kept = group(documents, width=width).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
