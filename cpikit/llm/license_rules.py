@@ -4,7 +4,8 @@ Each entry reads: label, keywords, patterns from the most to the least
 specific.  Patterns are regular expressions over lower-case words joined by
 single spaces, so punctuation, line breaks and capitals never matter:
 "Apache License, Version 2.0" is ``apache license version 2 0``.  A text is
-searched for an entry's patterns only if it holds one of the keywords.
+searched for an entry's patterns only if it holds one of the keywords as a whole
+word, so every text that a pattern matches must hold one.
 """
 
 #: label, keywords, patterns.
@@ -14,18 +15,18 @@ SIGNATURES = [
     ("apache", "apache", ["licensed under the apache license", "apache license", "apache software license"]),
     ("mit", "mit|permission", ["permission is hereby granted free of charge to any person obtaining a copy of this software", "(?:released|licensed|distributed|available) under the(?: terms of the)? mit licen[sc]e", "spdx license identifier mit", "opensource org licenses mit", "the mit licen[sc]e", "mit licen[sc]e", "mit licensed"]),
     ("mit-0", "mit", ["mit no attribution", "spdx license identifier mit 0"]),
-    ("agpl-3.0", "affero|agpl", ["gnu affero general public license(?: as published by the free software foundation)?(?: either)? version 3", "agpl(?: v)? ?3(?: 0)?", "spdx license identifier agpl 3 0(?: only| or later)?", "www gnu org licenses agpl 3 0"]),
+    ("agpl-3.0", "affero|agpl|agpl3", ["gnu affero general public license(?: as published by the free software foundation)?(?: either)? version 3", "agpl(?: v)? ?3(?: 0)?", "spdx license identifier agpl 3 0(?: only| or later)?", "www gnu org licenses agpl 3 0"]),
     ("agpl", "affero|agpl", ["gnu affero general public license", "affero general public license", "agpl"]),
-    ("lgpl-3.0", "lesser|lgpl", ["gnu lesser general public license(?: as published by the free software foundation)?(?: either)? version 3", "lgpl(?: v)? ?3(?: 0)?", "spdx license identifier lgpl 3 0(?: only| or later)?", "www gnu org licenses lgpl 3 0"]),
-    ("lgpl-2.1", "lesser|lgpl", ["gnu lesser general public license(?: as published by the free software foundation)?(?: either)? version 2 1", "lgpl(?: v)? ?2 1", "spdx license identifier lgpl 2 1(?: only| or later)?", "www gnu org licenses old licenses lgpl 2 1"]),
+    ("lgpl-3.0", "lesser|lgpl|lgpl3", ["gnu lesser general public license(?: as published by the free software foundation)?(?: either)? version 3", "lgpl(?: v)? ?3(?: 0)?", "spdx license identifier lgpl 3 0(?: only| or later)?", "www gnu org licenses lgpl 3 0"]),
+    ("lgpl-2.1", "lesser|lgpl|lgpl2", ["gnu lesser general public license(?: as published by the free software foundation)?(?: either)? version 2 1", "lgpl(?: v)? ?2 1", "spdx license identifier lgpl 2 1(?: only| or later)?", "www gnu org licenses old licenses lgpl 2 1"]),
     ("lgpl-2.0", "library|lgpl", ["gnu library general public license(?: as published by the free software foundation)?(?: either)? version 2", "spdx license identifier lgpl 2 0(?: only| or later)?"]),
     ("lgpl", "lesser|lgpl", ["gnu lesser general public license", "lgpl"]),
-    ("gpl-3.0", "gnu|gpl", ["gnu general public license(?: as published by the free software foundation)?(?: either)? version 3", "gnu gpl(?: version| v)? ?3", "gpl(?: version| v)? ?3(?: 0)?", "gplv3", "spdx license identifier gpl 3 0(?: only| or later)?", "www gnu org licenses gpl 3 0"]),
-    ("gpl-2.0", "gnu|gpl", ["gnu general public license(?: as published by the free software foundation)?(?: either)? version 2", "gnu gpl(?: version| v)? ?2", "gpl(?: version| v)? ?2(?: 0)?", "gplv2", "spdx license identifier gpl 2 0(?: only| or later)?", "www gnu org licenses old licenses gpl 2 0"]),
+    ("gpl-3.0", "gnu|gpl|gpl3|gplv3", ["gnu general public license(?: as published by the free software foundation)?(?: either)? version 3", "gnu gpl(?: version| v)? ?3", "gpl(?: version| v)? ?3(?: 0)?", "gplv3", "spdx license identifier gpl 3 0(?: only| or later)?", "www gnu org licenses gpl 3 0"]),
+    ("gpl-2.0", "gnu|gpl|gpl2|gplv2", ["gnu general public license(?: as published by the free software foundation)?(?: either)? version 2", "gnu gpl(?: version| v)? ?2", "gpl(?: version| v)? ?2(?: 0)?", "gplv2", "spdx license identifier gpl 2 0(?: only| or later)?", "www gnu org licenses old licenses gpl 2 0"]),
     ("gpl", "gnu|gpl", ["gnu general public license", "gnu public license", "gnu gpl", "www gnu org licenses", "licensed under the gpl", "gpl licensed"]),
     ("gfdl", "documentation|gfdl", ["gnu free documentation license(?: version 1 [123])?", "gfdl", "spdx license identifier gfdl 1 [123]"]),
-    ("bsd-3-clause", "bsd|redistribution", ["neither the name of .{1,80}? nor the names of its contributors may be used to endorse", "(?:3|three) clause bsd", "bsd 3 clause", "(?:new|modified|revised) bsd license", "spdx license identifier bsd 3 clause", "opensource org licenses bsd 3 clause"]),
-    ("bsd-2-clause", "bsd", ["(?:2|two) clause bsd", "bsd 2 clause", "(?:simplified|freebsd) (?:bsd )?license", "spdx license identifier bsd 2 clause", "opensource org licenses bsd 2 clause"]),
+    ("bsd-3-clause", "bsd|redistribution|endorse", ["neither the name of .{1,80}? nor the names of its contributors may be used to endorse", "(?:3|three) clause bsd", "bsd 3 clause", "(?:new|modified|revised) bsd license", "spdx license identifier bsd 3 clause", "opensource org licenses bsd 3 clause"]),
+    ("bsd-2-clause", "bsd|freebsd|simplified", ["(?:2|two) clause bsd", "bsd 2 clause", "(?:simplified|freebsd) (?:bsd )?license", "spdx license identifier bsd 2 clause", "opensource org licenses bsd 2 clause"]),
     ("bsd-4-clause", "bsd|advertising", ["(?:4|four) clause bsd", "bsd 4 clause", "original bsd license", "all advertising materials mentioning features or use of this software"]),
     ("bsd-0-clause", "bsd|0bsd", ["zero clause bsd", "bsd zero clause", "0bsd"]),
     ("bsd", "bsd|redistribution", ["redistribution and use in source and binary forms with or without modification are permitted", "bsd style license", "bsd license", "bsd licensed"]),
@@ -44,7 +45,7 @@ SIGNATURES = [
     ("unlicense", "unlicense|unencumbered", ["this is free and unencumbered software released into the public domain", "the unlicense", "unlicense org", "spdx license identifier unlicense"]),
     ("wtfpl", "wtfpl|fuck", ["do what the fuck you want to public license", "wtfpl"]),
     ("artistic-2.0", "artistic", ["artistic license(?: version)? ?2(?: 0)?", "spdx license identifier artistic 2 0"]),
-    ("artistic-1.0", "artistic", ["artistic license(?: version)? ?1(?: 0)?", "artistic license", "same terms as perl itself"]),
+    ("artistic-1.0", "artistic|perl", ["artistic license(?: version)? ?1(?: 0)?", "artistic license", "same terms as perl itself"]),
     ("python-2.0", "python|psf", ["python software foundation license(?: version)?(?: 2)?", "psf license(?: agreement)?", "spdx license identifier python 2 0"]),
     ("php-3.01", "php", ["php license(?: version)?(?: 3(?: 0)?1?)?", "www php net license"]),
     ("ruby", "ruby", ["ruby license", "same terms as ruby"]),
@@ -52,7 +53,7 @@ SIGNATURES = [
     ("postgresql", "postgresql", ["postgresql license", "spdx license identifier postgresql"]),
     ("ms-pl", "microsoft|ms", ["microsoft public license", "ms pl license", "spdx license identifier ms pl"]),
     ("ms-rl", "microsoft|ms", ["microsoft reciprocal license", "spdx license identifier ms rl"]),
-    ("eupl-1.2", "eupl|european", ["european union public licen[sc]e(?: version| v)?(?: ?1 2)?", "eupl(?: v)?(?: ?1 2)?"]),
+    ("eupl-1.2", "eupl|eupl1|european", ["european union public licen[sc]e(?: version| v)?(?: ?1 2)?", "eupl(?: v)?(?: ?1 2)?"]),
     ("ecl-2.0", "educational", ["educational community license(?: version)?(?: 2 0)?"]),
     ("afl-3.0", "academic", ["academic free license(?: version| v)?(?: ?3 0)?"]),
     ("osl-3.0", "open", ["open software license(?: version| v)?(?: ?3 0)?"]),
@@ -60,7 +61,7 @@ SIGNATURES = [
     ("ofl-1.1", "sil|ofl", ["sil open font license(?: version)?(?: 1 1)?", "ofl 1 1", "scripts sil org ofl"]),
     ("upl-1.0", "upl|universal", ["universal permissive license(?: version| v)?(?: ?1 0)?", "spdx license identifier upl 1 0"]),
     ("sspl-1.0", "sspl|server", ["server side public license(?: version| v)?(?: ?1)?", "sspl(?: 1 0)?"]),
-    ("busl-1.1", "business", ["business source license(?: version)?(?: 1 1)?", "spdx license identifier busl 1 1"]),
+    ("busl-1.1", "business|busl", ["business source license(?: version)?(?: 1 1)?", "spdx license identifier busl 1 1"]),
     ("elastic-2.0", "elastic", ["elastic license(?: version| v)?(?: ?2 0)?", "elastic license"]),
     ("commons-clause", "commons", ["commons clause license condition(?: v1 0)?", "commons clause"]),
     ("json", "evil", ["the software shall be used for good not evil"]),
@@ -84,7 +85,7 @@ SIGNATURES = [
     ("openrail", "openrail|rail", ["bigscience (?:open)?rail(?: m)? license", "creativeml openrail(?: m)?", "openrail(?: m)?"]),
     ("llama-community", "llama", ["llama [23](?: [0-9])? community license(?: agreement)?"]),
     ("public-domain", "public", ["dedicated to the public domain", "released (?:in)?to the public domain", "placed in the public domain", "is in the public domain"]),
-    ("proprietary", "proprietary|confidential|reserved", ["proprietary and confidential", "unauthorized copying of this file via any medium is strictly prohibited", "all rights reserved", "confidential and proprietary"]),
+    ("proprietary", "proprietary|confidential|reserved|unauthorized", ["proprietary and confidential", "unauthorized copying of this file via any medium is strictly prohibited", "all rights reserved", "confidential and proprietary"]),
     ("unknown-license", "licensed|license|licence", ["licensed under the following licen[sc]e", "see the license file", "see license txt", "see the accompanying license"]),
 ]
 

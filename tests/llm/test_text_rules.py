@@ -93,6 +93,30 @@ def test_nested_detections_leave_the_stronger():
     assert sum(len(patterns) for _, _, patterns in license_scan.SIGNATURES) > 200
 
 
+def spellings(pattern):
+    """Every text that a licence pattern matches, with one word for a free stretch."""
+    pattern = pattern.replace(".{1,80}?", "x").replace("[0-9]", "1")
+    choice = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\](\??)|([^()\]])(\?)", pattern)
+    if not choice:
+        return [pattern]
+    group, _, letters, _, letter, _ = choice.groups()
+    options = group.split("|") if group is not None else list(letters or letter)
+    options += [""] * choice[0].endswith("?")
+    return [text for option in options for text in spellings(pattern[: choice.start()] + option + pattern[choice.end() :])]
+
+
+def test_every_license_pattern_passes_its_keywords():
+    scanner = license_scan.Scanner()
+    for (label, gate, compiled), (_, _, patterns) in zip(scanner.rules, license_scan.SIGNATURES):
+        for rule, pattern in zip(compiled, patterns):
+            for text in spellings(pattern):
+                joined = f" {text} ".encode()
+                assert rule.search(joined), (label, text)
+                assert any(word in joined for word in gate) and scanner.any_keyword.search(joined), (label, text)
+    for text, label in [(b"Released under the GPLv3.", "gpl-3.0"), (b"GPLv2", "gpl-2.0"), (b"the FreeBSD license", "bsd-2-clause")]:
+        assert [d[0] for d in scanner.scan(text)[3]] == [label]
+
+
 def test_token_counts_equal_the_tokenizer(spark, odd_documents):
     tokenizers = pytest.importorskip("tokenizers")
     pytest.importorskip("ahocorasick")
