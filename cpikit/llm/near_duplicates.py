@@ -263,6 +263,14 @@ def group(documents: DataFrame, text: str = "text", width: int = 2) -> DataFrame
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 2) -> DataFrame:
-    """The documents without the near duplicates of one with a smaller doc_id."""
-    kept = group(documents, width=width).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    """Of each group of near duplicates the document with the smallest doc_id.
+
+    Rows are grouped by a number of their own, so a doc_id may be null or repeated.
+    A document without a doc_id comes after all that have one.
+    """
+    rows = cut_lineage(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    grouped = group(rows.select(F.col("_row").alias("doc_id"), "text"), width=width).withColumnRenamed("doc_id", "_member")
+    members = rows.select("_row", "doc_id").join(grouped, F.col("_row") == F.col("_member"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first["_row"].alias("_kept"))
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")

@@ -69,3 +69,10 @@ def test_pipeline_keeps_texts_alike_only_in_word_pairs(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [0, 1]
     short = spark.createDataFrame([(0, "a b c"), (1, "A b  c"), (2, "a b"), (3, "a b c d e"), (4, "")], "doc_id long, text string")
     check(short, width=5)
+
+
+def test_documents_without_an_id_of_their_own(spark):
+    rows = [(None, "only here"), (None, "a b c"), (7, "a b c"), (None, "d e f"), (None, "D e f"), (5, "g h"), (5, "i j"), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id, (r.text or "").lower()) for r in near_duplicates.keep_one_of_each(docs).collect()), key=str)
+    assert kept == sorted([(None, "only here"), (7, "a b c"), (None, "d e f"), (5, "g h"), (5, "i j"), (None, ""), (None, "")], key=str)
