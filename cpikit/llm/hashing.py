@@ -45,3 +45,30 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.empty(0, dtype=np.uint8)
     return data[starts[0] : starts[-1]], starts - starts[0]
+
+
+def word_hashes(texts: pa.Array, chunk: int = 1 << 20):
+    """Yield (first text, bounds, hashes) for runs of whole texts of about ``chunk`` bytes.
+
+    ``hashes`` holds one hash per word, the longest runs of bytes other than ASCII
+    white space.  The words of the n-th text of the run are ``bounds[n]`` to
+    ``bounds[n + 1]``.
+    """
+    data, starts = text_buffer(texts)
+    blank = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+    hasher, first = None, 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + chunk, side="right")) - 1)
+        part, own = data[starts[first] : starts[last]], starts[first : last + 1] - starts[first]
+        if hasher is None or len(hasher.powers) <= len(part):
+            hasher = Hasher(max(chunk, len(part)))
+        # A blank between any two texts keeps their words apart.
+        word = np.zeros(len(part) + last - first + 1, dtype=bool)
+        shift = np.repeat(np.arange(1, last - first + 1), np.diff(own))
+        word[np.arange(len(part)) + shift] = ~blank[part]
+        change = np.flatnonzero(word[1:] != word[:-1]) + 1
+        begin, end = change[::2], change[1::2]
+        text = np.searchsorted(own[1:] + np.arange(1, last - first + 1), begin, side="left")
+        hashes = hasher.between(hasher.prefixes(part), begin - text - 1, end - text - 1)
+        yield first, np.searchsorted(text, np.arange(last - first + 1)), hashes
+        first = last

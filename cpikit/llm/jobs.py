@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpikit.llm import hamming_search, license_scan, main_text, near_duplicates, packing, quality_rules, repeated_spans, source_mix, token_counts, web_archive
+from cpikit.llm import hamming_search, license_scan, main_text, near_duplicates, packing, quality_rules, ranked_search, repeated_spans, shared_passages, source_mix, token_counts, vector_codes, web_archive
 from cpikit.llm.common import read
-from cpikit.session import work_path
+from cpikit.session import cut_lineage, work_path
 
 
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,24 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract(read(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code and error of every embedding, with the error of all that share its label."""
+    codes, codebooks = vector_codes.compress(read(spark, data_dir, "embeddings"), carry=("label",))
+    codes = cut_lineage(codes, "vector-codes")
+    totals = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(totals, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"), "label")
+
+
+def remove_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the windows of 35 words that occur twice or more."""
+    cut = shared_passages.remove_shared(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=10)
