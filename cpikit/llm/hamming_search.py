@@ -1,7 +1,7 @@
 """Exact nearest neighbours of binary codes by incremental multi-index hashing.
 
-A vector's code has one bit per dimension, set where the value is positive.  A
-code is cut into segments of 16 bits, each with its own table.  If two codes
+A vector's code has one bit per dimension, set where the value is positive, and is
+filled up to whole 64-bit words.  Vectors shorter than others have no further bits set.  A code is cut into segments of 16 bits, each with its own table.  If two codes
 differ in fewer than (r + 1) bits per segment on average, some segment differs in
 at most r.  So a query looks up all segment values within radius r = 0, 1, 2, ...
 and stops once its k-th best distance, checked on whole codes, is below
@@ -24,20 +24,26 @@ from pyspark.sql import functions as F
 
 from cpikit.session import cut_lineage
 
-BITS = 64
+WORD_BITS = 64
 SEGMENT_BITS = 16
-SEGMENTS = BITS // SEGMENT_BITS
 #: Codes in a block; a task holds one block of rows and one of queries.
 BLOCK = 500_000
 #: Blocks of rows to make at least, so that small tables use every core.
 MIN_BLOCKS = 12
+MAX_TASKS = 10_000
 
 
 def sign_codes(vectors: DataFrame, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
-    """Rows (id, code): bit i is set where dimension i, of the first 64, is positive."""
-    bits = F.transform(F.slice(vector, 1, BITS), lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
-    code = F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total.bitwiseOR(bit))
-    return vectors.where(F.size(vector) > 0).select(F.col(key).cast("long").alias("id"), code.alias("code"))
+    """Rows (id, code): a bit of the binary code is set where the dimension is positive."""
+    kept = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where(F.size("vector") > 0)
+    longest = kept.agg(F.max(F.size("vector"))).first()[0] or 1
+
+    def word(first: int):
+        bit = lambda x, i: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))
+        total = F.aggregate(F.transform(F.slice("vector", first, WORD_BITS), bit), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b))
+        return F.unhex(F.lpad(F.hex(total), WORD_BITS // 4, "0"))
+
+    return kept.select("id", F.concat(*[word(first) for first in range(1, longest + 1, WORD_BITS)]).alias("code"))
 
 
 def _smallest_ids(codes: DataFrame, k: int) -> DataFrame:
@@ -68,38 +74,46 @@ class SegmentTables:
                 hit = np.flatnonzero(count)
                 found += [order[a : a + n] for a, n in zip(low[hit], count[hit])]
             seen = np.unique(np.concatenate(found))
-            distances = np.bitwise_count(self.codes[seen] ^ code).astype(np.int64)
+            distances = np.bitwise_count(self.codes[seen] ^ code).sum(axis=1, dtype=np.int64)
             best = np.lexsort((self.ids[seen], distances))[:k]
-            if len(best) == min(k, len(self.ids)) and (len(best) == 0 or distances[best[-1]] < SEGMENTS * (radius + 1)):
+            if len(best) == min(k, len(self.ids)) and (len(best) == 0 or distances[best[-1]] < len(values) * (radius + 1)):
                 break
         return distances[best], self.ids[seen[best]]
 
 
+def words_of(codes: pa.ChunkedArray) -> np.ndarray:
+    """The codes as rows of 64-bit words."""
+    joined = np.frombuffer(b"".join(codes.to_pylist()), dtype=">u8").astype(np.uint64)
+    return joined.reshape(len(codes), -1)
+
+
 def segments_of(codes: np.ndarray) -> list[np.ndarray]:
-    return [((codes >> np.uint64(SEGMENT_BITS * s)) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64) for s in range(SEGMENTS)]
+    """The values of each segment, for one code or for rows of them."""
+    shifts = range(0, WORD_BITS, SEGMENT_BITS)
+    return [((codes[..., word] >> np.uint64(s)) & np.uint64((1 << SEGMENT_BITS) - 1)).astype(np.int64) for word in range(codes.shape[-1]) for s in shifts]
 
 
 _VALUES = np.arange(1 << SEGMENT_BITS)
 #: Segment values by number of set bits: the changes that lead to each radius.
 MASKS = [_VALUES[np.bitwise_count(_VALUES) == radius] for radius in range(SEGMENT_BITS + 1)]
-RESULT = "query_code long, id long, distance int"
+RESULT = "query_code binary, id long, distance int"
 
 
 def _search_blocks(k: int):
     def run(rows: Iterator[pa.RecordBatch], queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, asked = pa.Table.from_batches(rows), pa.Table.from_batches(queries)
         if index.num_rows and asked.num_rows:
-            tables = SegmentTables(index["code"].to_numpy().view(np.uint64), index["id"].to_numpy())
-            for code in asked["code"].to_numpy():
-                distances, ids = tables.nearest(np.int64(code).view(np.uint64), k)
+            tables = SegmentTables(words_of(index["code"]), index["id"].to_numpy())
+            for code, words in zip(asked["code"].to_pylist(), words_of(asked["code"])):
+                distances, ids = tables.nearest(words, k)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(ids), code)), pa.array(ids), pa.array(distances.astype(np.int32))], ["query_code", "id", "distance"]
+                    [pa.array([code] * len(ids), pa.binary()), pa.array(ids), pa.array(distances.astype(np.int32))], ["query_code", "id", "distance"]
                 )
 
     return lambda rows, queries: pa.Table.from_batches([*run(rows.to_batches(), queries.to_batches())], EMPTY)
 
 
-EMPTY = pa.schema([("query_code", pa.int64()), ("id", pa.int64()), ("distance", pa.int32())])
+EMPTY = pa.schema([("query_code", pa.binary()), ("id", pa.int64()), ("distance", pa.int32())])
 
 
 def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -114,7 +128,10 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = index.select("id", "code", F.pmod(F.xxhash64("id"), F.lit(row_blocks)).cast("int").alias("rows"), every(query_blocks).alias("asks"))
     right = asked.select("code", every(row_blocks).alias("rows"), F.pmod(F.xxhash64("code"), F.lit(query_blocks)).cast("int").alias("asks"))
-    found = left.groupBy("rows", "asks").cogroup(right.groupBy("rows", "asks")).applyInArrow(_search_blocks(k + 1), RESULT)
+    # A given number of partitions keeps the small blocks of small tables from ending up in one task.
+    place, tasks = ["rows", "asks"], min(row_blocks * query_blocks, MAX_TASKS)
+    left, right = (df.repartition(tasks, *place).groupBy(*place) for df in (left, right))
+    found = left.cogroup(right).applyInArrow(_search_blocks(k + 1), RESULT)
     by_code = Window.partitionBy("query_code").orderBy("distance", "id")
     best = found.withColumn("n", F.row_number().over(by_code)).where(F.col("n") <= k + 1).drop("n")
     others = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query_code")).join(best, "query_code").where("query_id != id")

@@ -6,11 +6,18 @@ single spaces, so punctuation, line breaks and capitals never matter:
 "Apache License, Version 2.0" is ``apache license version 2 0``.  A text is
 searched for an entry's patterns only if it holds one of the keywords as a whole
 word, so every text that a pattern matches must hold one.
+
+Short names that plain text may hold by chance ("sent to cc by Anna", "EPL 2-0") count only
+next to a word about licences.
 """
 
+#: What may stand before a short name, and after it.
+BEFORE = "(?:under|under the|licen[sc]e|licen[sc]ed|terms of|terms of the) "
+AFTER = " licen[sc]ed?"
+
 #: label, keywords, patterns.
 SIGNATURES = [
-    ("apache-2.0", "apache", ["licensed under the apache license version 2(?: 0)?", "apache license version 2(?: 0)?", "apache(?: software)? license 2 0", "apache 2(?: 0)?", "spdx license identifier apache 2 0", "www apache org licenses license 2 0"]),
+    ("apache-2.0", "apache", ["licensed under the apache license version 2(?: 0)?", "apache license version 2(?: 0)?", "apache(?: software)? license 2 0", BEFORE + "apache 2(?: 0)?", "apache 2(?: 0)?" + AFTER, "spdx license identifier apache 2 0", "www apache org licenses license 2 0"]),
     ("apache-1.1", "apache", ["apache software license version 1 1", "spdx license identifier apache 1 1", "www apache org licenses license 1 1"]),
     ("apache", "apache", ["licensed under the apache license", "apache license", "apache software license"]),
     ("mit", "mit|permission", ["permission is hereby granted free of charge to any person obtaining a copy of this software", "(?:released|licensed|distributed|available) under the(?: terms of the)? mit licen[sc]e", "spdx license identifier mit", "opensource org licenses mit", "the mit licen[sc]e", "mit licen[sc]e", "mit licensed"]),
@@ -30,18 +37,18 @@ SIGNATURES = [
     ("bsd-4-clause", "bsd|advertising", ["(?:4|four) clause bsd", "bsd 4 clause", "original bsd license", "all advertising materials mentioning features or use of this software"]),
     ("bsd-0-clause", "bsd|0bsd", ["zero clause bsd", "bsd zero clause", "0bsd"]),
     ("bsd", "bsd|redistribution", ["redistribution and use in source and binary forms with or without modification are permitted", "bsd style license", "bsd license", "bsd licensed"]),
-    ("mpl-2.0", "mozilla|mpl", ["mozilla public license(?: version| v)? ?2(?: 0)?", "mpl 2 0", "spdx license identifier mpl 2 0", "mozilla org mpl 2 0"]),
-    ("mpl-1.1", "mozilla|mpl", ["mozilla public license(?: version| v)? ?1 1", "mpl 1 1", "spdx license identifier mpl 1 1"]),
+    ("mpl-2.0", "mozilla|mpl", ["mozilla public license(?: version| v)? ?2(?: 0)?", BEFORE + "mpl 2 0", "mpl 2 0" + AFTER, "spdx license identifier mpl 2 0", "mozilla org mpl 2 0"]),
+    ("mpl-1.1", "mozilla|mpl", ["mozilla public license(?: version| v)? ?1 1", BEFORE + "mpl 1 1", "mpl 1 1" + AFTER, "spdx license identifier mpl 1 1"]),
     ("mpl", "mozilla", ["mozilla public license"]),
-    ("epl-2.0", "eclipse|epl", ["eclipse public license(?: version| v)? ?2(?: 0)?", "epl 2 0", "www eclipse org legal epl 2 0"]),
-    ("epl-1.0", "eclipse|epl", ["eclipse public license(?: version| v)? ?1(?: 0)?", "epl 1 0", "www eclipse org legal epl v10"]),
+    ("epl-2.0", "eclipse|epl", ["eclipse public license(?: version| v)? ?2(?: 0)?", BEFORE + "epl 2 0", "epl 2 0" + AFTER, "spdx license identifier epl 2 0", "www eclipse org legal epl 2 0"]),
+    ("epl-1.0", "eclipse|epl", ["eclipse public license(?: version| v)? ?1(?: 0)?", BEFORE + "epl 1 0", "epl 1 0" + AFTER, "spdx license identifier epl 1 0", "www eclipse org legal epl v10"]),
     ("epl", "eclipse", ["eclipse public license"]),
     ("cddl-1.0", "cddl|distribution", ["common development and distribution license(?: version)? ?1 0", "cddl 1 0"]),
     ("cddl", "cddl|distribution", ["common development and distribution license", "cddl"]),
     ("cpl-1.0", "common", ["common public license(?: version)?(?: 1 0)?"]),
     ("isc", "isc|permission", ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "the isc license", "isc license", "spdx license identifier isc", "opensource org licenses isc"]),
     ("zlib", "zlib|altered", ["altered source versions must be plainly marked as such", "zlib libpng license", "zlib license", "spdx license identifier zlib"]),
-    ("boost-1.0", "boost|bsl", ["boost software license(?: version)? ?1 0", "boost software license", "bsl 1 0", "www boost org license 1 0"]),
+    ("boost-1.0", "boost|bsl", ["boost software license(?: version)? ?1 0", "boost software license", BEFORE + "bsl 1 0", "bsl 1 0" + AFTER, "www boost org license 1 0"]),
     ("unlicense", "unlicense|unencumbered", ["this is free and unencumbered software released into the public domain", "the unlicense", "unlicense org", "spdx license identifier unlicense"]),
     ("wtfpl", "wtfpl|fuck", ["do what the fuck you want to public license", "wtfpl"]),
     ("artistic-2.0", "artistic", ["artistic license(?: version)? ?2(?: 0)?", "spdx license identifier artistic 2 0"]),
@@ -76,7 +83,7 @@ SIGNATURES = [
     ("cc-by-nc", "cc|creativecommons|attribution", ["cc by nc(?: [1234] [05])?", "creativecommons org licenses by nc(?: [1234] [05])?", "creative commons attribution non ?commercial(?: [1234] [05])?", "attribution non ?commercial(?: [1234] [05])?"]),
     ("cc-by-nd", "cc|creativecommons|attribution", ["cc by nd(?: [1234] [05])?", "creativecommons org licenses by nd(?: [1234] [05])?", "attribution no ?deriv(?:ative)?s?(?: works)?(?: [1234] [05])?"]),
     ("cc-by-sa", "cc|creativecommons|attribution", ["cc by sa(?: [1234] [05])?", "creativecommons org licenses by sa(?: [1234] [05])?", "creative commons attribution share ?alike(?: [1234] [05])?", "attribution share ?alike(?: [1234] [05])?"]),
-    ("cc-by", "cc|creativecommons|creative", ["cc by(?: [1234] [05])?", "creativecommons org licenses by(?: [1234] [05])?", "creative commons attribution(?: [1234] [05])?"]),
+    ("cc-by", "cc|creativecommons|creative", ["cc by [1234] [05]", BEFORE + "cc by", "cc by" + AFTER, "creativecommons org licenses by(?: [1234] [05])?", "creative commons attribution(?: [1234] [05])?"]),
     ("cc", "creativecommons|creative", ["licensed under a creative commons license", "creative commons licen[sc]e", "creativecommons org licenses"]),
     ("odbl-1.0", "odbl|database", ["open (?:data commons open )?database license(?: odbl)?(?: v1 0)?", "odbl(?: 1 0)?", "opendatacommons org licenses odbl"]),
     ("odc-by-1.0", "odc|commons", ["open data commons attribution license(?: v1 0)?", "odc by(?: 1 0)?"]),

@@ -22,8 +22,8 @@ from cpikit.llm.page_layouts import Layouts
 TRAINING_PAGES = 1500
 HIDDEN = 12
 EPOCHS = 5
-#: Blocks read at a time in one direction; pages of similar length go together.
-PAGES_AT_ONCE = 64
+#: Blocks read at a time, counting each page as long as the longest; pages of similar length go together.
+BLOCKS_AT_ONCE = 16_384
 
 
 def _sigmoid(x):
@@ -68,8 +68,11 @@ class BlockLabeller:
         """For each page, given as rows of block features, which blocks are main text."""
         labels: list = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]))
-        for first in range(0, len(order), PAGES_AT_ONCE):
-            some = order[first : first + PAGES_AT_ONCE]
+        while order:
+            some = [order.pop()]  # the longest one left
+            room = BLOCKS_AT_ONCE // len(pages[some[0]])
+            while order and len(some) < room:
+                some.append(order.pop())
             x, mask = stack([pages[i] for i in some])
             states = np.concatenate([self._read("f", x, mask), self._read("b", x, mask)], axis=2)
             wanted = self._logits(x, states) > 0
@@ -102,6 +105,8 @@ class BlockLabeller:
 
 def stack(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Pages side by side as (time, page, feature), and where there is a block."""
+    if len(pages) == 1:
+        return pages[0][:, None], np.ones((len(pages[0]), 1), dtype=bool)
     lengths = np.array([len(page) for page in pages])
     x = np.zeros((lengths.max(), len(pages), WIDTH), np.float32)
     for column, page in enumerate(pages):
@@ -135,19 +140,27 @@ def train(n_pages: int = TRAINING_PAGES, seed: int = 1) -> BlockLabeller:
     return labeller
 
 
-def texts_of(labeller: BlockLabeller, pages: list[str], paths: dict) -> list[str]:
-    """The main text of each page, blocks joined by line breaks."""
-    blocks = [blocks_of(page) for page in pages]
-    labels = labeller.label([features(page, paths) for page in blocks])
-    return ["\n".join(block[0] for block, main in zip(page, wanted) if main) for page, wanted in zip(blocks, labels)]
+def texts_of(labeller: BlockLabeller, pages, paths: dict):
+    """Yield the main text of each page, blocks joined by line breaks; a group of pages is held at a time."""
+    blocks, size = [], 0
+
+    def finished():
+        labels = labeller.label([features(page, paths) for page in blocks])
+        return ["\n".join(block[0] for block, main in zip(page, wanted) if main) for page, wanted in zip(blocks, labels)]
+
+    for page in pages:
+        blocks.append(blocks_of(page))
+        size += len(blocks[-1])
+        if size >= BLOCKS_AT_ONCE:
+            yield from finished()
+            blocks, size = [], 0
+    yield from finished()
 
 
 def _text_batches(labeller: BlockLabeller):
     def run(batches):
         for batch in batches:
-            texts, paths = [], {}
-            for first in range(0, batch.num_rows, 1000):
-                texts += texts_of(labeller, [html or "" for html in batch.column(2)[first : first + 1000].to_pylist()], paths)
+            texts = [*texts_of(labeller, (html.as_py() or "" for html in batch.column(2)), {})]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     return run

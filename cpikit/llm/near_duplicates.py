@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from cpikit.llm.common import returning_memory
 from cpikit.llm.hashing import Hasher, mix, text_buffer
 from cpikit.session import cut_lineage
 
@@ -242,7 +243,7 @@ def components(links: DataFrame) -> DataFrame:
 def group(documents: DataFrame, text: str = "text", width: int = 2) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, by shingles of ``width`` words."""
     whole = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("text"))
-    sketches = cut_lineage(whole.mapInArrow(lambda batches: _sketch_batches(batches, width), "doc_id long, n_shingles long, print long, bands array<long>"), "sketches")
+    sketches = cut_lineage(whole.mapInArrow(returning_memory(lambda batches: _sketch_batches(batches, width)), "doc_id long, n_shingles long, print long, bands array<long>"), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("print", "n_shingles").agg(F.min("doc_id").alias("id"))
     classes = cut_lineage(classes, "classes")
     firsts = sketches.join(classes.select("id", "n_shingles"), (F.col("doc_id") == F.col("id")) & (sketches.n_shingles == classes.n_shingles))
@@ -251,7 +252,7 @@ def group(documents: DataFrame, text: str = "text", width: int = 2) -> DataFrame
     entries = cut_lineage(entries.join(shared.where("times > 1"), F.col("band") == F.col("_band")).drop("_band", "times"), "band-entries")
     involved = entries.select(F.col("id").alias("_id")).distinct()
     members = whole.join(involved, F.col("doc_id") == F.col("_id")).select("doc_id", "text")
-    sets = cut_lineage(members.mapInArrow(lambda batches: _set_batches(batches, width), "id long, shingles binary, levels binary, bands binary"), "shingle-sets")
+    sets = cut_lineage(members.mapInArrow(returning_memory(lambda batches: _set_batches(batches, width)), "id long, shingles binary, levels binary, bands binary"), "shingle-sets")
     links = _pivot_links(entries, sets)
     links = links.union(_remaining_links(entries, components(links), sets))
     named = components(links).withColumnsRenamed({"id": "_member"})

@@ -24,6 +24,7 @@ may be short.  A null text is an empty one and packs as its end mark alone.
 from __future__ import annotations
 
 import base64
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cpikit.llm.common import running_total
+from cpikit.llm.common import returning_memory, running_total
 from cpikit.session import cut_lineage
 
 CAPACITY = 2048
@@ -45,6 +46,11 @@ GROUPS = 1024
 #: How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Text that the vocabulary's tokenizer turns into one special token, and its id.
+SPECIAL_TEXT, SPECIAL_ID = "<|endoftext|>", 50256
+#: Runs of white space too long for the splitting pattern, which looks back over all of them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
+
 
 def load_ranks(path: str) -> dict[bytes, int]:
     """The byte strings of a rank file and their ids."""
@@ -52,6 +58,24 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """Ids of the whole text.
+
+    Long blank runs are merged by themselves: all but the last character if a word
+    follows, as that one belongs to the word.
+    """
+    ids: list[int] = []
+    for number, part in enumerate(text.split(SPECIAL_TEXT)):
+        ids += [SPECIAL_ID] if number else []
+        at = 0
+        for run in LONG_BLANK.finditer(part):
+            end = run.end() - (run.end() < len(part))
+            ids += encoding.encode_ordinary(part[at : run.start()]) + encoding._encode_single_piece(part[run.start() : end])
+            at = end
+        ids += encoding.encode_ordinary(part[at:] if at else part)
+    return ids
+
+
 def _piece_batches(ranks: dict[bytes, int], capacity: int):
     def run(batches):
         import tiktoken
@@ -60,7 +84,7 @@ def _piece_batches(ranks: dict[bytes, int], capacity: int):
         for batch in batches:
             rows = {name: [] for name in PIECE_SCHEMA.names}
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), END], dtype="<u4")
                 starts = [0, *range(len(ids) % capacity or capacity, len(ids), capacity)]
                 for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows["doc_id"].append(doc_id.as_py())
@@ -84,7 +108,7 @@ def pieces(documents: DataFrame, ranks: dict[bytes, int], capacity: int = CAPACI
     ``ids`` holds the token ids as little-endian unsigned 32-bit numbers.
     """
     whole = documents.select(F.col("doc_id").cast("long"), F.col(text).cast("string").alias("text"))
-    return whole.mapInArrow(_piece_batches(ranks, capacity), "doc_id long, piece int, start long, length long, ids binary")
+    return whole.mapInArrow(returning_memory(_piece_batches(ranks, capacity)), "doc_id long, piece int, start long, length long, ids binary")
 
 
 class Plan:

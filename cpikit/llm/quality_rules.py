@@ -30,6 +30,10 @@ BOILERPLATE = (
 MIN_KEPT_SHARE = 0.6
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
+#: Marks that end a sentence, in Latin, Greek, Chinese, Hindi, Urdu, Arabic, Armenian, Amharic, Burmese and Khmer.
+STOPS = ".!?:;…。！？；।॥۔؟։።፧။"
+#: What may follow such a mark at the end of a line.
+CLOSERS = " \t\r\f\x0b\u00a0\u2009\u202f\u3000\"'”’»›)*]）」』】》"
 #: Lines shorter than this many words may end without punctuation (titles, list items).
 OPEN_LINE_WORDS = 12
 
@@ -47,7 +51,7 @@ def line_passes(measured: Column) -> Column:
     shouting = (words >= 4) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
     monotone = (words >= 10) & (F.size(F.array_distinct(measured["words"])) * 4 < words)
     notice = (words <= 20) & line.rlike(BOILERPLATE)
-    unfinished = (words >= OPEN_LINE_WORDS) & ~F.substring(line, -8, 8).rlike(r"[.!?:;…。！？][\"'”’»)\]*]*\s*$")
+    unfinished = (words >= OPEN_LINE_WORDS) & ~F.lit(STOPS).contains(F.substring(F.rtrim(line, F.lit(CLOSERS)), -1, 1))
     return (words == 0) | ~(strewn | navigation | shouting | unfinished | monotone | notice)
 
 

@@ -22,12 +22,11 @@ cross documents.  A null text is an empty one.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cpikit.llm.common import WORD, numbered
+from cpikit.llm.common import WORD, numbered, returning_memory
 from cpikit.llm.hashing import Hasher, text_buffer
 from cpikit.session import cut_lineage
 
@@ -155,8 +154,8 @@ def _window_batches(batches):
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "single", "hash"])
 
 
-def _cut_batches(batches):
-    """Remove the bytes that the listed windows cover."""
+def _cut_batches(batches, whole_characters: bool):
+    """Remove the bytes that the listed windows cover, and if asked the characters that this cuts in two."""
     for batch in batches:
         rows = {"n_bytes": [], "n_removed": [], "n_spans": [], "kept_bytes": []}
         for text, runs in zip(batch.column(batch.num_columns - 2), batch.column(batch.num_columns - 1)):
@@ -174,7 +173,10 @@ def _cut_batches(batches):
                 for a, b in zip(first, last):
                     keep[a:b] = False
                 kept = data[keep]
-            for name, value in zip(rows, (len(data), len(data) - len(kept), spans, kept.tobytes())):
+            left = kept.tobytes()
+            if whole_characters:
+                left = left.decode("utf-8", "ignore").encode()
+            for name, value in zip(rows, (len(data), len(data) - len(kept), spans, left)):
                 rows[name].append(value)
         columns = [*batch.columns[:-2], *(pa.array(v, pa.binary() if n == "kept_bytes" else pa.int64()) for n, v in rows.items())]
         yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], *rows])
@@ -188,7 +190,7 @@ def repeated_runs(keyed: DataFrame) -> DataFrame:
     this join and the caller's.
     """
     place = ["key", "start", "windows"]
-    runs = keyed.select("key", "text").mapInArrow(_run_batches, "key long, start long, windows int, gram long, whole long")
+    runs = keyed.select("key", "text").mapInArrow(returning_memory(_run_batches), "key long, start long, windows int, gram long, whole long")
     runs = cut_lineage(runs, "window-runs")
     grams = runs.groupBy(F.col("gram").alias("_gram")).agg(
         F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("differ")
@@ -210,22 +212,24 @@ def repeated_runs(keyed: DataFrame) -> DataFrame:
     def contexts(some: DataFrame) -> DataFrame:
         run = F.struct("gram", "one.start", "one.windows", (F.col("times") == 1).alias("single"))
         listed = some.groupBy(F.col("one.key").alias("_key")).agg(F.collect_list(run).alias("runs"))
-        return keyed.join(listed, F.col("key") == F.col("_key")).mapInArrow(_context_batches, schema)
+        return keyed.join(listed, F.col("key") == F.col("_key")).mapInArrow(returning_memory(_context_batches), schema)
 
     small = contexts(sized.where("not large")).repartition("gram").sortWithinPartitions("gram")
-    edges = small.mapInArrow(_small_group_batches, "key long, start long, windows int")
+    edges = small.mapInArrow(returning_memory(_small_group_batches), "key long, start long, windows int")
     found = tied.where("not differ").select(place).union(equal.select(place)).union(edges)
     if not sized.where("large").isEmpty():
-        windows = contexts(sized.where("large")).mapInArrow(_window_batches, "key long, start long, single boolean, hash long")
+        windows = contexts(sized.where("large")).mapInArrow(returning_memory(_window_batches), "key long, start long, single boolean, hash long")
         windows = cut_lineage(windows, "windows")
         twice = windows.groupBy(F.col("hash").alias("_hash")).agg(F.count("*").alias("times")).where("times > 1")
         found = found.union(windows.where("single").join(twice, F.col("hash") == F.col("_hash")).select("key", "start", F.lit(1).alias("windows")))
     return found
 
 
-def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Every row with its columns, n_bytes, n_removed, n_spans and ``kept_bytes`` in place of the text.
 
+    With ``whole_characters``, characters cut in half at the end of a string go too.
+
     Rows are told apart by doc_id and text; rows equal in both are copies of
     each other, so all their windows are repeated.
     """
@@ -238,23 +242,19 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     joined = whole.join(spans, F.col("key") == F.col("_key"), "left").select(*others, "text", "runs")
     made = joined.select(*others).schema.simpleString().removeprefix("struct<").removesuffix(">")
-    cut = joined.mapInArrow(_cut_batches, f"{made}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
+    body = returning_memory(lambda batches: _cut_batches(batches, whole_characters))
+    cut = joined.mapInArrow(body, f"{made}, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     return cut.toDF(*[name for name in names if name != text], "n_bytes", "n_removed", "n_spans", "kept_bytes")
 
 
 def keep_first_hand_text(documents: DataFrame) -> DataFrame:
     """The documents without their repeated strings, with the input's columns.
 
-    Characters cut in half at the end of a string go too.  Documents of which no
-    word is left are dropped.
+    Documents of which no word is left are dropped.
     """
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: data.decode("utf-8", "ignore"))
-
     plain, names = numbered(documents)
     place = {name: f"in_{i}" for i, name in enumerate(names)}
-    cut = remove_repeats(plain.withColumnsRenamed({place["doc_id"]: "doc_id", place["text"]: "text"}))
-    left = cut.withColumn("text", decoded("kept_bytes")).where(F.col("text").rlike(WORD))
+    cut = remove_repeats(plain.withColumnsRenamed({place["doc_id"]: "doc_id", place["text"]: "text"}), whole_characters=True)
+    left = cut.withColumn("text", F.col("kept_bytes").cast("string")).where(F.col("text").rlike(WORD))
     made = {"text": F.col("text"), "doc_id": F.col("doc_id"), "n_chars": F.length("text").cast("long")}
     return left.select([made.get(name, F.col(place[name])).alias(name) for name in names])

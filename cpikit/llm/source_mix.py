@@ -57,15 +57,18 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_e
 
 def mix(documents: DataFrame, text: str = "text", seed: int = SEED) -> DataFrame:
     """Per document: doc_id, source, size, source_size, target and ``epochs``, the times it is taken."""
-    sizes = cut_lineage(
-        documents.select(
-            F.col("doc_id").cast("long"),
-            F.col("source").cast("string"),
-            word_count(text).alias("size"),
-            F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
-        ),
-        "document-sizes",
+    sizes = documents.select(
+        F.col("doc_id").cast("long"),
+        F.col("source").cast("string"),
+        word_count(text).alias("size"),
+        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
     )
+    return _with_epochs(sizes)
+
+
+def _with_epochs(sizes: DataFrame) -> DataFrame:
+    """Replace ``draw``, the random key of rows (doc_id, source, size, draw), by target and epochs."""
+    sizes = cut_lineage(sizes, "document-sizes")
     targets = source_targets(sizes)
     placed = running_total(sizes, "source", "size", ["draw", "doc_id"], "before")
     named = targets.withColumnRenamed("source", "_source")
@@ -80,12 +83,20 @@ def mix(documents: DataFrame, text: str = "text", seed: int = SEED) -> DataFrame
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, with the input's columns.
 
-    Rows that share a doc_id are all taken as often as the most taken of them.
+    Documents are told apart by a hash of all their columns, so a doc_id may be missing or
+    repeated.  Rows equal in every column are all taken as often as the most taken of them.
     """
     plain, names = numbered(documents)
-    taken = mix(documents).where("epochs > 0").groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
+    marked = plain.withColumn("_print", F.xxhash64(*plain.columns))
+    sizes = marked.select(
+        F.col("_print").alias("doc_id"),
+        F.col(f"in_{names.index('source')}").cast("string").alias("source"),
+        word_count(f"in_{names.index('text')}").alias("size"),
+        F.xxhash64("_print", F.lit(SEED)).alias("draw"),
+    )
+    taken = _with_epochs(sizes).where("epochs > 0").groupBy("doc_id").agg(F.max("epochs").alias("epochs"))
     return (
-        plain.join(taken, F.col(f"in_{names.index('doc_id')}").eqNullSafe(F.col("doc_id")))
+        marked.join(taken, F.col("_print") == F.col("doc_id"))
         .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("epochs"))))
         .select([F.col(f"in_{i}").alias(c) for i, c in enumerate(names)])
     )

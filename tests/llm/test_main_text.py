@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -68,3 +69,23 @@ def test_odd_pages(spark, labeller):
     assert rows[0] == rows[1] == rows[4] == rows[5] == "" and rows[7] == ("word " * 50_000).strip()
     assert main_text.extract(pages.limit(0), labeller).count() == 0
     assert [b[0] for b in page_blocks.blocks_of(html[3])] == ["a", "b & é c"]
+
+
+def test_nothing_is_lost_or_cut():
+    # Invented markup: elements without an end, formulas, and hidden ones that do end.
+    texts = lambda html: [b[0] for b in page_blocks.blocks_of(html)]
+    assert texts("<body><button>Menu<article><p>one</p><p>two</p></article></body>") == ["Menu", "one", "two"]
+    assert texts("<article><video src=x><p>one</p><video>gone</video><p>two</p></article>") == ["one", "two"]
+    assert texts("<p>so <math><mi>a</mi>=<mn>2</mn></math> holds</p><button>hidden</button>") == ["so a=2 holds"]
+    long = "word " * 100
+    one, two = (page_blocks.features(page_blocks.blocks_of(f"<p>{long}{end}</p>"), {}) for end in ("cookies", "holiday"))
+    assert (one != two).any()
+
+
+def test_huge_pages_need_little_memory(labeller):
+    cells, divs = "<table>" + "<tr><td>cell</td></tr>" * 100_000 + "</table>", "<div class=a>text" * 20_000 + "</p>" * 20_000
+    tracemalloc.start()
+    found = [*main_text.texts_of(labeller, [cells, divs, "<p>short</p>"], {})]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3 and most < 500e6

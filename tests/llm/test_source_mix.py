@@ -55,7 +55,13 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, schema)
     check(docs)
     assert source_mix.mix(docs.limit(0)).count() == 0
-    epochs = {r.doc_id: r.epochs for r in source_mix.mix(docs).collect()}
-    mixed = source_mix.mixed_documents(docs)
-    assert mixed.columns == docs.columns
-    assert mixed.count() == sum(epochs.values())
+    assert source_mix.mixed_documents(docs).columns == docs.columns
+
+
+def test_documents_without_ids_meet_their_target(spark):
+    # Invented texts of ten words each; most have no doc_id, some share one.
+    rows = [(None if i % 3 else 7, f"a{i} b c d e f g h i j", "ab"[i % 4 == 0], "x") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    want = plain_targets({"a": 3000, "b": 1000})
+    taken = {r.source: 10 * r["count"] for r in source_mix.mixed_documents(docs).groupBy("source").count().collect()}
+    assert all(abs(taken[source] - want[source]) <= 5 for source in want)

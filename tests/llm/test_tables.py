@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cpikit.llm import hamming_search, jobs, packing, web_archive
 from tests.conftest import data_dir
@@ -18,7 +19,6 @@ from tests.conftest import data_dir
 def check_packed(rows, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for r in rows:
         by_doc.setdefault(r.doc_id, []).append(r)
@@ -52,6 +52,16 @@ def test_packed_documents(spark):
         assert used <= least * 1.02 + 1
 
 
+def test_texts_that_are_hard_to_tokenise(spark):
+    # Invented texts: endless blanks, the tokenizer's special text, very long words.
+    blank = " " * 1_000_000
+    texts = [blank, blank + "word", "word" + blank, "a\n" + "\n" * 1_000_000 + "\nb c", "x" + "\u3000 \t" * 9000 + " y", "one<|endoftext|>two <|endoftext|>", "<|endoftext|>" + blank + "<|endoftext|> end", "a" * 50_000, None, ""]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    ranks = packing.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    packed = packing.pack(packing.pieces(docs, ranks).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "piece"])
+    check_packed(packed.collect(), dict(enumerate(texts)))
+
+
 def test_plan_fills_sequences():
     random.seed(1)
     for lengths in ([2048] * 5, [1] * 5000, [1025] * 7, [700] * 10, [], [random.randint(1, 2048) for _ in range(4000)]):
@@ -121,12 +131,15 @@ def test_loser_tree_merges():
 def test_nearest_codes(spark):
     vectors = spark.read.parquet(data_dir("sf0.001") + "/embeddings.parquet")
     hot = spark.createDataFrame([(i, [1.0] * 64) for i in range(5000, 5300)] + [(6000, None), (6001, []), (6002, [float("nan"), -1.0])], "vec_id long, embedding array<float>")
-    codes = hamming_search.sign_codes(vectors.select("vec_id", "embedding").unionByName(hot))
-    rows = {r.id: r.code for r in codes.collect()}
+    # Invented vectors that differ only behind the 64th dimension.
+    wide = spark.createDataFrame([(7000 + i, [1.0] * 64 + [float((i >> b) & 1) for b in range(7)]) for i in range(90)], "vec_id long, embedding array<float>")
+    codes = hamming_search.sign_codes(vectors.select("vec_id", "embedding").unionByName(hot).unionByName(wide))
+    rows = {r.id: int.from_bytes(r.code) for r in codes.collect()}
+    assert len({rows[7000 + i] for i in range(90)}) == 90
     got = {}
     for r in hamming_search.nearest(codes, codes.where("id % 100 = 0"), 7).collect():
         got.setdefault(r.query_id, []).append((r["rank"], r.distance, r.id))
     assert set(got) == {i for i in rows if i % 100 == 0}
     for query, found in got.items():
-        exact = sorted((((rows[query] ^ code) & (2**64 - 1)).bit_count(), i) for i, code in rows.items() if i != query)[:7]
+        exact = sorted(((rows[query] ^ code).bit_count(), i) for i, code in rows.items() if i != query)[:7]
         assert sorted(found) == [(n, d, i) for n, (d, i) in enumerate(exact, 1)]

@@ -70,6 +70,16 @@ def test_cleaning_drops_failed_lines_only(spark):
     assert quality_rules.clean(docs.limit(0)).count() == 0
 
 
+def test_line_ends_in_any_script(spark):
+    words = lambda n: " ".join(f"w{n}x{j}" for j in range(15))
+    # Invented prose: lines that end in many blanks, closing marks, or full stops of other scripts.
+    ends = ["." + " " * 30, '."' + ")" * 12, "।", "۔", "؟", "։", "።", "。", " \u3000 ."]
+    texts = ["\n".join(words(10 * i + n) + end for n in range(6)) for i, end in enumerate(ends)]
+    texts.append("\n".join(words(900 + n) for n in range(6)))
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.kept for r in quality_rules.judge(docs.drop("n_words")).collect()} == {i: i < len(ends) for i in range(len(texts))}
+
+
 def test_license_base_phrases(spark, odd_documents):
     stored = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -117,6 +127,22 @@ def test_every_license_pattern_passes_its_keywords():
         assert [d[0] for d in scanner.scan(text)[3]] == [label]
 
 
+def test_short_names_need_a_word_about_licences():
+    scan = license_scan.Scanner().scan
+    for text in (b"It was sent to cc by Anna.", b"They won the EPL 2-0 on Sunday.", b"We saw Apache 2 helicopters land."):
+        assert scan(text)[3] == []
+    for text, label in [(b"shared under CC BY", "cc-by"), (b"CC BY 4.0", "cc-by"), (b"licensed EPL 2.0", "epl-2.0"), (b"the Apache 2.0 licence", "apache-2.0")]:
+        assert [d[0] for d in scan(text)[3]] == [label]
+
+
+def test_keywords_change_no_label(spark):
+    gated, plain = license_scan.Scanner(), license_scan.Scanner()
+    plain.any_keyword = re.compile(b"")
+    plain.rules = [(label, [b" "], patterns) for label, _, patterns in plain.rules]
+    for r in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").select("text").collect():
+        assert gated.scan((r.text or "").encode()) == plain.scan((r.text or "").encode())
+
+
 def test_token_counts_equal_the_tokenizer(spark, odd_documents):
     tokenizers = pytest.importorskip("tokenizers")
     pytest.importorskip("ahocorasick")
