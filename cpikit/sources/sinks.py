@@ -23,6 +23,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(jpath)
 
 
+def completed_parts(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that start with ``prefix`` and were written completely."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    folders = [status.getPath() for status in fs.listStatus(jpath)]
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [f.getName() for f in folders if f.getName().startswith(prefix) and fs.exists(new(f, "_SUCCESS"))]
+
+
 def _input_paths(df: DataFrame) -> list[str]:
     try:
         return list(df.inputFiles())

@@ -21,7 +21,7 @@ from cpikit.operators.quality import PRICE_COLUMNS
 from cpikit.plans import cpi
 from cpikit.sources import sinks
 from cpikit.sources.tables import SCHEMAS
-from cpikit.streaming.common import latest_versions, publish_version, run
+from cpikit.streaming.common import latest_versions, publish_version, read_published, run
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ SUMS_TABLE = (
 )
 REPORT_TABLE = (
     "time_period_day date, cpi_x double, cpi_index_day double, time_period_month date, cpi_y double, "
-    "cpi_index_month double, version bigint"
+    "cpi_index_month double"
 )
 
 
@@ -137,18 +137,13 @@ def start_cpi_report(
 
 def read_published_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The newest published combined report."""
-    table = spark.read.schema(REPORT_TABLE).parquet(report_path)
-    newest = table.agg(F.max("version")).scalar()
-    return table.where(F.col("version") == newest).drop("version")
+    return read_published(spark, report_path, REPORT_TABLE)
 
 
 def read_published_index(spark: SparkSession, index_path: str, granularity: str = "day") -> DataFrame:
     """The newest published index of a granularity."""
     g = cpi.check_granularity(granularity)
-    schema = f"time_period_{g} date, cpi double, cpi_index_{g} double, version bigint"
-    table = spark.read.schema(schema).parquet(index_path)
-    newest = table.agg(F.max("version")).scalar()
-    return table.where(F.col("version") == newest).select(f"time_period_{g}", "cpi", f"cpi_index_{g}")
+    return read_published(spark, index_path, f"time_period_{g} date, cpi double, cpi_index_{g} double")
 
 
 def start_dedup(
