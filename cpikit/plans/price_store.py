@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cpikit.operators import cleaning
 from cpikit.session import work_path
 from cpikit.sources import sinks
+from cpikit.sources.large_csv import read_large_csv
 from cpikit.sources.tables import read_table
 
 ROW_KEYS = ["file_name", "line_no", "loaded_at"]
@@ -100,3 +101,14 @@ def update_price_store(spark: SparkSession, data_dir: str, store_path: str | Non
     if _deliveries(spark, path).isEmpty():
         load(spark, read_table(spark, data_dir, "feed_rows"), path)
     return load(spark, read_table(spark, data_dir, "feed_updates"), path)
+
+
+def load_price_csv(spark: SparkSession, csv_path: str, output_path: str, encoding: str = "utf-8") -> DataFrame:
+    """Clean one price CSV file of any size and write its prices by month to ``output_path``.
+
+    Written as ``<data_dir>/price_store.parquet``, the table serves the index jobs.
+    ``encoding`` is ``utf-8`` (with or without byte-order mark) or ``gb18030``.
+    """
+    cleaned = cleaning.clean(read_large_csv(spark, csv_path, encoding))
+    sinks.write_by_month(cleaned, output_path)
+    return sinks.read_by_month(spark, output_path, cleaned.schema)
