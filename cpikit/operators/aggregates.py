@@ -84,8 +84,9 @@ def window_sums(
     granularity: str,
     base_window: tuple[DateLike, DateLike] = BASE_WINDOW,
     report_window: tuple[DateLike, DateLike] = REPORT_WINDOW,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One pass over the prices for both windows, keyed by period and category.
+    """One pass over the prices for both windows, keyed by period, category and further ``keys``.
 
     Per (period, category): sum, count of usable prices and row count inside
     the report window (``r_*``) and inside the base window (``b_*``).  Only
@@ -98,7 +99,7 @@ def window_sums(
     in_b, in_r = in_window("date", *base_window), in_window("date", *report_window)
     return (
         prices.where(in_window("date", lo, hi))
-        .groupBy(period_start("date", granularity).alias("time_period"), "category_id")
+        .groupBy(period_start("date", granularity).alias("time_period"), "category_id", *keys)
         .agg(
             F.sum(F.when(in_r, p)).alias("r_sum"),
             F.count(F.when(in_r, p)).alias("r_count"),
@@ -110,17 +111,18 @@ def window_sums(
     )
 
 
-def periods_with_base(ws: DataFrame) -> DataFrame:
-    """``time_period, category_id, avg_price, base_price`` from :func:`window_sums` in one branch.
+def periods_with_base(ws: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """``keys..., time_period, category_id, avg_price, base_price`` from :func:`window_sums` in one branch.
 
     The base price comes from a window over each category's periods (at most
     one row per period, however many price rows the category has), so the
     price table is scanned once; joining two aggregates of the same scan
     would read it twice.  Only categories with a base-window row are kept.
     """
-    per_category = Window.partitionBy("category_id")
+    per_category = Window.partitionBy("category_id", *keys)
     return (
         ws.select(
+            *keys,
             "time_period",
             "category_id",
             "r_rows",
@@ -129,7 +131,7 @@ def periods_with_base(ws: DataFrame) -> DataFrame:
             F.try_divide(F.sum("b_sum").over(per_category), F.sum("b_count").over(per_category)).alias("base_price"),
         )
         .where((F.col("r_rows") > 0) & (F.col("_base_rows") > 0))
-        .select("time_period", "category_id", "avg_price", "base_price")
+        .select(*keys, "time_period", "category_id", "avg_price", "base_price")
     )
 
 
