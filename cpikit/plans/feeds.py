@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cpikit.functions.dates import parse_date
+from cpikit.functions.dates import format_date, parse_date
 from cpikit.operators import asof, cleaning, quality
 from cpikit.operators import weights as wts
 from cpikit.plans import cpi
@@ -31,10 +31,9 @@ def _feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean raw text rows into typed observations; write them and count kept and dropped rows.
 
-    The cleaned rows are staged once as parquet in the checkpoint folder; the
-    kept and dropped counts are observed metrics of that same write, the CSV
-    output (date as ``yyyy-MM-dd``) is written from the staged table, and the
-    returned DataFrame reads it, so the feed is cleaned exactly once.
+    The output is a parquet table with the date as ``yyyy-MM-dd`` text.  The kept and
+    dropped counts are observed metrics of its write, and the returned DataFrame reads
+    it, so the feed is cleaned and written exactly once.
     """
     raw = _feed_rows(spark, data_dir)
     counts = Observation("clean_feed_rows")
@@ -43,10 +42,12 @@ def clean_feed_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.count_if(F.col("reject_reason").isNull()).alias("kept"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("dropped"),
     )
-    staged = cut_lineage(cleaning.kept(observed, ROW_KEYS), "clean_feed_rows")
+    path = output_dir or work_path(spark, "clean_feed_rows")
+    written = cleaning.kept(observed, ROW_KEYS).withColumn("date", format_date("date"))
+    sinks.refuse_self_overwrite(written, path)
+    written.write.mode("overwrite").parquet(path)
     log.info("clean_feed_rows: %s", counts.get)
-    sinks.write_csv(staged, output_dir or work_path(spark, "clean_feed_rows"))
-    return staged
+    return spark.read.schema(written.schema).parquet(path).withColumn("date", F.col("date").cast("date"))
 
 
 def price_row_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -281,9 +282,10 @@ def transcode_feed_files(
     """Re-encode every delivered CSV file (to UTF-8 by default) under its own name; report encoding and loss.
 
     Where a path was delivered more than once, the latest (by modification
-    time, then file id) is the written file.  Files that already hold the same
-    text are skipped, so a restarted run converts only the rest, and a newer
-    delivery replaces the text of an older one.
+    time, then file id) is the written file, and a newer delivery replaces the text
+    of an older one.  The deliveries written by complete runs are listed in
+    ``<output_dir>-deliveries`` and not decoded again.  After a run that stopped half way,
+    files that already hold their text are left as they are.
     """
     out = output_dir or work_path(spark, "transcode_feed_files")
     return transcode(_csv_files(spark, data_dir), out, target_encoding)
@@ -305,15 +307,20 @@ def refuse_name_clashes(files: DataFrame) -> None:
 
 
 def transcode(files: DataFrame, output_dir: str, target_encoding: str = "utf-8") -> DataFrame:
-    """Decode every file, write the newest delivery of each name to ``output_dir``, report per file."""
-    texts = cut_lineage(ff.decoded(files), "decoded_feed_files")
+    """Write the newest delivery of each name to ``output_dir``; report every file, decoded as it is read."""
+    spark, record = files.sparkSession, f"{output_dir.rstrip('/')}-deliveries"
     newest = newest_deliveries(files)
-    to_write = texts.join(newest.select("file_id"), "file_id", "left_semi")
     refuse_name_clashes(newest)
-    manifest = ff.write_texts(to_write, output_dir, target_encoding)
-    done = manifest.agg(F.count(F.lit(1)).alias("files"), F.count_if("written").alias("written")).first()
-    log.info("transcode: %d files in %s, %d newly written", done["files"], output_dir, done["written"])
-    return texts.select("file_id", "path", F.col("encoding").alias("source_encoding"), "lossy", "text")
+    sinks.make_folder(spark, record)
+    written = spark.read.schema("file_id bigint, target string, encoding string, run timestamp").parquet(record)
+    # Of each name the delivery that was written last is in place.
+    current = written.groupBy("target").agg(F.max_by(F.struct("file_id", "encoding"), "run").alias("last"))
+    done = current.where(F.col("last.encoding") == target_encoding).select("last.file_id")
+    to_write = files.join(newest.select("file_id"), "file_id", "left_semi").join(done, "file_id", "left_anti")
+    manifest = ff.write_texts(ff.decoded(to_write), output_dir, target_encoding)
+    manifest.select("file_id", "target", F.lit(target_encoding).alias("encoding"), F.current_timestamp().alias("run")).write.mode("append").parquet(record)
+    log.info("transcode: newest deliveries of all names are in %s", output_dir)
+    return ff.decoded(files).select("file_id", "path", F.col("encoding").alias("source_encoding"), "lossy", "text")
 
 
 def preview_products(spark: SparkSession, data_dir: str) -> DataFrame:

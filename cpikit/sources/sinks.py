@@ -33,11 +33,14 @@ def completed_parts(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return [f.getName() for f in folders if f.getName().startswith(prefix) and fs.exists(new(f, "_SUCCESS"))]
 
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+def _input_roots(df: DataFrame) -> list[str]:
+    """The folders and files that the plan reads, as they were named; no file is listed."""
+    leaves, roots = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for leaf in (leaves.apply(i) for i in range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            paths = leaf.relation().location().rootPaths()
+            roots += [paths.apply(i).toString() for i in range(paths.size())]
+    return roots
 
 
 def _normalise(path: str) -> str:
@@ -48,15 +51,14 @@ def _normalise(path: str) -> str:
 
 
 def refuse_self_overwrite(df: DataFrame, path: str) -> None:
-    """Raise when ``path`` holds files that ``df`` reads.
+    """Raise when ``path`` and a folder that ``df`` reads are the same, or one lies in the other.
 
     Overwriting a folder that the same plan scans deletes the input before it
     is read; results must go to a new path instead.
     """
     target = _normalise(path)
-    for f in _input_paths(df):
-        src = _normalise(f)
-        if src == target or src.startswith(target + "/"):
+    for source in map(_normalise, _input_roots(df)):
+        if source == target or source.startswith(target + "/") or target.startswith(source + "/"):
             raise ValueError(f"refusing to overwrite {path!r}: the result reads from it")
 
 

@@ -177,6 +177,19 @@ def test_transcoding_follows_newer_deliveries(spark, tmp_path):
         feeds.transcode(clash, out)
 
 
+def test_written_deliveries_are_not_decoded_again(spark, tmp_path, monkeypatch):
+    # Made-up deliveries; the third run is given only the older one again.
+    schema, out = "file_id bigint, path string, modified timestamp_ntz, content binary", str(tmp_path / "utf")
+    old, new = (1, "x.csv", dt.datetime(2026, 1, 1), b"old"), (2, "x.csv", dt.datetime(2026, 1, 2), b"new")
+    decoded = []
+    plain = feeds.ff.decoded
+    monkeypatch.setattr(feeds.ff, "decoded", lambda files: decoded.append(sorted(r["file_id"] for r in files.collect())) or plain(files))
+    for deliveries in ([old], [old, new], [old, new], [old]):
+        feeds.transcode(spark.createDataFrame(deliveries, schema), out)
+    assert decoded[::2] == [[1], [2], [], [1]]  # every other call is for the report
+    assert open(os.path.join(out, "x.csv")).read() == "old"
+
+
 def test_header_variants(spark, folder):
     got = {r["header"]: r for r in feeds.feed_header_variants(spark, folder).collect()}
     assert got[HEADER]["has_required"]

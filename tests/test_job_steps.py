@@ -69,10 +69,7 @@ def test_report_is_one_ordered_csv_with_trend_data(spark, tmp_path):
 def test_cleaned_rows_written_with_iso_dates(spark, tmp_path):
     out = tmp_path / "clean"
     kept = feeds.clean_feed_rows(spark, data_dir("sf0.001"), str(out))
-    parts = [p for p in os.listdir(out) if p.endswith(".csv")]
-    dates = set()
-    for p in parts:
-        with open(out / p, encoding="utf-8", newline="") as fh:
-            reader = csv.DictReader(fh)
-            dates |= {r["date"] for r in reader}
+    written = spark.read.parquet(str(out))
+    assert dict(written.dtypes)["date"] == "string" and written.count() == kept.count()
+    dates = {r["date"] for r in written.select("date").distinct().collect()}
     assert dates == {d.isoformat() for d in (r["date"] for r in kept.select("date").collect())}
