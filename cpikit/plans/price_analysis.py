@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from cpikit.operators import aggregates as agg
 from cpikit.operators import index as idx
-from cpikit.operators import matching, series_math
+from cpikit.operators import matching, replicas, series_math
 from cpikit.operators import weights as wts
+from cpikit.plans import cpi
 from cpikit.session import cut_lineage
 from cpikit.sources.tables import SCHEMAS, read_table
 
 cloudpickle.register_pickle_by_value(series_math)
+cloudpickle.register_pickle_by_value(replicas)
+
+#: Products of a category that one task replicates.
+PRODUCTS_AT_ONCE = 50_000
 
 
 def usable(price: str = "price") -> Column:
@@ -30,6 +35,41 @@ def product_code_groups(spark: SparkSession, data_dir: str, share: tuple[int, in
     return matching.name_groups(read_table(spark, data_dir, "product_catalog"), share)
 
 
+def _months(start, end) -> int:
+    return (end.year - start.year) * 12 + end.month - start.month + 1
+
+
+def cpi_confidence_bands(spark: SparkSession, data_dir: str, n_replicas: int = 1000, seed: int = 1) -> DataFrame:
+    """Monthly index with a 95% band that shows how much it depends on the products priced.
+
+    A bootstrap over products: see ``operators.replicas``.  The prices are read once and
+    reduced to sums per product and month.  A large category is cut by product, so
+    that no task replicates more than ``PRODUCTS_AT_ONCE`` or so of its products.
+    """
+    prices, categories = read_table(spark, data_dir, "price_store"), read_table(spark, data_dir, "category_tree")
+    (start, end), names = agg.check_window(*agg.REPORT_WINDOW), ("r_sum", "r_count", "r_rows", "b_sum", "b_count", "b_rows")
+    if agg.check_window(*agg.BASE_WINDOW)[0] < start.replace(day=1):
+        raise ValueError("the base window starts before the report window")
+    months = _months(start, end)
+    month = ((F.year("time_period") - start.year) * 12 + F.month("time_period") - start.month).cast("int").alias("month")
+    weights = wts.category_weights(categories).groupBy("category_id").agg(F.sum("weight").alias("weight")).where("weight IS NOT NULL")
+    fact = F.struct(month, *[F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in names])
+    products = agg.window_sums(prices, "month", keys=("product_id",)).groupBy("category_id", "product_id").agg(F.collect_list(fact).alias("facts"))
+    products = cut_lineage(products.join(weights, "category_id"), "product-sums")
+    sizes = products.groupBy("category_id").agg(F.ceil(F.count(F.lit(1)) / PRODUCTS_AT_ONCE).alias("pieces"))
+    draw = F.xxhash64("product_id", F.lit(seed))
+    dealt = products.join(sizes, "category_id").select(
+        F.concat_ws(":", F.pmod(draw, F.col("pieces")), "category_id").alias("part"), "weight", F.pmod(draw, F.col("pieces")).alias("piece"), draw.alias("product"), "facts"
+    )
+    sums = dealt.repartition("part").sortWithinPartitions("part").mapInArrow(replicas.sum_batches(months, n_replicas), replicas.SUMS)
+    whole = sums.withColumn("category_id", F.regexp_replace("category_id", "^[0-9]+:", "")).repartition("category_id").sortWithinPartitions("category_id", "month")
+    totals = whole.mapInArrow(replicas.term_batches(months, n_replicas), replicas.TOTALS)
+    bands = totals.groupBy("month").applyInPandas(replicas.bands, "month int, lower double, upper double")
+    series = cpi.index_series(prices, categories, "month").select("time_period_month", "cpi")
+    place = (F.year("time_period_month") - start.year) * 12 + F.month("time_period_month") - start.month
+    return series.join(bands, place == F.col("month"), "left").select("time_period_month", "cpi", "lower", "upper")
+
+
 def cpi_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly index from a fit of every item's price level and every month's.
 
@@ -39,7 +79,7 @@ def cpi_month_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prices, categories = read_table(spark, data_dir, "price_store"), read_table(spark, data_dir, "category_tree")
     start, end = agg.check_window(*agg.REPORT_WINDOW)
-    months = (end.year - start.year) * 12 + end.month - start.month + 1
+    months = _months(start, end)
     month = ((F.year("date") - start.year) * 12 + F.month("date") - start.month).cast("int").alias("month")
     weights = wts.category_weights(categories).groupBy("category_id").agg(F.sum("weight").alias("weight")).where("weight > 0")
     items = (

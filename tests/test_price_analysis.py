@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cpikit.operators import matching, series_math
+from cpikit.operators import matching, replicas, series_math
 from cpikit.plans import cpi, price_analysis
 from cpikit.sources.tables import read_table
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -163,3 +163,31 @@ def test_vintages_equal_the_index_of_what_was_known(spark, folder):
         next_month = (vintage + dt.timedelta(days=32)).replace(day=1)
         known = prices.where(f"loaded_at < TIMESTAMP_NTZ '{next_month} 00:00:00'")
         assert_same_rows(found[vintage], _rows(cpi.index_series(known, categories, "month")), str(vintage))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_bands_equal_replicas_made_row_by_row(spark, folder, monkeypatch):
+    monkeypatch.setattr(price_analysis, "PRODUCTS_AT_ONCE", 3)
+    n = 12
+    prices, categories = (read_table(spark, data_dir(folder), t) for t in ("price_store", "category_tree"))
+    got = {r[0]: r[1:] for r in _rows(price_analysis.cpi_confidence_bands(spark, data_dir(folder), n_replicas=n, seed=5))}
+    hashes = prices.select("product_id", price_analysis.F.xxhash64("product_id", price_analysis.F.lit(5)).alias("h")).distinct().collect()
+    times = replicas.draws(np.array([r.h for r in hashes]), n).astype(int)
+    found = defaultdict(list)
+    for replica in range(n):
+        copies = spark.createDataFrame([(r.product_id, int(k)) for r, k in zip(hashes, times[:, replica]) if k], "product_id string, k int")
+        drawn = prices.join(copies, "product_id").selectExpr("*", "explode(sequence(1, k)) AS copy")
+        for month, value, _ in _rows(cpi.series_from_terms(cpi.single_pass_terms(drawn, categories, "month"), "month")):
+            if value is not None:
+                found[month].append(value)
+    want = {month: value for month, value, _ in _rows(cpi.cpi_monthly(spark, data_dir(folder)))}
+    assert set(got) == set(want)
+    for month, (value, lower, upper) in got.items():
+        assert math.isclose(value, want[month])
+        assert np.allclose([lower, upper], np.percentile(found[month], [2.5, 97.5]))
+
+
+def test_draws_are_poisson():
+    times = replicas.draws(np.arange(2000), 500)
+    assert abs(times.mean() - 1) < 0.01 and abs(times.var() - 1) < 0.01
+    assert abs(np.corrcoef(times[:200])[np.triu_indices(200, 1)].mean()) < 0.01
