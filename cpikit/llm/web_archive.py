@@ -5,30 +5,41 @@ stored once, as the response of the page with the largest id; the others are
 revisit records that refer to it.  Each task writes one archive file, with its
 captures in order of URL key and time.  Spark writes and commits the files, so
 they land in any store that it can reach and a lost executor leaves none half done.
+Every record is compressed by itself, so readers can start at any of them.
 
 Reading.  Each archive is parsed record by record into index rows.
 
-Merging.  Every archive is a sorted run.  Index rows are dealt out by ranges of
-(URL key, time), and within each range a loser tree merges the runs, which gives
-every URL's captures in global order of time.
+Merging.  Index rows are written as sorted runs.  For each range of (URL key, time), a
+loser tree merges the runs while they are read, which gives every URL's captures in
+global order of time.  A task holds a few rows of each run, however long its range is.
+The runs must lie where pyarrow can open them.
 
 A null html is an empty payload; a null URL gives an empty key.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
-import io
+import zlib
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
+from pyarrow.parquet import ParquetFile
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cpikit.session import cut_lineage
+from cpikit.session import work_path
+from cpikit.sources import feed_codec
+from cpikit.sources.feed_codec import _filesystem
+
+cloudpickle.register_pickle_by_value(feed_codec)
 
 MIN_REVISIT_BYTES = 1000
 RECORD_END = "\r\n\r\n"
+#: Rows of each run that a merging task holds, and rows that it merges in all.
+ROWS_HELD, ROWS_PER_RANGE = 500, 1_000_000
 #: Pages carry no time of capture; unless a column gives one, ids count the seconds from here.
 FIRST_CAPTURE = "2025-01-01T00:00:00Z"
 
@@ -93,25 +104,47 @@ def records(pages: DataFrame) -> DataFrame:
     return timed.select(url_key(F.col("url")).alias("url_key"), "captured_at", "page_id", head.alias("value"))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Write the pages below ``path`` as gzipped WARC files, each sorted by URL key and time."""
-    ordered = records(pages).sortWithinPartitions("url_key", "captured_at", "page_id")
-    ordered.select("value").write.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
+def _compressed_batches(batches):
+    """Each record as a gzip member of its own, without its last byte.
+
+    That byte belongs to the record's length and is zero; the writer adds it as its line
+    end.  A record of 16 MB or more is followed by an empty member, so that this holds.
+    """
+    for batch in batches:
+        made = []
+        for record in batch.column(0):
+            record = record.as_py().encode() + RECORD_END.encode()
+            packer = zlib.compressobj(wbits=31)
+            member = packer.compress(record) + packer.flush()
+            if member[-1]:
+                empty = zlib.compressobj(wbits=31)
+                member += empty.flush()
+            made.append(member[:-1])
+        yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["value"])
 
 
-def parse_records(stream):
-    """Yield (start, headers, block) for each record of an uncompressed WARC stream."""
-    start = 0
-    while line := stream.readline():
-        headers, size = {}, len(line)
-        while (line := stream.readline()).strip():
-            name, _, value = line.decode().partition(":")
-            headers[name.lower()] = value.strip()
-            size += len(line)
-        block = stream.read(int(headers["content-length"]))
-        size += len(line) + len(block) + len(stream.read(len(RECORD_END)))
-        yield start, headers, block
-        start += size
+def write_archives(pages: DataFrame, path: str) -> None:
+    """Write the pages below ``path`` as compressed WARC files, each sorted by URL key and time."""
+    ordered = records(pages).sortWithinPartitions("url_key", "captured_at", "page_id")
+    members = ordered.select("value").mapInArrow(_compressed_batches, "value binary")
+    members.select(F.col("value").cast("string")).write.option("lineSep", "\0").text(path)
+
+
+def parse_records(archive: bytes):
+    """Yield (start, headers, block) for each record of a WARC file; ``start`` is that of its gzip member."""
+    start, view = 0, memoryview(archive)
+    while start < len(view):
+        unpacker, at, parts = zlib.decompressobj(wbits=31), start, []
+        while not unpacker.eof:
+            parts.append(unpacker.decompress(view[at : at + 65536]))
+            at += 65536
+        end = min(at, len(view)) - len(unpacker.unused_data)
+        record = b"".join(parts)
+        if record:
+            head, _, rest = record.partition(b"\r\n\r\n")
+            headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in head.decode().split("\r\n"))}
+            yield start, headers, rest[: int(headers["content-length"])]
+        start = end
 
 
 def _page_number(urn: str | None) -> int | None:
@@ -132,74 +165,108 @@ def _index_batches(batches):
     for batch in batches:
         for archive, content in zip(batch.column(0).to_pylist(), batch.column(1)):
             rows = []
-            with gzip.open(io.BytesIO(content.as_py())) as stream:
-                for start, headers, block in parse_records(stream):
-                    http, _, payload = block.partition(b"\r\n\r\n")
-                    revisit = headers["warc-type"] == "revisit"
-                    length = int(http.lower().rpartition(b"content-length:")[2]) if revisit else len(payload)
-                    digest = headers["warc-payload-digest"].partition(":")[2] if revisit else hashlib.sha1(payload).hexdigest()
-                    rows.append((
-                        _host_key(headers["warc-target-uri"]), headers["warc-date"], _page_number(headers["warc-record-id"]),
-                        headers["warc-type"], length, digest, _page_number(headers.get("warc-refers-to")), archive, start,
-                    ))
+            for start, headers, block in parse_records(content.as_py()):
+                http, _, payload = block.partition(b"\r\n\r\n")
+                revisit = headers["warc-type"] == "revisit"
+                length = int(http.lower().rpartition(b"content-length:")[2]) if revisit else len(payload)
+                digest = headers["warc-payload-digest"].partition(":")[2] if revisit else hashlib.sha1(payload).hexdigest()
+                rows.append((
+                    _host_key(headers["warc-target-uri"]), headers["warc-date"], _page_number(headers["warc-record-id"]),
+                    headers["warc-type"], length, digest, _page_number(headers.get("warc-refers-to")), archive, start,
+                ))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 9, INDEX_SCHEMA)], schema=INDEX_SCHEMA)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """One index row per record of the archives below ``path``, in the order of each archive."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     return files.select("path", "content").mapInArrow(_index_batches, INDEX_DDL)
 
 
 class LoserTree:
-    """Merge sorted lists: each inner node keeps the loser of its match, the winner moves up."""
+    """Merge sorted iterables: each inner node keeps the loser of its match, the winner moves up."""
 
-    def __init__(self, runs: list[list]) -> None:
-        self.runs, self.at = runs, [0] * len(runs)
+    def __init__(self, runs: list) -> None:
+        self.runs = [iter(run) for run in runs]
+        self.heads = [self._next(run) for run in range(len(runs))]
         self.nodes = [-1] * len(runs)
         self.winner = self._play(1) if len(runs) > 1 else 0
 
-    def _head(self, run: int) -> tuple:
-        at = self.at[run]
-        return (0, self.runs[run][at]) if at < len(self.runs[run]) else (1,)
+    def _next(self, run: int) -> tuple:
+        """The next entry of a run; an ended run loses every match."""
+        return next(((0, entry) for entry in self.runs[run]), (1,))
 
     def _play(self, node: int) -> int:
         if node >= len(self.runs):
             return node - len(self.runs)
         a, b = self._play(2 * node), self._play(2 * node + 1)
-        if self._head(b) < self._head(a):
+        if self.heads[b] < self.heads[a]:
             a, b = b, a
         self.nodes[node] = b
         return a
 
     def __iter__(self):
-        while self.runs and self.at[self.winner] < len(self.runs[self.winner]):
+        while self.runs and self.heads[self.winner] != (1,):
             run = self.winner
-            yield self.runs[run][self.at[run]]
-            self.at[run] += 1
+            yield self.heads[run][1]
+            self.heads[run] = self._next(run)
             node = (run + len(self.runs)) // 2
             while node:
-                if self._head(self.nodes[node]) < self._head(run):
+                if self.heads[self.nodes[node]] < self.heads[run]:
                     run, self.nodes[node] = self.nodes[node], run
                 node //= 2
             self.winner = run
 
 
-def _merge_batches(batches):
-    runs: dict[str, list] = {}
-    for batch in batches:
+def run_entries(file, low: tuple, high: tuple | None):
+    """Yield (key, row) of a sorted run file with low <= key < high, holding one small batch at a time."""
+    parquet = ParquetFile(file)
+    # Statistics may be cut short, but the first key of a group is never above its least value.
+    firsts = [parquet.metadata.row_group(g).column(0).statistics for g in range(parquet.num_row_groups)]
+    starts = [s.min if s is not None and s.has_min_max else "" for s in firsts]
+    begin = max([g for g, start in enumerate(starts) if start < low[0]], default=0)
+    for batch in parquet.iter_batches(ROWS_HELD, row_groups=[*range(begin, parquet.num_row_groups)]):
         for row in zip(*(column.to_pylist() for column in batch.columns)):
-            key = (row[0], row[1], -1 if row[2] is None else row[2])
-            runs.setdefault(row[7], []).append((key, row[8], row))
-    for run in runs.values():  # blocks of one archive may arrive out of order; sorting a sorted run is linear
-        run.sort(key=lambda entry: entry[:2])
-    merged = [entry[2] for entry in LoserTree(list(runs.values()))]
-    for i in range(0, len(merged), 10_000):
-        part = zip(*merged[i : i + 10_000])
-        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(part, INDEX_SCHEMA)], schema=INDEX_SCHEMA)
+            key = row[0], row[1], row[2] is not None, row[2] or 0
+            if high is not None and key[:2] >= high:
+                return
+            if key[:2] >= low:
+                yield key, row
+
+
+def _merge_batches(folder: str, bounds: list[tuple]):
+    """Merge one range of keys, whose number is the row, from all run files of the folder."""
+
+    def run(batches):
+        filesystem, root = _filesystem(folder)
+        names = sorted(f.path for f in filesystem.get_file_info(fs.FileSelector(root)) if f.base_name.endswith(".parquet"))
+        for batch in batches:
+            for number in batch.column(0).to_pylist():
+                high = bounds[number + 1] if number + 1 < len(bounds) else None
+                files = [filesystem.open_input_file(name) for name in names]
+                merged = iter(LoserTree([run_entries(file, bounds[number], high) for file in files]))
+                while rows := [entry[1] for entry in islice(merged, 10_000)]:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), INDEX_SCHEMA)], schema=INDEX_SCHEMA)
+                for file in files:
+                    file.close()
+
+    return run
 
 
 def merge_index(index: DataFrame) -> DataFrame:
-    """The captures of all archives, ordered by URL key and time across the whole result."""
-    staged = cut_lineage(index, "archive-index")
-    return staged.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(_merge_batches, INDEX_DDL)
+    """The captures of all archives, ordered by URL key and time across the whole result.
+
+    Each task writes its index rows as one sorted run.  The keys are then cut into ranges
+    by a sample, and each range is merged from all runs as they are read.
+    """
+    spark, folder = index.sparkSession, work_path(index.sparkSession, "index-runs")
+    index.sortWithinPartitions("url_key", "captured_at", "page_id").write.parquet(folder)
+    runs = spark.read.schema(index.schema).parquet(folder)
+    rows = runs.count()
+    ranges = max(1, min(rows // 1000, max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_RANGE)))
+    sampled = runs.select("url_key", "captured_at").sample(min(1.0, 30 * ranges / max(rows, 1)), seed=1)
+    keys = sorted({tuple(r) for r in sampled.collect()})  # some 30 keys per range
+    bounds = [("", ""), *(keys[len(keys) * n // ranges] for n in range(1, ranges) if keys)]
+    bounds = sorted(set(bounds))
+    numbers = spark.range(0, len(bounds), 1, len(bounds))
+    return numbers.mapInArrow(_merge_batches(folder, bounds), INDEX_DDL)

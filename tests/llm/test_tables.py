@@ -97,6 +97,9 @@ def check_archive(spark, pages, folder):
         assert (r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) == want
     order = [(r.url_key, r.captured_at, r.page_id) for r in rows]
     assert order == sorted(order)
+    for archive in {r.archive for r in rows}:
+        with gzip.open(archive.removeprefix("file:")) as stream:
+            assert stream.read().startswith(b"WARC/1.1\r\n")
     return rows
 
 
@@ -105,15 +108,15 @@ def test_archives_round_trip(spark, tmp_path):
         pages = spark.read.parquet(data_dir(folder) + "/pages.parquet")
         rows = check_archive(spark, pages.repartition(5), tmp_path / folder)
         for r in rows[:20]:
-            with gzip.open(r.archive.removeprefix("file:")) as stream:
+            with open(r.archive.removeprefix("file:"), "rb") as stream:
                 stream.seek(r.record_start)
-                _, headers, _ = next(web_archive.parse_records(stream))
+                _, headers, _ = next(web_archive.parse_records(stream.read()))
                 assert headers["warc-record-id"] == f"<urn:page:{r.page_id}>"
 
 
 def test_archives_of_odd_pages(spark, tmp_path):
     # Invented pages: payloads that look like record ends or headers, repeats, nulls.
-    html = ["", None, "\r\n\r\n" * 300, "WARC/1.1\r\n" * 200, "é" * 500, "é" * 500, "é" * 499, "x" * 1000, "x" * 1000]
+    html = ["", None, "\r\n\r\n" * 300, "WARC/1.1\r\n" * 200, "é" * 500, "é" * 500, "é" * 499, "x" * 1000, "x" * 1000, "y" * (1 << 24)]
     rows = [(i, [None, "http://a.b/c d\r\n", "HTTPS://U@B.example:80?q"][i % 3], h, "clash") for i, h in enumerate(html)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string")
     check_archive(spark, pages, tmp_path / "odd-pages")
