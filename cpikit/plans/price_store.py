@@ -5,7 +5,7 @@ load.  ``<store>/deliveries`` holds one row per file and load with what the
 load changed; it is renamed into place last, so a load counts completely or not
 at all.  Readers take, per file, the rows of its newest counting delivery.  A
 load therefore reads only the new deliveries and the small delivery table, and
-never rewrites stored prices.
+never rewrites stored prices; ``compact`` does, when superseded rows have piled up.
 """
 
 from __future__ import annotations
@@ -85,6 +85,22 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(current, ["file_name", "load"], "left_semi").select(*STORE_COLUMNS)
 
 
+def compact(spark: SparkSession, path: str) -> DataFrame:
+    """Rewrite the stored rows so that only each file's counting delivery is left; returns the stored prices.
+
+    The records of all deliveries stay, so an older one that arrives later is still ignored.
+    The old rows are moved aside to ``rows.previous-<id>`` once the new ones are complete.
+    """
+    current = _current(_deliveries(spark, path)).select("file_name", "load")
+    rows = spark.read.schema(ROWS).parquet(f"{path}/rows").join(current, ["file_name", "load"], "left_semi")
+
+    def write(df: DataFrame, target: str) -> None:
+        df.hint("rebalance", "month").write.partitionBy("month", "load").parquet(target)
+
+    sinks.replace_when_complete(rows, f"{path}/rows", write)
+    return read(spark, path)
+
+
 def load_price_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Load all cleaned feed rows into the price store; newer deliveries of a file replace older ones."""
     path = (store_path or work_path(spark, "price_store")).rstrip("/")

@@ -8,7 +8,7 @@ import pytest
 
 from cpikit.plans import cpi, price_store, store
 from cpikit.sources import sinks
-from cpikit.sources.tables import SCHEMAS
+from cpikit.sources.tables import SCHEMAS, read_table
 from tests.conftest import assert_same_rows, data_dir
 
 T = dt.datetime
@@ -74,3 +74,15 @@ def test_no_row_loaded_on_time(spark, tmp_path):
     spark.createDataFrame([row], SCHEMAS["price_store"]).write.parquet(str(tmp_path / "price_store.parquet"))
     got = cpi.late_data_revisions(spark, str(tmp_path)).collect()
     assert [(r["cpi_first"], r["revision_pct"]) for r in got] == [(None, None)]
+
+
+def test_compaction_leaves_one_copy(spark, tmp_path):
+    raw, path = read_table(spark, data_dir("sf0.001"), "feed_rows"), str(tmp_path / "store")
+    for _ in range(3):
+        price_store.load(spark, raw, path)
+    want = [tuple(r) for r in price_store.read(spark, path).collect()]
+    assert spark.read.parquet(f"{path}/rows").count() == 3 * len(want)
+    assert_same_rows([tuple(r) for r in price_store.compact(spark, path).collect()], want)
+    assert spark.read.parquet(f"{path}/rows").count() == len(want)
+    price_store.load(spark, raw, path)
+    assert_same_rows([tuple(r) for r in price_store.read(spark, path).collect()], want)
