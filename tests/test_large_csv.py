@@ -55,7 +55,7 @@ def test_delivered_files_cut_anywhere(spark):
 def test_every_cut_of_an_awkward_file():
     # A made-up file: line breaks, commas and doubled quotes in quotes, stray quotes, blank lines, Chinese text.
     rows = ['1,"a\nb",p1,,c,2025-01-01', '2,"say ""hi"",\r\n\n\nbye",p2,x,c,2025-01-02', '', '3,5" pipe,p3,,c,d', '4,"中\n文",p4,"",c', '5,"x"y"z,p5,,c,"d\n"']
-    for encoding in feed_codec_encodings():
+    for encoding in ("utf-8", "gb18030"):
         for end in ("\n", "\r\n"):
             text = end.join([HEADER, *rows]) + end
             want = sorted(feed_codec.parse(text)[1], key=str)
@@ -65,10 +65,6 @@ def test_every_cut_of_an_awkward_file():
             assert in_ranges(content, [*range(1, len(content))], encoding) == want
 
 
-def feed_codec_encodings():
-    return ("utf-8", "gb18030")
-
-
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "gb18030"])
 def test_spark_reads_small_ranges(spark, tmp_path, encoding):
     # Made-up prices with line breaks in every third name.
