@@ -31,6 +31,10 @@ class Hasher:
         n = max(0, len(sums) - length)
         return mix((sums[length:] - sums[:n]) * self.inverses[:n])
 
+    def rows(self, data: np.ndarray) -> np.ndarray:
+        """Hashes of the rows of a matrix of bytes."""
+        return mix(self.bytes[data] @ self.powers[: data.shape[1]])
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     values = values ^ (values >> np.uint64(31))

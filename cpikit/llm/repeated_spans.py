@@ -6,17 +6,19 @@ digit, and those that are alone in their group drop out.  Groups left after the
 last digit are exactly the repeated windows.  To keep the first passes small, a
 window's digits are read outwards from its anchor, the place of the smallest hash
 among its 64-byte grams.  Equal windows have equal anchors, and neighbouring
-windows mostly share one, so a run of windows with one anchor is one row:
-
-1. by the gram at the anchor.  Most grams are unique, and their runs are done.
-2. by all bytes of the run.  Runs that are equal as a whole are repeated.
-3. by single windows, only for runs that share a gram but differ elsewhere:
-   those at the edges of repeated passages.  Groups up to ``LARGE_GROUP`` runs
-   are sorted in one task, larger ones by a shuffle of their windows.
-
-Every pass pre-aggregates and joins, so a passage shared by a third of all
-documents is spread over many tasks.  Digits are 64-bit hashes.  Matches never
-cross documents.  A null text is an empty one.
+windows mostly share both, so that many windows are one row until the last pass:
+
+1. 64 bytes, the gram at the anchor, for runs of windows with one anchor.  Most
+   grams are unique, and their runs are done.  Runs that are equal as a whole are
+   repeated, and of each such set one run goes on for the others to meet.
+2. 193 bytes, the core that up to 8 neighbouring windows of a run have in common.
+3. 200 bytes: the last 7 bytes of each window, before and behind its core.
+
+Every pass counts its groups by a pre-aggregated shuffle and joins the counts
+back, so no task has to hold a group, and a passage shared by a third of all
+documents is spread over many tasks.  The digits of 64 and 193 bytes are 64-bit
+hashes that are compared together, the last one is the bytes themselves.  Matches
+never cross documents.  A null text is an empty one.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ from cpikit.session import cut_lineage
 
 WINDOW = 200
 GRAM = 64
-#: Differing runs with one gram that a task may hold.
-LARGE_GROUP = 10_000
+#: Neighbouring windows with one core; what a window adds to it must fit a 64-bit number.
+STEP = 8
+CORE = WINDOW - STEP + 1
+#: Cores hashed at a time; bounds memory for texts with any number of runs.
+CORES = 1 << 13
 #: Window starts hashed at a time; bounds memory for texts of any length.
 CHUNK = 1 << 20
 
@@ -50,9 +55,9 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_runs(hasher: Hasher, data: np.ndarray, starts: np.ndarray):
-    """Yield (text, start, windows, gram, whole): runs of windows with one anchor, by chunk.
+    """Yield (text, start, windows, anchor, gram, whole): runs of windows with one anchor, by chunk.
 
-    ``start`` counts from the start of the buffer.
+    ``start`` counts from the start of the buffer, ``anchor`` from ``start``.
     """
     for low in range(0, max(0, len(data) - WINDOW + 1), CHUNK):
         part = data[low : low + CHUNK + WINDOW - 1]
@@ -73,10 +78,11 @@ def anchored_runs(hasher: Hasher, data: np.ndarray, starts: np.ndarray):
         first, end = first[inside[first]], end[inside[first]]
         whole = hasher.between(sums, first, end + WINDOW - 1) + (end - first).astype(np.uint64)
         text = np.searchsorted(starts, first + low, side="right") - 1
-        yield text, first + low, end - first, grams[anchor[first].astype(np.int64)], whole
+        place = anchor[first].astype(np.int64)
+        yield text, first + low, end - first, place - first, grams[place], whole
 
 
-RUN_SCHEMA = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("windows", pa.int32()), ("gram", pa.int64()), ("whole", pa.int64())])
+RUN_COLUMNS = "key long, start long, windows int, anchor int, gram long, whole long"
 
 
 def _run_batches(batches):
@@ -84,74 +90,72 @@ def _run_batches(batches):
     for batch in batches:
         data, starts = text_buffer(batch.column(1))
         keys = batch.column(0).to_numpy()
-        for text, start, windows, gram, whole in anchored_runs(hasher, data, starts):
-            columns = keys[text], start - starts[text], windows.astype(np.int32), gram.view(np.int64), whole.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=RUN_SCHEMA)
+        for text, start, windows, anchor, gram, whole in anchored_runs(hasher, data, starts):
+            sizes = windows.astype(np.int32), anchor.astype(np.int32)
+            columns = keys[text], start - starts[text], *sizes, gram.view(np.int64), whole.view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "windows", "anchor", "gram", "whole"])
 
 
-CONTEXT_SCHEMA = pa.schema([("gram", pa.int64()), ("key", pa.int64()), ("start", pa.int64()), ("single", pa.bool_()), ("context", pa.binary())])
+PART_COLUMNS = "gram long, core long, key long, start long, windows int, before int, left long, right long, single boolean"
 
 
-def _context_batches(batches):
-    """The bytes of the runs listed for each text, from rows of (key, ..., text, _key, runs)."""
-    for batch in batches:
-        rows = {name: [] for name in CONTEXT_SCHEMA.names}
-        for key, text, runs in zip(batch.column(0), batch.column(batch.num_columns - 3), batch.column(batch.num_columns - 1)):
-            text = text.as_py()
-            for run in runs.as_py():
-                values = run["gram"], key.as_py(), run["start"], run["single"], text[run["start"] : run["start"] + run["windows"] + WINDOW - 1]
-                for name, value in zip(rows, values):
-                    rows[name].append(value)
-        yield pa.RecordBatch.from_pydict(rows, schema=CONTEXT_SCHEMA)
-
-
-def hashed_windows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every window in the contexts: its row, its place in the row, and its hash, joined with the gram."""
-    data, starts = text_buffer(rows["context"].combine_chunks())
-    hashes = Hasher(len(data))
-    hashes = hashes.all_of(hashes.prefixes(data), WINDOW)
-    windows = np.diff(starts) - WINDOW + 1
-    row = np.repeat(np.arange(len(windows)), windows)
-    place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
-    return row, place, hashes[starts[row] + place] + rows["gram"].to_numpy().view(np.uint64)[row] * np.uint64(3)
-
-
-PLACE_SCHEMA = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("windows", pa.int32())])
-
-
-def _repeated_in(rows: pa.Table) -> pa.RecordBatch:
-    """Runs of repeated windows among contexts whose groups are complete."""
-    row, place, hashes = hashed_windows(rows)
-    _, group, times = np.unique(hashes, return_inverse=True, return_counts=True)
-    found = np.flatnonzero((times[group] > 1) & rows["single"].to_numpy()[row])
-    row, place = row[found], place[found]
-    opens = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | (np.diff(place, prepend=-9) != 1))
-    first = row[opens]
-    columns = rows["key"].to_numpy()[first], rows["start"].to_numpy()[first] + place[opens], np.diff(opens, append=len(row)).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=PLACE_SCHEMA)
-
-
-def _small_group_batches(batches):
-    """Contexts arrive in order of their gram; the last group of a batch waits for the next one."""
-    waiting = CONTEXT_SCHEMA.empty_table()
-    for batch in batches:
-        rows = pa.concat_tables([waiting, pa.Table.from_batches([batch]).cast(CONTEXT_SCHEMA)])
-        grams = rows["gram"].to_numpy()
-        complete = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-        if complete:
-            yield _repeated_in(rows.slice(0, complete))
-        waiting = rows.slice(complete)
-    if waiting.num_rows:
-        yield _repeated_in(waiting)
-
-
-def _window_batches(batches):
-    """One row for every window of the contexts."""
+def window_parts(windows: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut runs into parts of up to ``STEP`` windows with one core: (run, core, before, windows).
+
+    ``core`` is the core's place in the run, and the part's first window starts
+    ``before`` bytes ahead of it.  Cuts lie at multiples of ``STEP`` from the anchor,
+    so that equal windows have equal cores.
+    """
+    nearest = anchor - windows + 1  # from the last window's start to the anchor
+    parts = anchor // STEP - nearest // STEP + 1
+    run = np.repeat(np.arange(len(parts)), parts)
+    low = (anchor[run] // STEP - np.arange(len(run)) + np.repeat(np.cumsum(parts) - parts, parts)) * STEP
+    before = np.minimum(anchor[run] - low, STEP - 1)
+    return run, anchor[run] - low, before, before - np.maximum(nearest[run] - low, 0) + 1
+
+
+def _part_batches(batches):
+    """The parts of the runs listed for each text, from rows of (key, ..., text, _key, runs)."""
+    hasher = Hasher(CORE)
+    weights = np.uint64(256) ** np.arange(STEP - 2, -1, -1, dtype=np.uint64)
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        row, place, hashes = hashed_windows(rows)
-        columns = rows["key"].to_numpy()[row], rows["start"].to_numpy()[row] + place, rows["single"].to_numpy()[row], hashes.view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "start", "single", "hash"])
+        data, starts = text_buffer(batch.column(batch.num_columns - 3))
+        # Bytes beyond a text's ends are read below, but no window of the text uses them.
+        data = np.pad(data, STEP)
+        cores, edges = np.lib.stride_tricks.sliding_window_view(data, CORE), np.lib.stride_tricks.sliding_window_view(data, STEP - 1)
+        listed = batch.column(batch.num_columns - 1)
+        text = np.repeat(np.arange(len(listed)), np.diff(listed.offsets.to_numpy()))
+        runs = {name: listed.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("gram", "start", "windows", "anchor", "single")}
+        keys = batch.column(0).to_numpy()[text]
+        run, core, before, windows = window_parts(runs["windows"].astype(np.int64), runs["anchor"].astype(np.int64))
+        for low in range(0, len(run), CORES):
+            some = slice(low, low + CORES)
+            r, c, b = run[some], core[some], before[some]
+            at = starts[text[r]] + runs["start"][r] + c + STEP
+            left, right = (edges[place].astype(np.uint64) @ weights for place in (at - STEP + 1, at + CORE))
+            columns = {
+                "gram": runs["gram"][r], "core": hasher.rows(cores[at]).view(np.int64), "key": keys[r],
+                "start": runs["start"][r] + c - b, "windows": windows[some].astype(np.int32), "before": b.astype(np.int32),
+                "left": left.view(np.int64), "right": right.view(np.int64), "single": runs["single"][r],
+            }
+            yield pa.RecordBatch.from_pydict({name: pa.array(values) for name, values in columns.items()})
+
+
+def single_windows(parts: DataFrame) -> DataFrame:
+    """One row per window, with ``last``: its bytes outside the core, and how many of them lie before it."""
+    n = STEP - 1
+    each = parts.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))).withColumn("b", F.col("before") - F.col("i"))
+    last = F.expr(f"shiftleft(left, 8 * ({n} - b)) & {(1 << 8 * n) - 1}L | shiftright(right, 8 * b) | shiftleft(bigint(b), {8 * n})")
+    return each.select("gram", "core", last.alias("last"), "key", (F.col("start") + F.col("i")).alias("start"), "single")
+
+
+def in_company(rows: DataFrame, digits: list[str], name: str) -> DataFrame:
+    """The rows that share their digits with another row."""
+    groups = rows.groupBy(*[F.col(d).alias(f"_{d}") for d in digits]).agg(F.count("*").alias("times"))
+    # Stored first, so that both sides of the join are shuffled and a frequent group can be split.
+    groups = cut_lineage(groups.where("times > 1").drop("times"), name)
+    same = [F.col(d) == F.col(f"_{d}") for d in digits]
+    return rows.join(groups, same).drop(*groups.columns)
 
 
 def _cut_batches(batches, whole_characters: bool):
@@ -190,7 +194,7 @@ def repeated_runs(keyed: DataFrame) -> DataFrame:
     this join and the caller's.
     """
     place = ["key", "start", "windows"]
-    runs = keyed.select("key", "text").mapInArrow(returning_memory(_run_batches), "key long, start long, windows int, gram long, whole long")
+    runs = keyed.select("key", "text").mapInArrow(returning_memory(_run_batches), RUN_COLUMNS)
     runs = cut_lineage(runs, "window-runs")
     grams = runs.groupBy(F.col("gram").alias("_gram")).agg(
         F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("differ")
@@ -200,29 +204,19 @@ def repeated_runs(keyed: DataFrame) -> DataFrame:
     tied = runs.join(grams, F.col("gram") == F.col("_gram")).drop("_gram", "times")
     tied = cut_lineage(tied, "tied-runs")
     differing = tied.where("differ")
-    wholes = differing.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct(*place)).alias("one"))
+    wholes = differing.groupBy("gram", "whole").agg(F.count("*").alias("times"), F.min(F.struct(*place, "anchor")).alias("one"))
     wholes = cut_lineage(wholes, "distinct-runs")
     repeated = wholes.where("times > 1").select(F.col("gram").alias("_gram"), F.col("whole").alias("_whole"))
     equal = differing.join(repeated, (F.col("gram") == F.col("_gram")) & (F.col("whole") == F.col("_whole")))
 
-    large = wholes.groupBy(F.col("gram").alias("_gram")).agg((F.count("*") > LARGE_GROUP).alias("large"))
-    sized = wholes.join(large, F.col("gram") == F.col("_gram"))
-    schema = "gram long, key long, start long, single boolean, context binary"
-
-    def contexts(some: DataFrame) -> DataFrame:
-        run = F.struct("gram", "one.start", "one.windows", (F.col("times") == 1).alias("single"))
-        listed = some.groupBy(F.col("one.key").alias("_key")).agg(F.collect_list(run).alias("runs"))
-        return keyed.join(listed, F.col("key") == F.col("_key")).mapInArrow(returning_memory(_context_batches), schema)
-
-    small = contexts(sized.where("not large")).repartition("gram").sortWithinPartitions("gram")
-    edges = small.mapInArrow(returning_memory(_small_group_batches), "key long, start long, windows int")
-    found = tied.where("not differ").select(place).union(equal.select(place)).union(edges)
-    if not sized.where("large").isEmpty():
-        windows = contexts(sized.where("large")).mapInArrow(returning_memory(_window_batches), "key long, start long, single boolean, hash long")
-        windows = cut_lineage(windows, "windows")
-        twice = windows.groupBy(F.col("hash").alias("_hash")).agg(F.count("*").alias("times")).where("times > 1")
-        found = found.union(windows.where("single").join(twice, F.col("hash") == F.col("_hash")).select("key", "start", F.lit(1).alias("windows")))
-    return found
+    run = F.struct("gram", "one.start", "one.windows", "one.anchor", (F.col("times") == 1).alias("single"))
+    listed = wholes.groupBy(F.col("one.key").alias("_key")).agg(F.collect_list(run).alias("runs"))
+    parts = keyed.join(listed, F.col("key") == F.col("_key")).mapInArrow(returning_memory(_part_batches), PART_COLUMNS)
+    alike = in_company(cut_lineage(parts, "run-parts"), ["gram", "core"], "repeated-cores")
+    windows = cut_lineage(single_windows(alike), "tied-windows")
+    edges = in_company(windows, ["gram", "core", "last"], "repeated-windows").where("single")
+    edges = edges.select("key", "start", F.lit(1).alias("windows"))
+    return tied.where("not differ").select(place).union(equal.select(place)).union(edges)
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:

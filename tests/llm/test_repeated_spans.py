@@ -39,10 +39,10 @@ def test_stored_documents(spark):
         check(spark.read.parquet(data_dir(folder) + "/documents.parquet"))
 
 
-@pytest.mark.parametrize("large_group", [3, 10_000])
-def test_invented_texts(spark, monkeypatch, large_group):
+@pytest.mark.parametrize("cores", [3, 8192])
+def test_invented_texts(spark, monkeypatch, cores):
     monkeypatch.setattr(repeated_spans, "CHUNK", 5000)
-    monkeypatch.setattr(repeated_spans, "LARGE_GROUP", large_group)
+    monkeypatch.setattr(repeated_spans, "CORES", cores)
     random.seed(3)
     word = lambda n: "".join(random.choices("abcé ", k=n))
     shared = [word(n) for n in (199, 200, 201, 350, 600)]
@@ -60,5 +60,17 @@ def test_chunks_do_not_matter():
 
     data = np.frombuffer(random.Random(4).randbytes(3000), dtype=np.uint8)
     starts = np.array([0, 0, 150, 1500, 3000])
-    whole = [sum(w.sum() for _, _, w, _, _ in repeated_spans.anchored_runs(repeated_spans.Hasher(4000), data, starts))]
+    whole = [sum(w.sum() for _, _, w, *_ in repeated_spans.anchored_runs(repeated_spans.Hasher(4000), data, starts))]
     assert whole == [2 * 1301 - 150]
+
+
+def test_parts_cover_every_window_once():
+    import numpy as np
+
+    random.seed(5)
+    anchor = np.array([random.randint(0, 136) for _ in range(300)])
+    windows = np.array([random.randint(1, a + 1) for a in anchor])
+    run, core, before, size = repeated_spans.window_parts(windows, anchor)
+    starts = sorted((r, c - b + i) for r, c, b, n in zip(run, core, before, size) for i in range(n))
+    assert starts == [(r, i) for r, n in enumerate(windows) for i in range(n)]
+    assert ((anchor[run] - core) % 8 == 0).all() and (before < 8).all() and (before - size >= -1).all()
