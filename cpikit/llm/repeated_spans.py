@@ -12,6 +12,7 @@ windows mostly share both, so that many windows are one row until the last pass:
    grams are unique, and their runs are done.  Runs that are equal as a whole are
    repeated, and of each such set one run goes on for the others to meet.
 2. 193 bytes, the core that up to 8 neighbouring windows of a run have in common.
+   Where all windows with one core agree in the rest too, they are repeated.
 3. 200 bytes: the last 7 bytes of each window, before and behind its core.
 
 Every pass counts its groups by a pre-aggregated shuffle and joins the counts
@@ -149,15 +150,6 @@ def single_windows(parts: DataFrame) -> DataFrame:
     return each.select("gram", "core", last.alias("last"), "key", (F.col("start") + F.col("i")).alias("start"), "single")
 
 
-def in_company(rows: DataFrame, digits: list[str], name: str) -> DataFrame:
-    """The rows that share their digits with another row."""
-    groups = rows.groupBy(*[F.col(d).alias(f"_{d}") for d in digits]).agg(F.count("*").alias("times"))
-    # Stored first, so that both sides of the join are shuffled and a frequent group can be split.
-    groups = cut_lineage(groups.where("times > 1").drop("times"), name)
-    same = [F.col(d) == F.col(f"_{d}") for d in digits]
-    return rows.join(groups, same).drop(*groups.columns)
-
-
 def _cut_batches(batches, whole_characters: bool):
     """Remove the bytes that the listed windows cover, and if asked the characters that this cuts in two."""
     for batch in batches:
@@ -212,11 +204,23 @@ def repeated_runs(keyed: DataFrame) -> DataFrame:
     run = F.struct("gram", "one.start", "one.windows", "one.anchor", (F.col("times") == 1).alias("single"))
     listed = wholes.groupBy(F.col("one.key").alias("_key")).agg(F.collect_list(run).alias("runs"))
     parts = keyed.join(listed, F.col("key") == F.col("_key")).mapInArrow(returning_memory(_part_batches), PART_COLUMNS)
-    alike = in_company(cut_lineage(parts, "run-parts"), ["gram", "core"], "repeated-cores")
-    windows = cut_lineage(single_windows(alike), "tied-windows")
-    edges = in_company(windows, ["gram", "core", "last"], "repeated-windows").where("single")
+    parts = cut_lineage(parts, "run-parts")
+    rest = F.xxhash64("left", "right", "before", "windows")
+    cores = parts.groupBy(F.col("gram").alias("_gram"), F.col("core").alias("_core")).agg(
+        F.count("*").alias("times"), (F.min(rest) != F.max(rest)).alias("differ")
+    )
+    cores = cut_lineage(cores.where("times > 1"), "repeated-cores")
+    alike = parts.join(cores, (F.col("gram") == F.col("_gram")) & (F.col("core") == F.col("_core"))).drop("_gram", "_core", "times")
+    alike = cut_lineage(alike, "tied-parts")
+    same = alike.where("single and not differ")
+
+    windows = single_windows(alike.where("differ"))
+    digits = ["gram", "core", "last"]
+    twice = windows.groupBy(*[F.col(d).alias(f"_{d}") for d in digits]).agg(F.count("*").alias("times"))
+    twice = cut_lineage(twice.where("times > 1"), "repeated-windows")
+    edges = windows.where("single").join(twice, [F.col(d) == F.col(f"_{d}") for d in digits])
     edges = edges.select("key", "start", F.lit(1).alias("windows"))
-    return tied.where("not differ").select(place).union(equal.select(place)).union(edges)
+    return tied.where("not differ").select(place).union(equal.select(place)).union(same.select(place)).union(edges)
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:
