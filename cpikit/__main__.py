@@ -8,7 +8,8 @@ Positional arguments after the job name are passed in order (a folder of
 tables, or a folder of delivered files and then the tables); ``--set
 name=value`` passes a keyword argument as text.  Without ``--output`` the
 first rows are printed; ``--explain`` prints the physical plan of the result
-(steps a job runs before returning, such as input checks, still run).  Jobs
+(steps a job runs before returning, such as input checks, still run).  The
+job's intermediate tables are deleted at the end.  Jobs
 are the public functions of
 ``cpikit.plans.cpi``, ``feeds``, ``price_store`` and ``store`` that
 take ``spark`` and then a folder.
@@ -23,6 +24,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cpikit.plans import cpi, feeds, price_store, store
+from cpikit.session import temporary_tables
 
 MODULES = (cpi, feeds, price_store, store)
 FOLDER_PARAMS = ("data_dir", "directory")
@@ -61,13 +63,14 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"--set expects NAME=VALUE, got {item!r}")
         options[name] = value
     spark = SparkSession.builder.appName(f"cpikit-{args.job}").getOrCreate()
-    result = known[args.job](spark, *args.folders, **options)
-    if args.explain:
-        result.explain("formatted")
-    elif args.output:
-        result.write.mode("overwrite").parquet(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    with temporary_tables(spark):
+        result = known[args.job](spark, *args.folders, **options)
+        if args.explain:
+            result.explain("formatted")
+        elif args.output:
+            result.write.mode("overwrite").parquet(args.output)
+        else:
+            result.show(args.rows, truncate=False)
     return 0
 
 

@@ -98,7 +98,8 @@ def repair_price_categories(spark: SparkSession, data_dir: str, output_dir: str
 
     ``source`` tells where the category comes from: ``store``, ``catalog`` or
     ``none`` (no index category found, left as stored).  The table is written as
-    ``<output_dir>/price_store.parquet``, where the index jobs can read it.
+    ``<output_dir>/price_store.parquet``, where the index jobs can read it.  An
+    earlier table there is moved aside once the new one is complete.
     """
     codes = quality.index_codes(read_table(spark, data_dir, "category_tree"))
     catalog = read_table(spark, data_dir, "product_catalog").join(codes, "category_id", "left_semi")
@@ -114,7 +115,7 @@ def repair_price_categories(spark: SparkSession, data_dir: str, output_dir: str
         .select(*quality.PRICE_COLUMNS, "source")
     )
     path = f"{(output_dir or work_path(spark, 'repaired_prices')).rstrip('/')}/price_store.parquet"
-    repaired.write.parquet(path)
+    sinks.replace_when_complete(repaired, path, lambda df, p: df.write.parquet(p))
     return spark.read.schema(repaired.schema).parquet(path)
 
 

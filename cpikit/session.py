@@ -10,11 +10,17 @@ jobs never write to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+#: Paths of the intermediate tables made inside the current ``temporary_tables`` block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making sure Spark checkpoints there."""
@@ -40,7 +46,33 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     per file) that several later actions read: the expensive scan and
     aggregation run once, the result survives executor loss, and the planner
     sees the real file sizes when it decides which joins to broadcast.
+
+    The table stays on disk, because the returned DataFrame reads it, unless a
+    :func:`temporary_tables` block is open.
     """
     path = work_path(df.sparkSession, name)
+    made = _made.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that :func:`cut_lineage` writes inside the block when it ends.
+
+    Write, show or collect results before the end; a DataFrame that reads a
+    deleted table fails afterwards.  Only tables of the same thread count, so
+    that streams running side by side keep theirs.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(hadoop).delete(folder, True)

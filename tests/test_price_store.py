@@ -63,7 +63,10 @@ def test_repairing_twice_changes_no_category(spark, tmp_path):
         (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir('odd')}/{table}.parquet")
     once = store.repair_price_categories(spark, data_dir("odd"), str(tmp_path)).drop("source")
     twice = store.repair_price_categories(spark, str(tmp_path)).drop("source")
-    assert_same_rows([tuple(r) for r in twice.collect()], [tuple(r) for r in once.collect()], "repaired")
+    first = [tuple(r) for r in once.collect()]
+    assert_same_rows([tuple(r) for r in twice.collect()], first, "repaired")
+    again = store.repair_price_categories(spark, data_dir("odd"), str(tmp_path)).drop("source")
+    assert_same_rows([tuple(r) for r in again.collect()], first, "repaired into the same folder")
 
 
 def test_no_row_loaded_on_time(spark, tmp_path):
