@@ -14,13 +14,22 @@ from cpikit.session import cut_lineage
 from cpikit.sources.tables import read_source
 
 
-def _replace_table(df: DataFrame, database: str, name: str) -> None:
-    """Write a complete new table, then give it the name; the old one stays as ``<name>_before_<id>``."""
-    spark, tag = df.sparkSession, uuid.uuid4().hex[:8]
-    df.write.saveAsTable(f"{database}.{name}_new_{tag}")
-    if spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"ALTER TABLE {database}.{name} RENAME TO {database}.{name}_before_{tag}")
-    spark.sql(f"ALTER TABLE {database}.{name}_new_{tag} RENAME TO {database}.{name}")
+def _write_version(df: DataFrame, database: str, name: str) -> str:
+    """Write a complete result to a new folder beside the database's tables; returns the folder."""
+    root = df.sparkSession.catalog.getDatabase(database).locationUri.rstrip("/")
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
+
+
+def _point_table(df: DataFrame, database: str, name: str, path: str) -> None:
+    """Let the table read the folder: one change of the catalog, so it always has either its old rows or the new."""
+    catalog, table = df.sparkSession.catalog, f"{database}.{name}"
+    if catalog.tableExists(table):
+        df.sparkSession.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        catalog.refreshTable(table)
+    else:
+        catalog.createTable(table, path=path, source="parquet", schema=df.schema)
 
 
 def _summary(published: DataFrame, name: str, period: str, index: str) -> DataFrame:
@@ -46,7 +55,8 @@ def publish_cpi_tables(
     The source tables are read by name from the session catalog, or with
     ``source="jdbc"`` and its ``options`` from a database.  A missing table or
     an index without any joined category row is an error, and nothing is
-    published then.
+    published then.  All three results are complete before the first table
+    changes.  Their earlier rows stay on disk, for queries that still read them.
     """
     prices = read_source(spark, source, price_table, options)
     categories = read_source(spark, source, category_table, options)
@@ -58,8 +68,9 @@ def publish_cpi_tables(
         "cpi_daily": (daily, "time_period_day", "cpi_index_day"),
         "combined_cpi_report": (cpi.combine_series(monthly, daily), "time_period_day", "cpi_index_day"),
     }
+    folders = {name: _write_version(result, database, name) for name, (result, _, _) in results.items()}
     summaries = []
     for name, (result, period, index) in results.items():
-        _replace_table(result, database, name)
+        _point_table(result, database, name, folders[name])
         summaries.append(_summary(spark.table(f"{database}.{name}"), name, period, index))
     return summaries[0].unionByName(summaries[1]).unionByName(summaries[2])

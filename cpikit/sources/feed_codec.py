@@ -11,10 +11,12 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import math
 import os
 import re
 import sys
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -26,8 +28,43 @@ REQUIRED = ("product_id", "category_id", "name", "price", "change_date")
 #: Parsed rows handed to Spark at a time.
 ROWS_AT_ONCE = 20_000
 _LONE_CR = re.compile(r"\r(?!\n)")
-#: The 3,755 most frequent Chinese characters of GB2312.
-_FREQUENT = re.compile(rb"[\xb0-\xd7][\xa1-\xfe]")
+#: How usual text spreads over the characters of each encoding: their bytes, share of the text, and number.
+_SPREAD = {
+    "gb18030": [
+        (rb"[\xb0-\xd7][\xa1-\xfe]", 0.9, 3755),  # frequent Chinese characters
+        (rb"[\xa1-\xa9][\xa1-\xfe]", 0.08, 700),  # punctuation and full-width forms
+        (rb"[\x81-\xfe](?:[\x40-\xfe]|[0-9][\x81-\xfe][0-9])", 0.02, 20000),
+    ],
+    "big5": [
+        (rb"[\xa4-\xc6][\x40-\x7e\xa1-\xfe]", 0.9, 5401),  # frequent Chinese characters
+        (rb"[\xa1-\xa3][\x40-\x7e\xa1-\xfe]", 0.08, 408),  # punctuation and full-width forms
+        (rb"[\xc9-\xf9][\x40-\x7e\xa1-\xfe]", 0.02, 7652),
+    ],
+    "euc_kr": [
+        (rb"[\xb0-\xc8][\xa1-\xfe]", 0.9, 2350),  # Hangul syllables
+        (rb"[\xa1-\xac][\xa1-\xfe]", 0.08, 986),  # punctuation and full-width forms
+        (rb"[\xca-\xfd][\xa1-\xfe]", 0.02, 4888),
+    ],
+    "shift_jis": [
+        (rb"\x82[\x9f-\xf1]|\x83[\x40-\x96]", 0.6, 169),  # Hiragana and Katakana
+        (rb"[\x88-\x98][\x40-\x7e\x80-\xfc]", 0.3, 2965),  # frequent Kanji
+        (rb"[\x81\x82][\x40-\x7e\x80-\xfc]", 0.08, 209),  # punctuation and full-width forms
+        (rb"[\x99-\x9f\xe0-\xea][\x40-\x7e\x80-\xfc]", 0.02, 3390),
+    ],
+    "euc_jp": [
+        (rb"[\xa4\xa5][\xa1-\xf6]", 0.6, 169),  # Hiragana and Katakana
+        (rb"[\xb0-\xcf][\xa1-\xfe]", 0.3, 2965),  # frequent Kanji
+        (rb"[\xa1-\xa3][\xa1-\xfe]", 0.08, 209),  # punctuation and full-width forms
+        (rb"[\xd0-\xf4][\xa1-\xfe]", 0.02, 3390),
+    ],
+}
+#: One group per kind of character, and a last one for a byte that belongs to none.
+_KINDS = {
+    name: re.compile(b"|".join(b"(%s)" % kind for kind, _, _ in [*spread, (rb"[\x80-\xff]", 0, 0)]))
+    for name, spread in _SPREAD.items()
+}
+#: Chance of a stray byte, and how much likelier GB18030 is than another encoding before the text is seen.
+_STRAY, _GB_FIRST = 1e-7, 100.0
 
 
 def decode(content: bytes | None) -> tuple[str, bool, bool, str]:
@@ -199,12 +236,23 @@ def write_batches_to(output_dir: str, target_encoding: str = "utf-8"):
     return run
 
 
+def _fit(prefix: bytes, encoding: str) -> tuple[float, float]:
+    """``(log likelihood, share of usual characters)`` of the non-ASCII text when read in an encoding."""
+    spread = _SPREAD[encoding]
+    counts = Counter(found.lastindex for found in _KINDS[encoding].finditer(prefix))
+    likelihood = counts[len(spread) + 1] * math.log(_STRAY)
+    likelihood += sum(counts[i] * math.log(share / size) for i, (_, share, size) in enumerate(spread, 1))
+    usual = sum(counts[i] for i, (_, share, _) in enumerate(spread, 1) if share > 0.05)
+    return likelihood, usual / counts.total()
+
+
 def guess_encoding(prefix: bytes) -> tuple[str | None, float]:
     """``(encoding, confidence)`` from the first bytes of a file; the last character may be cut.
 
     Text that decodes as UTF-8 is the surer the more multi-byte characters it
-    has.  Otherwise the confidence in GB18030 is the share of two-byte
-    characters that lie in the block of the most frequent Chinese characters.
+    has.  Otherwise the East Asian encoding wins under which the characters
+    are most likely; the confidence is its probability among them all, times
+    the share of characters that are usual in it, so noise convinces nobody.
     """
     if not prefix:
         return None, 0.0
@@ -214,8 +262,11 @@ def guess_encoding(prefix: bytes) -> tuple[str | None, float]:
         text = codecs.getincrementaldecoder("utf-8")().decode(prefix)
         return "utf-8", 1.0 - 0.5 ** sum(not c.isascii() for c in text)
     except UnicodeDecodeError:
-        pairs = re.findall(rb"[\x80-\xff][\x30-\xff]?", prefix)
-        return "gb18030", sum(bool(_FREQUENT.fullmatch(pair)) for pair in pairs) / len(pairs)
+        fits = {name: _fit(prefix, name) for name in _SPREAD}
+    scores = {name: fit + (math.log(_GB_FIRST) if name == "gb18030" else 0.0) for name, (fit, _) in fits.items()}
+    best = max(scores, key=scores.get)
+    probability = 1.0 / sum(math.exp(score - scores[best]) for score in scores.values())
+    return best, probability * fits[best][1]
 
 
 def guess_batches_with(sample_bytes: int, min_confidence: float, fallback: str):

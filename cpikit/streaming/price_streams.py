@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -156,8 +156,9 @@ def start_dedup(
     """Emit each distinct price row once, however late a copy of it arrives.
 
     Each batch drops its own repeated rows and those that earlier batches have
-    written.  The table is partitioned by month of load, and equal rows share
-    their load time, so a batch is compared only with the months it holds: the
+    written.  Equal rows share their load time, and the table is partitioned by
+    month of load, so a batch is compared only with the months it holds and,
+    within them, with the row groups that overlap its span of load times: the
     table itself is the memory, and no streaming state grows with the history.
     A replayed batch ignores and rewrites its own files.
     """
@@ -165,10 +166,11 @@ def start_dedup(
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PRICE_COLUMNS).distinct().withColumn("load_month", F.date_format("loaded_at", "yyyy-MM")).persist()
-        months = [r["load_month"] for r in rows.select("load_month").distinct().collect()]  # at most one per calendar month
-        if months:
+        spans = rows.groupBy("load_month").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        spans = spans.collect()  # at most one per calendar month
+        if spans:
             known = _emitted(spark, out_path).where(F.col("batch") < batch_id)
-            known = known.where(F.col("load_month").isin([m for m in months if m]) | F.col("load_month").isNull()).alias("k")
+            known = known.where(_loaded_within([s for s in spans if s["load_month"]])).alias("k")
             same = [F.col(f"n.{c}").eqNullSafe(F.col(f"k.{c}")) for c in PRICE_COLUMNS]
             (
                 rows.alias("n").join(known, same, "left_anti")
@@ -184,6 +186,16 @@ def start_dedup(
     return run(stream.writeStream.foreachBatch(append_new), checkpoint, available_now, processing_time)
 
 
+def _loaded_within(spans: list[Row]) -> Column:
+    """Rows of the months in ``spans``, between the first and last load of all, or without a load time."""
+    if not spans:
+        return F.col("loaded_at").isNull()
+    ends = min(s["first"] for s in spans), max(s["last"] for s in spans)
+    first, last = (F.lit(end.isoformat(" ")).cast("timestamp_ntz") for end in ends)
+    month = F.col("load_month").isin([s["load_month"] for s in spans]) | F.col("load_month").isNull()
+    return month & (F.col("loaded_at").between(first, last) | F.col("loaded_at").isNull())
+
+
 def _emitted(spark: SparkSession, out_path: str) -> DataFrame:
     sinks.make_folder(spark, out_path)
     return spark.read.schema(f"{SCHEMAS['price_store']}, load_month string, batch bigint").parquet(out_path)

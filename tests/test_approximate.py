@@ -103,3 +103,23 @@ def test_guess_survives_a_cut_character_and_doubts_noise():
         assert guess == name and confidence > 0.7
     assert guess_encoding(b"plain") == ("ascii", 1.0)
     assert guess_encoding(bytes(range(0x80, 0x100)) * 4)[1] < 0.7
+
+
+@pytest.mark.parametrize(
+    "encoding, text",
+    [
+        ("gb18030", "东北大米十公斤装，新鲜牛奶，价格上涨"),
+        ("big5", "東北大米十公斤裝，新鮮牛奶，價格上漲"),
+        ("euc_kr", "신선한 우유와 쌀 가격이 올랐습니다"),
+        ("shift_jis", "新鮮な牛乳とお米の値段が上がりました"),
+        ("euc_jp", "新鮮な牛乳とお米の値段が上がりました"),
+    ],
+)
+def test_guess_tells_east_asian_encodings_apart(encoding, text):
+    # Made-up price lines.
+    from cpikit.sources.feed_codec import guess_encoding
+
+    lines = "".join(f"{i:09d},{text},12.50\r\n" for i in range(3)).encode(encoding)
+    for cut in (len(lines), len(lines) - 12, len(lines) // 2):
+        guess, confidence = guess_encoding(lines[:cut])
+        assert guess == encoding and confidence > 0.7
