@@ -8,7 +8,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
@@ -26,32 +26,55 @@ def name_words(names: pd.Series) -> pd.Series:
     return names.map(lambda name: sorted(set(re.findall(r'[^\s,"()]+', unicodedata.normalize("NFKC", name or "").lower()))))
 
 
-def similar_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
-    """Pairs (a, b) of different sets with at least ``share`` of their joint words in common.
+def _word_keys(needed: Column, together: int) -> Column:
+    """Keys that a set shares with every set that has at least ``needed`` words in common with it.
+
+    Of the common words, the ``together`` rarest ones lie among a set's first words: as many
+    as could be missing from the other set, and ``together`` more.
+    """
+    first = F.slice("words", 1, F.size("words") - needed + together)
+    if together == 1:
+        return F.transform(first, lambda word: F.array(word))
+    return F.flatten(F.transform(first, lambda word, i: F.transform(F.slice(first, i + 2, F.size("words")), lambda other: F.array(word, other))))
+
+
+def candidate_pairs(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs of sets, as the rows ``a`` and ``b``, that may have ``share`` of their joint words in common.
 
     ``sets`` has a distinct ``id`` and ``words``.  Words are ordered from rare to
-    frequent.  Two similar sets must share one of their first words: as many as
-    could be missing from the other set, and one more.  So only those are joined on,
-    and a word that many names hold brings no pairs of them together.
+    frequent, and sets are joined on pairs of their first words, so that a word that many
+    names hold brings no pairs of them together.  The smaller set of a pair must
+    lie in the larger one almost whole, so fewer of its words are needed.  If one common word can
+    be enough (a share of a third or less), single words are joined on.
     """
     part, whole = share
+    together = 2 if 3 * part > whole else 1
     sets = sets.where(F.size("words") > 1)  # a single word matches only itself
     listed = sets.select("id", F.explode("words").alias("word"))
     times = listed.groupBy("word").agg(F.count(F.lit(1)).alias("times"))
     ordered = listed.join(times, "word").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("times", "word"))).alias("ranked"))
-    size = F.size("ranked")
-    needed = F.floor((size * part + (whole - 1)) / whole).cast("int")
-    first = ordered.select(
-        "id", F.transform("ranked", lambda r: r["word"]).alias("words"),
-        F.explode(F.slice("ranked", 1, size - needed + 1)).alias("key"),
-    ).select(F.col("key.word").alias("key"), "id", "words")
-    first = cut_lineage(first, "name-prefixes")
-    a, b = first.alias("a"), first.alias("b")
+    ordered = cut_lineage(ordered.select("id", F.transform("ranked", lambda r: r["word"]).alias("words")), "ranked-words")
+
+    def least_common(size: Column, other: Column) -> Column:
+        return F.ceil((size + other) * part / (part + whole)).cast("int")
+
+    size = F.size("words")
+    # Different sets of one size have a word less in common than they hold; if that is too few, the other set is larger.
+    with_larger = least_common(size, F.when(least_common(size, size) < size, size).otherwise(size + 1))
+    with_smaller = F.greatest(F.ceil(size * part / whole).cast("int"), F.lit(together))
+    a = ordered.select("id", "words", F.explode(_word_keys(with_larger, together)).alias("key")).alias("a")
+    b = ordered.select("id", "words", F.explode(_word_keys(with_smaller, together)).alias("key")).alias("b")
     size_a, size_b = F.size("a.words"), F.size("b.words")
-    fits = (F.col("a.id") < F.col("b.id")) & (F.least(size_a, size_b) * whole >= F.greatest(size_a, size_b) * part)
-    common = F.size(F.array_intersect("a.words", "b.words"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & fits).where(common * whole >= (size_a + size_b - common) * part)
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    fits = ((size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))) & (least_common(size_a, size_b) <= size_a)
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & fits)
+
+
+def similar_sets(sets: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs (a, b) of different sets with at least ``share`` of their joint words in common."""
+    part, whole = share
+    common, both = F.size(F.array_intersect("a.words", "b.words")), F.size("a.words") + F.size("b.words")
+    pairs = candidate_pairs(sets, share).where(common * whole >= (both - common) * part)
+    return pairs.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def components(pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import datetime as dt
 import math
 import re
@@ -191,3 +192,21 @@ def test_draws_are_poisson():
     times = replicas.draws(np.arange(2000), 500)
     assert abs(times.mean() - 1) < 0.01 and abs(times.var() - 1) < 0.01
     assert abs(np.corrcoef(times[:200])[np.triu_indices(200, 1)].mean()) < 0.01
+
+
+def test_common_words_alone_bring_no_names_together(spark):
+    # Made-up names: all share a word, and one in five the size, but no two are alike.
+    names = [(f"{i:03d}", [f"brand{i}", f"{i % 5}kg", "offer"]) for i in range(300)]
+    sets = spark.createDataFrame(names, "id string, words array<string>")
+    assert matching.candidate_pairs(sets, (2, 3)).count() == 0
+
+
+@pytest.mark.parametrize("share", [(1, 3), (2, 5), (3, 5), (4, 5)])
+def test_similar_sets_equal_all_pairs(spark, share):
+    # Made-up sets of two to nine letters.
+    draw = random.Random(7)
+    sets = sorted({tuple(sorted(draw.sample("abcdefghijk", draw.randint(2, 9)))) for _ in range(250)})
+    rows = [(f"{i:03d}", list(words)) for i, words in enumerate(sets)]
+    want = [(a, b) for a, u in rows for b, v in rows if a < b and share[1] * len({*u} & {*v}) >= share[0] * len({*u} | {*v})]
+    got = matching.similar_sets(spark.createDataFrame(rows, "id string, words array<string>"), share)
+    assert_same_rows(_rows(got), want)
