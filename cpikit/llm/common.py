@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import ctypes
-
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cpikit.sources import feed_codec
+from cpikit.sources.feed_codec import returning_memory as returning_memory
+
+cloudpickle.register_pickle_by_value(feed_codec)
+
 #: ASCII white space; everything else belongs to a word.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,19 +56,3 @@ def running_total(df: DataFrame, key: str, value: str, order: list[str], name: s
     within = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0))
     return joined.withColumn(name, total).drop("_key", "_b", "_bucket", "_start")
-
-
-def returning_memory(run):
-    """``run``, a body of ``mapInArrow``, giving free memory back to the system when a task ends.
-
-    Python workers outlive their tasks, and by default each of them keeps what its largest task needed.
-    """
-
-    def body(batches):
-        yield from run(batches)
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
-        if trim:
-            trim(0)
-
-    return body

@@ -273,3 +273,16 @@ def test_folder_jobs(spark, folder, tmp_path):
     )
     report = feeds.transcode_feed_directory(spark, str(src), str(tmp_path / "utf"))
     assert report.count() == 11 and "empty.csv" in os.listdir(tmp_path / "utf")
+
+
+def test_a_task_holds_few_texts_at_a_time():
+    # Made-up files: twenty of 1 MB and one without content in a single batch.
+    import pyarrow as pa
+    from cpikit.sources import feed_codec
+
+    contents = [b"x" * (1 << 20)] * 20 + [None]
+    files = pa.RecordBatch.from_arrays([pa.array(range(21)), pa.array(["a.csv"] * 21), pa.array(contents, pa.binary())], ["file_id", "path", "content"])
+    out = list(feed_codec.decode_batches([files]))
+    assert [i for batch in out for i in batch.column("file_id").to_pylist()] == list(range(21))
+    assert max(batch.num_rows for batch in out) <= 5
+    assert [len(text) for batch in out for text in batch.column("text").to_pylist()] == [1 << 20] * 20 + [0]
